@@ -1,0 +1,3 @@
+"""DuckDB statements that state what some jobs return."""
+
+ORACLES: dict[str, str] = {}
