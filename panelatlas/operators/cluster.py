@@ -50,26 +50,40 @@ def standardize(assembled: DataFrame, cols: Columns = Columns(), dims: int = len
     return assembled.select(cols.key, F.array(*zs).alias("z"))
 
 
-def _sqdist(z: Column, centre, dims: int) -> Column:
-    terms = [(z[i] - F.lit(float(centre[i]))) * (z[i] - F.lit(float(centre[i]))) for i in range(dims)]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return out
+def _num(x: float) -> str:
+    return f"{float(x)!r}D"
 
 
-def _nearest(z: Column, centres, dims: int) -> Column:
-    """struct(d, j) of the nearest centre, ties to the smaller number."""
-    return F.array_min(
-        F.array(*[F.struct(_sqdist(z, c, dims).alias("d"), F.lit(j).alias("j"))
-                  for j, c in enumerate(centres)])
-    )
+def _array_sql(values) -> str:
+    """SQL text of a (nested) array literal of doubles."""
+    if isinstance(values, (list, tuple)):
+        return "array(" + ", ".join(_array_sql(v) for v in values) + ")"
+    return _num(values)
+
+
+def _nearest_in(z: str, centres: str) -> str:
+    """SQL for struct(d, j) of the centre in the array ``centres`` nearest to
+    ``z``, ties to the smaller index.
+
+    Centres enter as one array literal that generated code references rather
+    than inlines, so every step of a fit reuses the same compiled code.
+    """
+    dist = f"aggregate(zip_with({z}, c, (a, b) -> (a - b) * (a - b)), 0D, (acc, x) -> acc + x)"
+    return f"array_min(transform({centres}, (c, j) -> named_struct('d', {dist}, 'j', j)))"
 
 
-def _uniform(key: str, seed: int, start: int, step: int) -> Column:
+def _nearest_sql(z: str, centres, dims: int) -> str:
+    return _nearest_in(z, _array_sql([list(c)[:dims] for c in centres]))
+
+
+def _nearest(z: str, centres, dims: int) -> Column:
+    return F.expr(_nearest_sql(z, centres, dims))
+
+
+def _uniform_sql(key: str, seed: int, start: int, step: int) -> str:
     """A draw in (0, 1] from a hash of the key and the draw's coordinates."""
-    h = F.xxhash64(F.col(key), F.lit(seed), F.lit(start), F.lit(step))
-    return (F.pmod(h, F.lit(1 << 53)).cast("double") + 1.0) / float(1 << 53)
+    return (f"((pmod(xxhash64(`{key}`, {int(seed)}, {int(start)}, {int(step)}), 9007199254740992L)"
+            f" + 1.0D) / 9007199254740992.0D)")
 
 
 def _kmeanspp_init(points: DataFrame, key: str, k: int, seed: int, n_init: int, dims: int):
@@ -84,14 +98,14 @@ def _kmeanspp_init(points: DataFrame, key: str, k: int, seed: int, n_init: int,
     for step in range(k):
         races = []
         for s in range(n_init):
-            u = _uniform(key, seed, s, step)
+            u = _uniform_sql(key, seed, s, step)
             if step == 0:
-                race = -F.log(u)
+                race = f"-ln({u})"
             else:
-                d2 = _nearest(F.col("z"), centres[s], dims)["d"]
-                race = F.when(d2 > 0, -F.log(u) / d2)
-            races.append(F.min_by(F.col("z"), F.struct(race, F.col(key))).alias(f"c{s}"))
-        row = points.agg(*races).first()
+                d2 = f"({_nearest_sql('z', centres[s], dims)}).d"
+                race = f"CASE WHEN {d2} > 0 THEN -ln({u}) / {d2} END"
+            races.append(f"min_by(z, named_struct('r', {race}, 'k', `{key}`)) AS c{s}")
+        row = points.selectExpr(*races).first()
         for s in range(n_init):
             c = row[f"c{s}"]
             if c is None:
@@ -106,23 +120,19 @@ def _lloyd_step(points: DataFrame, key: str, centres: dict, dims: int):
     Returns {start: {cluster: (count, sums, sse)}}.
     """
     active = sorted(centres)
-    per_start = F.array(*[
-        F.struct(F.lit(s).alias("s"), _nearest(F.col("z"), centres[s], dims).alias("n"))
-        for s in active
-    ])
+    table = _array_sql([centres[s] for s in active])
+    per_start = f"transform({table}, (cs, s) -> named_struct('s', s, 'n', {_nearest_in('z', 'cs')}))"
     rows = (
-        points.select("z", F.explode(per_start).alias("a"))
-        .groupBy(F.col("a.s").alias("s"), F.col("a.n.j").alias("j"))
-        .agg(
-            F.count(F.lit(1)).alias("c"),
-            F.sum(F.col("a.n.d")).alias("sse"),
-            *[F.sum(F.col("z")[i]).alias(f"x{i}") for i in range(dims)],
-        )
+        points.selectExpr("z", f"explode({per_start}) AS a")
+        .selectExpr("a.s AS s", "a.n.j AS j", "a.n.d AS d", "z")
+        .groupBy("s", "j")
+        .agg(F.expr("count(1) AS c"), F.expr("sum(d) AS sse"),
+             *[F.expr(f"sum(z[{i}]) AS x{i}") for i in range(dims)])
         .collect()
     )
     out: dict = {s: {} for s in active}
     for r in rows:
-        out[r.s][r.j] = (r.c, [r[f"x{i}"] for i in range(dims)], r.sse)
+        out[active[r.s]][r.j] = (r.c, [r[f"x{i}"] for i in range(dims)], r.sse)
     return out
 
 
@@ -174,7 +184,7 @@ def kmeans_fit(z: DataFrame, key: str, k: int = 4, seed: int = 42, n_init: int =
 def assign(z: DataFrame, key: str, centres, dims: int = len(FEATURES)) -> DataFrame:
     """Each point's nearest centre as ``cluster_raw`` (ties to the smaller
     number); a narrow map over the points."""
-    n = _nearest(F.col("z"), centres, dims)
+    n = _nearest("z", centres, dims)
     return z.select(key, n["j"].cast("int").alias("cluster_raw"))
 
 
@@ -242,14 +252,14 @@ def kmeans_quantile_init(z: DataFrame, cols: Columns = Columns(), k: int = 4, st
         if step == steps - 1:
             break
         rows = (
-            zz.select("z", _nearest(F.col("z"), centres, dims)["j"].alias("j"))
+            zz.select("z", _nearest("z", centres, dims)["j"].alias("j"))
             .groupBy("j")
             .agg(*[F.round(F.avg(F.col("z")[i]), digits).alias(f"x{i}") for i in range(dims)])
             .collect()
         )
         for row in rows:
             centres[row.j] = [row[f"x{i}"] for i in range(dims)]
-    near = _nearest(F.col("z"), centres, dims)
+    near = _nearest("z", centres, dims)
     return zz.select(key, near["j"].cast("int").alias("cluster_raw"), near["d"].alias("d2"))
 
 

@@ -19,40 +19,50 @@ from pyspark.sql import functions as F
 from panelatlas.settings import Columns
 
 
-def _kth(values: DataFrame, rank: int, n: int, lo: float, hi: float,
-         buckets: int, max_fetch: int) -> float:
-    """The value of 0-based ``rank`` among the non-null values ``v``."""
-    below, count = 0, n
+def _middle_pair(values: DataFrame, rank: int, n: int, lo: float, hi: float,
+                 buckets: int, max_fetch: int) -> tuple[float, float | None]:
+    """Values of 0-based ``rank`` and ``rank + 1`` among the values ``v``.
+
+    The second is None when ``rank`` is the last. Bucket statistics carry
+    the smallest value above the current range, which is the second value
+    whenever the first ends its range.
+    """
+    below, count, above = 0, n, None
     while True:
         if lo == hi:
-            return lo
-        window = values.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
+            second = lo if rank + 1 < below + count else above
+            return lo, second
+        in_range = values.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
         if count <= max_fetch:
-            got = sorted(r.v for r in window.collect())
-            return got[rank - below]
+            got = sorted(r.v for r in in_range.collect())
+            i = rank - below
+            return got[i], (got[i + 1] if i + 1 < len(got) else above)
         width = hi / 2 - lo / 2
         idx = F.least(
             F.floor((F.col("v") / 2 - F.lit(lo / 2)) / F.lit(width) * buckets),
             F.lit(buckets - 1),
         )
         stats = (
-            window.groupBy(idx.alias("b"))
+            in_range.groupBy(idx.alias("b"))
             .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"))
             .orderBy("b")
             .collect()
         )
-        for s in stats:
-            if rank < below + s.c:
-                lo, hi, count = s.lo, s.hi, s.c
+        for i, st in enumerate(stats):
+            if rank < below + st.c:
+                if i + 1 < len(stats):
+                    above = stats[i + 1].lo
+                lo, hi, count = st.lo, st.hi, st.c
                 break
-            below += s.c
+            below += st.c
 
 
-def exact_median(df: DataFrame, col: str, buckets: int = 4096, max_fetch: int = 200_000):
+def exact_median(df: DataFrame, col: str, buckets: int = 4096, max_fetch: int = 20_000):
     """Exact median of the non-null values of ``col``: the middle value, or
     the mean of the two middle values for an even count; None if empty.
 
-    Runs a few Spark jobs over ``df``; persist ``df`` when it is expensive.
+    Runs a few small Spark jobs over ``df``; persist ``df`` when it is
+    expensive to compute.
     """
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     st = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),
@@ -60,10 +70,8 @@ def exact_median(df: DataFrame, col: str, buckets: int = 4096, max_fetch: int =
     n = st.n
     if n == 0:
         return None
-    r1, r2 = (n - 1) // 2, n // 2
-    a = _kth(values, r1, n, st.lo, st.hi, buckets, max_fetch)
-    b = a if r2 == r1 else _kth(values, r2, n, st.lo, st.hi, buckets, max_fetch)
-    return (a + b) / 2
+    a, b = _middle_pair(values, (n - 1) // 2, n, st.lo, st.hi, buckets, max_fetch)
+    return a if n % 2 else (a + b) / 2
 
 
 def approx_median(df: DataFrame, col: str, accuracy: int = 10_000):

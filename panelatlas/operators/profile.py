@@ -12,18 +12,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelatlas.functions.numbers import round_trend
 from panelatlas.settings import Columns
 
 PROFILE_MEASURES = ("mean", "latest", "trend")
 
 
-def series_order(df: DataFrame, cols: Columns = Columns()) -> Column:
-    """Sort key of a row within its region: ``pos`` when present, otherwise
-    (null year last, year, row_id), which orders rows the same way."""
+def series_order(df: DataFrame, cols: Columns = Columns()) -> str:
+    """SQL sort key of a row within its region: ``pos`` when present,
+    otherwise (null year last, year, row_id), which orders rows the same."""
     if "pos" in df.columns:
-        return F.col("pos")
-    return F.struct(F.col(cols.time).isNull(), F.col(cols.time), F.col(cols.row_id))
+        return "pos"
+    return f"named_struct('n', `{cols.time}` IS NULL, 't', `{cols.time}`, 'r', `{cols.row_id}`)"
 
 
 def profile_columns(cols: Columns = Columns()) -> list[str]:
@@ -34,63 +33,51 @@ def profile_columns(cols: Columns = Columns()) -> list[str]:
     return out
 
 
+def profile_aggregates(order: str, cols: Columns = Columns()) -> list[str]:
+    """SQL of the mergeable aggregates behind a profile: label, and per
+    indicator the mean, latest and first observed value and the count."""
+    lab = f"`{cols.label}`"
+    aggs = [f"min_by({lab}, CASE WHEN {lab} IS NOT NULL THEN {order} END) AS {lab}"]
+    for m in cols.metrics:
+        v = f"`{m}`"
+        seen = f"CASE WHEN {v} IS NOT NULL THEN {order} END"
+        aggs += [f"avg({v}) AS {m}_mean", f"max_by({v}, {seen}) AS {m}_latest",
+                 f"min_by({v}, {seen}) AS _{m}_first", f"count({v}) AS _{m}_n"]
+    return aggs
+
+
+def finish_profile(agg: DataFrame, cols: Columns = Columns()) -> DataFrame:
+    """Trends from first and last observations: last minus first rounded as
+    trends are, 0 with fewer than two values."""
+    trends = [f"CASE WHEN _{m}_n > 1 THEN rint((`{m}_latest` - _{m}_first) * 100) / 100 "
+              f"ELSE 0.0D END AS {m}_trend" for m in cols.metrics]
+    return agg.selectExpr("*", *trends).select(*profile_columns(cols))
+
+
 def entity_profile(panel: DataFrame, cols: Columns = Columns()) -> DataFrame:
     """One row per non-null key: first non-null display name, and for each
     indicator the mean of observed values, the latest observed value and the
     trend, last minus first observed value rounded as trends are (0 with
     fewer than two values)."""
-    order = series_order(panel, cols)
-    aggs = [F.min_by(cols.label, F.when(F.col(cols.label).isNotNull(), order)).alias(cols.label)]
-    for m in cols.metrics:
-        seen = F.when(F.col(m).isNotNull(), order)
-        aggs += [
-            F.avg(m).alias(f"{m}_mean"),
-            F.max_by(m, seen).alias(f"{m}_latest"),
-            F.min_by(m, seen).alias(f"_{m}_first"),
-            F.count(m).alias(f"_{m}_n"),
-        ]
-    prof = panel.where(F.col(cols.key).isNotNull()).groupBy(cols.key).agg(*aggs)
-    prof = prof.withColumns(
-        {
-            f"{m}_trend": F.when(
-                F.col(f"_{m}_n") > 1, round_trend(F.col(f"{m}_latest") - F.col(f"_{m}_first"))
-            ).otherwise(F.lit(0.0))
-            for m in cols.metrics
-        }
-    )
-    return prof.select(*profile_columns(cols))
+    aggs = profile_aggregates(series_order(panel, cols), cols)
+    grouped = panel.where(F.col(cols.key).isNotNull()).groupBy(cols.key)
+    return finish_profile(grouped.agg(*[F.expr(a) for a in aggs]), cols)
 
 
 def entity_label(panel: DataFrame, cols: Columns = Columns()) -> DataFrame:
-    order = series_order(panel, cols)
-    return (
-        panel.where(F.col(cols.key).isNotNull())
-        .groupBy(cols.key)
-        .agg(F.min_by(cols.label, F.when(F.col(cols.label).isNotNull(), order)).alias(cols.label))
-    )
+    return entity_profile(panel, cols).select(cols.key, cols.label)
 
 
 def entity_mean(panel: DataFrame, cols: Columns = Columns()) -> DataFrame:
-    return (
-        panel.where(F.col(cols.key).isNotNull())
-        .groupBy(cols.key)
-        .agg(*[F.avg(m).alias(f"{m}_mean") for m in cols.metrics])
-    )
+    return entity_profile(panel, cols).select(cols.key, *[f"{m}_mean" for m in cols.metrics])
 
 
 def entity_latest(panel: DataFrame, cols: Columns = Columns()) -> DataFrame:
-    order = series_order(panel, cols)
-    return (
-        panel.where(F.col(cols.key).isNotNull())
-        .groupBy(cols.key)
-        .agg(*[F.max_by(m, F.when(F.col(m).isNotNull(), order)).alias(f"{m}_latest")
-               for m in cols.metrics])
-    )
+    return entity_profile(panel, cols).select(cols.key, *[f"{m}_latest" for m in cols.metrics])
 
 
 def entity_trend(panel: DataFrame, cols: Columns = Columns()) -> DataFrame:
-    prof = entity_profile(panel, cols)
-    return prof.select(cols.key, *[f"{m}_trend" for m in cols.metrics])
+    return entity_profile(panel, cols).select(cols.key, *[f"{m}_trend" for m in cols.metrics])
 
 
 def complete_cases(profile: DataFrame, cols: Columns = Columns()) -> DataFrame:

@@ -12,26 +12,21 @@ shuffle by segment computes positions and nearest observations inside each
 segment; a per-segment summary, far smaller than the panel, carries offsets
 and the nearest observations across segment borders, and is joined back on
 the segment key, which the rows are already partitioned by.
+
+Expressions are written as SQL text, so a plan costs a few calls to build
+whatever the number of metrics.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelatlas.settings import Columns
 
-_SEG = ["_tn", "_t", "_blk"]
-
 
-def _segment(df: DataFrame, cols: Columns, block_rows: int) -> DataFrame:
-    return df.withColumns(
-        {
-            "_tn": F.col(cols.time).isNull(),
-            "_t": F.coalesce(F.col(cols.time), F.lit(0)),
-            "_blk": F.expr(f"`{cols.row_id}` div {int(block_rows)}"),
-        }
-    )
+def _q(name: str) -> str:
+    return f"`{name}`"
 
 
 def order_and_fill(
@@ -49,80 +44,72 @@ def order_and_fill(
     the last observation take the nearest observed value; a region without
     observations keeps its nulls. Observed values never change.
     """
-    key, rid = cols.key, cols.row_id
-    seg_cols = [key, *_SEG]
-    df = _segment(matched, cols, block_rows)
-
-    w = Window.partitionBy(*seg_cols).orderBy(rid)
-    df = df.withColumn("_lrn", F.row_number().over(w))
-    up = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    down = (
-        Window.partitionBy(*seg_cols)
-        .orderBy(F.desc(rid))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    key, rid, t = _q(cols.key), _q(cols.row_id), _q(cols.time)
+    seg = f"{key}, _tn, _t, _blk"
+    original = matched.columns
+    df = matched.selectExpr(
+        "*", f"{t} IS NULL AS _tn", f"coalesce({t}, 0) AS _t", f"{rid} div {int(block_rows)} AS _blk"
     )
-    obs = {m: F.when(F.col(m).isNotNull(), F.struct(F.col("_lrn").alias("p"), F.col(m).alias("v")))
+    df = df.selectExpr("*", f"row_number() OVER (PARTITION BY {seg} ORDER BY {rid}) AS _lrn")
+    obs = {m: f"CASE WHEN {_q(m)} IS NOT NULL THEN named_struct('p', _lrn, 'v', {_q(m)}) END"
            for m in fill}
     if fill:
-        df = df.withColumns({f"_up_{m}": F.last(o, ignorenulls=True).over(up) for m, o in obs.items()})
-        df = df.withColumns({f"_dn_{m}": F.last(o, ignorenulls=True).over(down) for m, o in obs.items()})
+        up = f"PARTITION BY {seg} ORDER BY {rid} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+        down = f"PARTITION BY {seg} ORDER BY {rid} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+        df = df.selectExpr("*", *[f"last({o}, true) OVER ({up}) AS _up_{m}" for m, o in obs.items()])
+        df = df.selectExpr("*", *[f"last({o}, true) OVER ({down}) AS _dn_{m}" for m, o in obs.items()])
 
     # Per-segment summary: row count and first and last observation.
-    summary = df.groupBy(*seg_cols).agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.min(o).alias(f"_first_{m}") for m, o in obs.items()],
-        *[F.max(o).alias(f"_last_{m}") for m, o in obs.items()],
+    summary = df.groupBy(cols.key, "_tn", "_t", "_blk").agg(
+        F.expr("count(1) AS _n"),
+        *[F.expr(f"min({o}) AS _first_{m}") for m, o in obs.items()],
+        *[F.expr(f"max({o}) AS _last_{m}") for m, o in obs.items()],
     )
-    by_key = Window.partitionBy(key).orderBy(*_SEG)
-    summary = summary.withColumn(
-        "_off",
-        F.coalesce(F.sum("_n").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    by_key = f"PARTITION BY {key} ORDER BY _tn, _t, _blk"
+    summary = summary.selectExpr(
+        "*", f"coalesce(sum(_n) OVER ({by_key} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _off"
     )
+    carry = ["_off"]
     if fill:
-        def globalise(s):
-            return F.when(F.col(s).isNotNull(),
-                          F.struct((F.col("_off") + F.col(f"{s}.p")).alias("p"), F.col(f"{s}.v").alias("v")))
-
-        summary = summary.withColumns(
-            {**{f"_fg_{m}": globalise(f"_first_{m}") for m in fill},
-             **{f"_lg_{m}": globalise(f"_last_{m}") for m in fill}}
-        )
-        before = by_key.rowsBetween(Window.unboundedPreceding, -1)
-        after = (
-            Window.partitionBy(key)
-            .orderBy(*[F.desc(c) for c in _SEG])
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        summary = summary.withColumns(
-            {f"_pv_{m}": F.last(f"_lg_{m}", ignorenulls=True).over(before) for m in fill}
-        )
-        summary = summary.withColumns(
-            {f"_nx_{m}": F.last(f"_fg_{m}", ignorenulls=True).over(after) for m in fill}
+        def glob(s):
+            return (f"CASE WHEN {s} IS NOT NULL THEN named_struct('p', _off + {s}.p, 'v', {s}.v) END")
+
+        before = f"{by_key} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        after = (f"PARTITION BY {key} ORDER BY _tn DESC, _t DESC, _blk DESC "
+                 f"ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+        summary = summary.selectExpr(
+            "*",
+            *[f"last({glob(f'_last_{m}')}, true) OVER ({before}) AS _pv_{m}" for m in fill],
+            *[f"last({glob(f'_first_{m}')}, true) OVER ({after}) AS _nx_{m}" for m in fill],
         )
-    carry = ["_off", *[f"_pv_{m}" for m in fill], *[f"_nx_{m}" for m in fill]]
-    out = df.join(summary.select(*seg_cols, *carry), seg_cols)
-
-    pos = F.col("_off") + F.col("_lrn")
-    out = out.withColumn("pos", pos.cast("int"))
+        carry += [f"_pv_{m}" for m in fill] + [f"_nx_{m}" for m in fill]
+    out = df.join(summary.select(cols.key, "_tn", "_t", "_blk", *carry), [cols.key, "_tn", "_t", "_blk"])
+
+    exprs = []
+    for c in original:
+        if c in fill:
+            continue
+        exprs.append(_q(c))
+    exprs.append("CAST(_off + _lrn AS INT) AS pos")
     for m in fill:
-        def glob(s):
-            return F.when(F.col(s).isNotNull(),
-                          F.struct((F.col("_off") + F.col(f"{s}.p")).alias("p"), F.col(f"{s}.v").alias("v")))
-
-        prev = F.coalesce(glob(f"_up_{m}"), F.col(f"_pv_{m}"))
-        nxt = F.coalesce(glob(f"_dn_{m}"), F.col(f"_nx_{m}"))
-        out = out.withColumns({f"_P_{m}": prev, f"_N_{m}": nxt})
-        p0, v0 = F.col(f"_P_{m}.p"), F.col(f"_P_{m}.v")
-        p1, v1 = F.col(f"_N_{m}.p"), F.col(f"_N_{m}.v")
-        interp = v0 + (v1 - v0) / (p1 - p0).cast("double") * (F.col("pos") - p0).cast("double")
-        out = out.withColumn(
-            m,
-            F.when(F.col(m).isNotNull(), F.col(m))
-            .when(F.col(f"_P_{m}").isNotNull() & F.col(f"_N_{m}").isNotNull(), interp)
-            .otherwise(F.coalesce(v0, v1)),
+        prev = f"coalesce(CASE WHEN _up_{m} IS NOT NULL THEN named_struct('p', _off + _up_{m}.p, 'v', _up_{m}.v) END, _pv_{m})"
+        nxt = f"coalesce(CASE WHEN _dn_{m} IS NOT NULL THEN named_struct('p', _off + _dn_{m}.p, 'v', _dn_{m}.v) END, _nx_{m})"
+        exprs += [f"{prev} AS _P_{m}", f"{nxt} AS _N_{m}"]
+    out = out.selectExpr(*exprs, *[_q(m) for m in fill], "_off", "_lrn") if fill else out.selectExpr(*exprs)
+    if not fill:
+        return out.select(*original, "pos")
+    filled = []
+    for m in fill:
+        p, n, v = f"_P_{m}", f"_N_{m}", _q(m)
+        interp = (f"{p}.v + ({n}.v - {p}.v) / CAST({n}.p - {p}.p AS DOUBLE) "
+                  f"* CAST(pos - {p}.p AS DOUBLE)")
+        filled.append(
+            f"CASE WHEN {v} IS NOT NULL THEN {v} "
+            f"WHEN {p} IS NOT NULL AND {n} IS NOT NULL THEN {interp} "
+            f"ELSE coalesce({p}.v, {n}.v) END AS {v}"
         )
-    helpers = [c for c in out.columns if c.startswith("_")]
-    return out.drop(*helpers)
+    keep = [_q(c) for c in original if c not in fill]
+    return out.selectExpr(*keep, "pos", *filled).select(*original, "pos")
 
 
 def order_panel(matched: DataFrame, cols: Columns = Columns(), block_rows: int = 1 << 20) -> DataFrame:

@@ -36,15 +36,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
     """Compute ``df`` once for reuse by several later jobs.
 
-    With a checkpoint folder the result is written there and its lineage
-    cut, so a lost executor costs a re-read rather than a recomputation;
-    without one it is persisted in memory and on local disk.
+    By default the result is persisted in memory and on local disk; a lost
+    block is recomputed from the (deterministic) lineage. With ``reliable``
+    and a checkpoint folder, the persisted result is also written there and
+    its lineage cut, so later stages re-read it instead of recomputing.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
+    if reliable and checkpoint_dir(df.sparkSession):
+        saved = out.checkpoint(eager=True)
+        out.unpersist()
+        return saved
     return out
