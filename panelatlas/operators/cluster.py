@@ -100,11 +100,12 @@ def _kmeanspp_init(points: DataFrame, key: str, k: int, seed: int, n_init: int,
         for s in range(n_init):
             u = _uniform_sql(key, seed, s, step)
             if step == 0:
-                race = f"-ln({u})"
+                order = f"named_struct('r', -ln({u}), 'k', `{key}`)"
             else:
+                # Points already chosen (distance 0) cannot be drawn again.
                 d2 = f"({_nearest_sql('z', centres[s], dims)}).d"
-                race = f"CASE WHEN {d2} > 0 THEN -ln({u}) / {d2} END"
-            races.append(f"min_by(z, named_struct('r', {race}, 'k', `{key}`)) AS c{s}")
+                order = f"CASE WHEN {d2} > 0 THEN named_struct('r', -ln({u}) / {d2}, 'k', `{key}`) END"
+            races.append(f"min_by(z, {order}) AS c{s}")
         row = points.selectExpr(*races).first()
         for s in range(n_init):
             c = row[f"c{s}"]
