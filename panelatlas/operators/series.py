@@ -44,11 +44,15 @@ def order_and_fill(
     the last observation take the nearest observed value; a region without
     observations keeps its nulls. Observed values never change.
     """
-    key, rid, t = _q(cols.key), _q(cols.row_id), _q(cols.time)
-    seg = f"{key}, _tn, _t, _blk"
+    rid, t = _q(cols.row_id), _q(cols.time)
+    # Null keys form their own region: (_k, _kn) is a join-safe form of the key.
+    key = "_k, _kn"
+    seg_cols = ["_k", "_kn", "_tn", "_t", "_blk"]
+    seg = ", ".join(seg_cols)
     original = matched.columns
     df = matched.selectExpr(
-        "*", f"{t} IS NULL AS _tn", f"coalesce({t}, 0) AS _t", f"{rid} div {int(block_rows)} AS _blk"
+        "*", f"coalesce({_q(cols.key)}, '') AS _k", f"{_q(cols.key)} IS NULL AS _kn",
+        f"{t} IS NULL AS _tn", f"coalesce({t}, 0) AS _t", f"{rid} div {int(block_rows)} AS _blk"
     )
     df = df.selectExpr("*", f"row_number() OVER (PARTITION BY {seg} ORDER BY {rid}) AS _lrn")
     obs = {m: f"CASE WHEN {_q(m)} IS NOT NULL THEN named_struct('p', _lrn, 'v', {_q(m)}) END"
@@ -60,7 +64,7 @@ def order_and_fill(
         df = df.selectExpr("*", *[f"last({o}, true) OVER ({down}) AS _dn_{m}" for m, o in obs.items()])
 
     # Per-segment summary: row count and first and last observation.
-    summary = df.groupBy(cols.key, "_tn", "_t", "_blk").agg(
+    summary = df.groupBy(*seg_cols).agg(
         F.expr("count(1) AS _n"),
         *[F.expr(f"min({o}) AS _first_{m}") for m, o in obs.items()],
         *[F.expr(f"max({o}) AS _last_{m}") for m, o in obs.items()],
@@ -83,7 +87,7 @@ def order_and_fill(
             *[f"last({glob(f'_first_{m}')}, true) OVER ({after}) AS _nx_{m}" for m in fill],
         )
         carry += [f"_pv_{m}" for m in fill] + [f"_nx_{m}" for m in fill]
-    out = df.join(summary.select(cols.key, "_tn", "_t", "_blk", *carry), [cols.key, "_tn", "_t", "_blk"])
+    out = df.join(summary.select(*seg_cols, *carry), seg_cols)
 
     exprs = []
     for c in original:
