@@ -32,7 +32,7 @@ SMALL_FEATURE_NAMES = ["Kota Alfa", "Beta", "Kota Beta", "Gama", "Delta", "Epsil
 def raw_panel(spark, rows):
     """Raw panel rows with the declared schema from (row_id, wilayah,
     geo_name, tahun, ipm, kemiskinan) tuples; one upload per row_id // 100."""
-    full = [(r[0], r[0] // 100 + 1, r[0] + 1, f"upload_{r[0] // 100}.csv", None, f"00.{r[0]:08d}",
+    full = [(r[0], r[0] // 100 + 1, r[0] + 1, f"upload_{r[0] // 100}.csv", None, None,
              r[1], r[2], None, r[3], r[4], r[5], None) for r in rows]
     df = spark.createDataFrame(full, RAW_PANEL_SCHEMA)
     return df.withColumn("received_at", F.timestamp_seconds(F.lit(1_600_000_000) + F.col("upload_id")))
