@@ -5,7 +5,6 @@ import glob
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from panelatlas.operators.cluster import ClusteringError
 from panelatlas.operators.profile import entity_profile
@@ -134,4 +133,3 @@ def test_keep_refresh_stops_at_failed_stage(spark, inputs, tmp_path):
     report = refresh_dashboard(spark, inputs, str(tmp_path / "keep"), KEEP_STRICT)
     assert [r[2] for r in report.rows] == ["ok", "failed"]
     assert not glob.glob(str(tmp_path / "keep" / "cluster_summary" / "*.csv"))
-    _ = F
