@@ -208,29 +208,36 @@ def _kept_panel(spark, tables_dir):
     return _prepared(spark, tables_dir, KEEP)
 
 
+def _kept_rows(spark, tables_dir):
+    """The kept panel without positions: measures that only need the series
+    order take it from (year, row_id) directly, skipping the ordering
+    shuffle."""
+    return _matched(spark, tables_dir)
+
+
 def entity_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First non-null display name of each region."""
-    return profile.entity_label(_kept_panel(spark, tables_dir))
+    return profile.entity_label(_kept_rows(spark, tables_dir))
 
 
 def entity_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of each indicator per region."""
-    return profile.entity_mean(_kept_panel(spark, tables_dir))
+    return profile.entity_mean(_kept_rows(spark, tables_dir))
 
 
 def entity_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest observed value of each indicator per region."""
-    return profile.entity_latest(_kept_panel(spark, tables_dir))
+    return profile.entity_latest(_kept_rows(spark, tables_dir))
 
 
 def entity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total change of each indicator per region."""
-    return profile.entity_trend(_kept_panel(spark, tables_dir))
+    return profile.entity_trend(_kept_rows(spark, tables_dir))
 
 
 def entity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region profiles over the kept panel."""
-    return profile.entity_profile(_kept_panel(spark, tables_dir))
+    return profile.entity_profile(_kept_rows(spark, tables_dir))
 
 
 def entity_profile_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,7 +247,7 @@ def entity_profile_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def complete_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept-panel profiles that can be clustered."""
-    prof = profile.complete_cases(profile.entity_profile(_kept_panel(spark, tables_dir)))
+    prof = profile.complete_cases(profile.entity_profile(_kept_rows(spark, tables_dir)))
     return prof.select(C.key, "ipm_mean", "kemiskinan_mean", "ipm_trend", "kemiskinan_trend")
 
 
@@ -248,30 +255,30 @@ def imputation_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile measures that imputation changes."""
     inp = _inputs(spark, tables_dir)
     loaded = bnd.load_boundaries(inp.features)
-    kept = profile.entity_profile(prep.prepare_panel(inp.panel, loaded, KEEP))
+    kept = profile.entity_profile(prep.matched_rows(inp.panel, loaded))
     imputed = profile.entity_profile(prep.prepare_panel(inp.panel, loaded, IMPUTE))
     return profile.imputation_effect(kept, imputed)
 
 
 def format_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile measures rounded for export."""
-    return report.format_metrics(profile.entity_profile(_kept_panel(spark, tables_dir)))
+    return report.format_metrics(profile.entity_profile(_kept_rows(spark, tables_dir)))
 
 
 def latest_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept-panel rows of the most recent year."""
-    return report.latest_period(_kept_panel(spark, tables_dir)).select(
+    return report.latest_period(_kept_rows(spark, tables_dir)).select(
         C.row_id, C.key, C.time, *C.metrics)
 
 
 def latest_period_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """National means over the latest year's rows."""
-    return report.latest_period_means(_kept_panel(spark, tables_dir))
+    return report.latest_period_means(_kept_rows(spark, tables_dir))
 
 
 def distinct_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sorted distinct years of the matched panel."""
-    return report.distinct_periods(_kept_panel(spark, tables_dir))
+    return report.distinct_periods(_kept_rows(spark, tables_dir))
 
 
 def nest_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,7 +335,9 @@ def attach_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _segment(spark, tables_dir, s):
-    return segment_regions(_prepared(spark, tables_dir, s), s)
+    # Kept-panel profiles need no positions, so the ordering shuffle is skipped.
+    panel = _matched(spark, tables_dir) if s.missing == "keep" else _prepared(spark, tables_dir, s)
+    return segment_regions(panel, s)
 
 
 def segment_regions_exclude(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -53,7 +53,6 @@ def _wrap_lines(body: DataFrame, group: str, order: str, open_line, close_line:
     lines = body.join(last, group).select(
         group,
         F.lit(1).alias("_part"),
-        F.col(order).cast("string").alias("_ord_s"),
         F.col(order).alias("_ord"),
         F.when(F.col(order) == F.col("_last"), F.col("text"))
         .otherwise(F.concat(F.col("text"), F.lit(","))).alias("text"),
@@ -61,11 +60,11 @@ def _wrap_lines(body: DataFrame, group: str, order: str, open_line, close_line:
     heads = body.select(group).distinct()
     heads = heads.join(open_line, group, "left") if isinstance(open_line, DataFrame) else \
         heads.withColumn("text", F.lit(open_line))
-    head = heads.select(group, F.lit(0).alias("_part"), F.lit(None).cast("string").alias("_ord_s"),
+    head = heads.select(group, F.lit(0).alias("_part"),
                         F.lit(None).cast(body.schema[order].dataType).alias("_ord"),
                         F.coalesce("text", F.lit("{")).alias("text"))
     tail = body.select(group).distinct().select(
-        group, F.lit(2).alias("_part"), F.lit(None).cast("string").alias("_ord_s"),
+        group, F.lit(2).alias("_part"),
         F.lit(None).cast(body.schema[order].dataType).alias("_ord"), F.lit(close_line).alias("text"))
     allrows = head.unionByName(lines).unionByName(tail)
     (
