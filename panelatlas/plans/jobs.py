@@ -19,6 +19,7 @@ from panelatlas.plans.segment import segment_regions, tier_output
 from panelatlas.session import materialize, run_folder
 from panelatlas.settings import IMPUTE, KEEP, KEEP_STRICT, Columns
 from panelatlas.sources import boundaries as bnd
+from panelatlas.sources import sinks
 from panelatlas.sources.panel import RAW_PANEL_SCHEMA, ingest_panel as _ingest
 from panelatlas.sources.tables import load_inputs
 
@@ -43,6 +44,18 @@ def _matched(spark, tables_dir):
     return prep.matched_rows(inp.panel, bnd.load_boundaries(inp.features), IMPUTE)
 
 
+def _written(spark, df: DataFrame, name: str, write) -> DataFrame:
+    """Compute ``df`` once, write it with ``write(df, folder)`` to a new
+    folder under the checkpoint folder, and return the computed rows."""
+    df = materialize(df)
+    write(df, run_folder(spark, name))
+    return df
+
+
+def _parquet(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").parquet(path)
+
+
 # Sources and validation
 
 
@@ -52,8 +65,10 @@ def ingest_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows with no key, no year, unparseable indicator text or repeated lines."""
-    return quality.validate_panel(_inputs(spark, tables_dir).panel)
+    """Rows with no key, no year, unparseable indicator text or repeated
+    lines, written as a Parquet table."""
+    return _written(spark, quality.validate_panel(_inputs(spark, tables_dir).panel),
+                    "panel-problems", _parquet)
 
 
 def load_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,8 +77,10 @@ def load_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Boundary features that cannot be keyed, with the reason."""
-    return bnd.validate_boundaries(_inputs(spark, tables_dir).features)
+    """Boundary features that cannot be keyed, with the reason, written as a
+    Parquet table."""
+    return _written(spark, bnd.validate_boundaries(_inputs(spark, tables_dir).features),
+                    "quarantined-features", _parquet)
 
 
 # Keys and reconciliation
@@ -187,13 +204,17 @@ def fill_median(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepare_panel_keep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage one, keep variant: matched, ordered, missing written as '-'."""
-    return prep.fill_sentinel(_prepared(spark, tables_dir, KEEP), C.metrics)
+    """Stage one, keep variant: matched, ordered, missing written as '-';
+    written as headed CSV ordered by key and position."""
+    return _written(spark, prep.fill_sentinel(_prepared(spark, tables_dir, KEEP), C.metrics),
+                    "processed-keep", sinks.write_panel_csv)
 
 
 def prepare_panel_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage one, impute variant: gaps interpolated, then median-filled."""
-    return _prepared(spark, tables_dir, IMPUTE)
+    """Stage one, impute variant: gaps interpolated, then median-filled;
+    written as headed CSV ordered by key and position."""
+    return _written(spark, _prepared(spark, tables_dir, IMPUTE), "processed-impute",
+                    sinks.write_panel_csv)
 
 
 def approx_fill_median(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,49 +399,59 @@ def _run(spark, tables_dir, s):
 
 
 def export_cluster_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tier table of the imputed run."""
-    return _run(spark, tables_dir, IMPUTE)[2]
+    """The tier table of the imputed run, written as headed CSV by key."""
+    return _written(spark, _run(spark, tables_dir, IMPUTE)[2], "cluster-summary",
+                    sinks.write_cluster_summary)
 
 
 def export_cluster_summary_keep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tier table of the kept panel."""
-    return _run(spark, tables_dir, KEEP)[2]
+    """The tier table of the kept panel, written as headed CSV by key."""
+    return _written(spark, _run(spark, tables_dir, KEEP)[2], "cluster-summary-keep",
+                    sinks.write_cluster_summary)
 
 
 def export_enriched_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boundary features with tiers and rounded measures in their properties."""
     loaded, _, tiers = _run(spark, tables_dir, IMPUTE)
-    return enrich_boundaries(loaded, tiers, IMPUTE)
+    collections = _inputs(spark, tables_dir).collections
+    return _written(spark, enrich_boundaries(loaded, tiers, IMPUTE), "clustered-geojson",
+                    lambda df, path: sinks.write_feature_collections(df, collections, path))
 
 
 def export_enriched_boundaries_keep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boundary features enriched from the kept panel's tiers."""
     loaded, _, tiers = _run(spark, tables_dir, KEEP)
-    return enrich_boundaries(loaded, tiers, KEEP)
+    collections = _inputs(spark, tables_dir).collections
+    return _written(spark, enrich_boundaries(loaded, tiers, KEEP), "clustered-geojson-keep",
+                    lambda df, path: sinks.write_feature_collections(df, collections, path))
 
 
 def export_region_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each region's rounded series with its tier."""
     _, processed, tiers = _run(spark, tables_dir, IMPUTE)
-    return report.region_series(processed, tiers, IMPUTE)
+    return _written(spark, report.region_series(processed, tiers, IMPUTE), "timeseries",
+                    lambda df, path: sinks.write_series_json(df, path, placeholder=IMPUTE.placeholder))
 
 
 def export_region_series_keep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each region's kept-panel series with its tier."""
     _, processed, tiers = _run(spark, tables_dir, KEEP)
-    return report.region_series(processed, tiers, KEEP)
+    return _written(spark, report.region_series(processed, tiers, KEEP), "timeseries-keep",
+                    lambda df, path: sinks.write_series_json(df, path, placeholder=KEEP.placeholder))
 
 
 def export_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The headline statistics card of the imputed run."""
     _, processed, tiers = _run(spark, tables_dir, IMPUTE)
-    return report.summary_stats(processed, tiers, IMPUTE)
+    return _written(spark, report.summary_stats(processed, tiers, IMPUTE), "stats",
+                    sinks.write_summary_json)
 
 
 def export_summary_stats_keep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The headline statistics card of the kept panel."""
     _, processed, tiers = _run(spark, tables_dir, KEEP)
-    return report.summary_stats(processed, tiers, KEEP)
+    return _written(spark, report.summary_stats(processed, tiers, KEEP), "stats-keep",
+                    sinks.write_summary_json)
 
 
 def dashboard_refresh_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
