@@ -137,49 +137,72 @@ def _lloyd_step(points: DataFrame, key: str, centres: dict, dims: int):
     return out
 
 
+def _advance(groups: dict, old, k: int):
+    """New centres (means of members; an empty cluster keeps its centre),
+    largest coordinate move, total squared move, inertia and fullness."""
+    new = [[x / groups[j][0] for x in groups[j][1]] if j in groups else old[j] for j in range(k)]
+    moves = [a - b for c0, c1 in zip(old, new) for a, b in zip(c0, c1)]
+    return (new, max(abs(m) for m in moves), sum(m * m for m in moves),
+            sum(g[2] for g in groups.values()), len(groups) == k)
+
+
 def kmeans_fit(z: DataFrame, key: str, k: int = 4, seed: int = 42, n_init: int = 10,
-               max_iter: int = 300, tol: float = 1e-12, dims: int = len(FEATURES)):
+               max_iter: int = 300, tol: float = 1e-12, screen_tol: float = 1e-4,
+               screen_margin: float = 1e-3, dims: int = len(FEATURES)):
     """Best of ``n_init`` k-means++ starts by total within-cluster squared
     distance. Returns (centres, inertia) of the best start whose ``k``
     clusters are all non-empty.
 
-    A start stops when no centre moves by more than ``tol`` in any
-    coordinate; its centres are then the means of its members.
+    All starts first advance together until their centres move by at most
+    ``screen_tol`` in total squared distance (the usual k-means stopping
+    rule on standardised data). The starts whose inertia is then within
+    ``screen_margin`` of the best keep advancing until no centre moves by
+    more than ``tol`` in any coordinate: an exact fixed point, where every
+    point is nearest its own cluster's mean. The other starts, already worse
+    by more than the margin, are not refined further.
     """
     distinct = z.select("z").distinct().limit(k).count()
     if distinct < k:
         raise ClusteringError(f"fewer than {k} distinct profiles to cluster")
     init = _kmeanspp_init(z, key, k, seed, n_init, dims)
-    centres = {s: init[s] for s in range(n_init)}
-    done: dict = {}
-    for _ in range(max_iter):
-        if not centres:
-            break
-        step = _lloyd_step(z, key, centres, dims)
-        nxt = {}
-        for s, old in centres.items():
-            groups = step[s]
-            new = [
-                [x / groups[j][0] for x in groups[j][1]] if j in groups else old[j]
-                for j in range(k)
-            ]
-            shift = max(abs(a - b) for c0, c1 in zip(old, new) for a, b in zip(c0, c1))
-            if shift <= tol:
-                sse = sum(g[2] for g in groups.values())
-                done[s] = (new, sse, len(groups) == k)
-            else:
-                nxt[s] = new
-        centres = nxt
-    for s, c in centres.items():
-        # Not converged within max_iter: keep the last means.
-        step = _lloyd_step(z, key, {s: c}, dims)[s]
-        new = [[x / step[j][0] for x in step[j][1]] if j in step else c[j] for j in range(k)]
-        done[s] = (new, sum(g[2] for g in step.values()), len(step) == k)
-    usable = [(sse, s) for s, (_, sse, full) in done.items() if full]
+    active = {s: init[s] for s in range(n_init)}
+    used = {s: 0 for s in range(n_init)}
+    screened: dict = {}
+    final: dict = {}
+
+    def run(active: dict, limit: float, park: dict) -> None:
+        while active:
+            step = _lloyd_step(z, key, active, dims)
+            for s in list(active):
+                used[s] += 1
+                new, largest, total, sse, full = _advance(step[s], active[s], k)
+                if largest <= tol:
+                    final[s] = (new, sse, full)
+                    del active[s]
+                elif total <= limit or used[s] >= max_iter:
+                    park[s] = (new, sse, full)
+                    del active[s]
+                else:
+                    active[s] = new
+
+    run(active, screen_tol, screened)
+    candidates = [sse for _, sse, full in list(screened.values()) + list(final.values()) if full]
+    if not candidates:
+        raise ClusteringError(f"no start produced {k} non-empty clusters")
+    bar = min(candidates) * (1 + screen_margin)
+    refine = {s: c for s, (c, sse, full) in screened.items()
+              if full and sse <= bar and used[s] < max_iter}
+    unfinished: dict = {}
+    run(refine, -1.0, unfinished)
+    final.update(unfinished)
+    for s, (c, sse, full) in screened.items():
+        if used[s] >= max_iter and full and sse <= bar:
+            final.setdefault(s, (c, sse, full))
+    usable = [(sse, s) for s, (_, sse, full) in final.items() if full]
     if not usable:
         raise ClusteringError(f"no start produced {k} non-empty clusters")
     best_sse, best = min(usable)
-    return done[best][0], best_sse
+    return final[best][0], best_sse
 
 
 def assign(z: DataFrame, key: str, centres, dims: int = len(FEATURES)) -> DataFrame:
