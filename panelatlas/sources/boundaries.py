@@ -49,8 +49,7 @@ def read_geojson(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     should arrive as many files.
     """
     docs = (
-        spark.read.option("wholetext", True)
-        .text(path)
+        spark.read.text(path, wholetext=True)
         .select(F.col("_metadata.file_name").alias("file_name"), F.parse_json("value").alias("doc"))
     )
     names = docs.select("file_name").distinct()

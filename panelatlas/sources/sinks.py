@@ -46,31 +46,33 @@ def _wrap_lines(body: DataFrame, group: str, order: str, open_line, close_line:
     """Write each ``group`` as one file: an opening line, the body lines
     separated by commas in ``order``, and a closing line.
 
-    ``body`` has columns (group, order, text). The last body line of a group
-    is found with a per-group maximum, a table with one row per group.
+    ``body`` has columns (group, order, text); ``open_line`` is a text or a
+    DataFrame of (group, text). Every body row expands into its own lines
+    (the opening line before the group's first row, the closing line after
+    its last), so one hash partitioning by group puts a whole file in one
+    task, written in order from a sorted partition. The per-group first and
+    last positions form a table with one row per group.
     """
-    last = body.groupBy(group).agg(F.max(order).alias("_last"))
-    lines = body.join(last, group).select(
-        group,
-        F.lit(1).alias("_part"),
-        F.col(order).alias("_ord"),
-        F.when(F.col(order) == F.col("_last"), F.col("text"))
-        .otherwise(F.concat(F.col("text"), F.lit(","))).alias("text"),
+    bounds = body.groupBy(group).agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
+    if isinstance(open_line, DataFrame):
+        bounds = bounds.join(open_line.withColumnRenamed("text", "_open"), group, "left")
+    else:
+        bounds = bounds.withColumn("_open", F.lit(open_line))
+    rows = body.join(bounds, group)
+    first, last = F.col(order) == F.col("_first"), F.col(order) == F.col("_last")
+    line = F.when(last, F.col("text")).otherwise(F.concat(F.col("text"), F.lit(",")))
+    lines = F.concat(
+        F.when(first, F.array(F.struct(F.lit(0).alias("k"), F.coalesce("_open", F.lit("{")).alias("t"))))
+        .otherwise(F.array().cast("array<struct<k:int,t:string>>")),
+        F.array(F.struct(F.lit(1).alias("k"), line.alias("t"))),
+        F.when(last, F.array(F.struct(F.lit(2).alias("k"), F.lit(close_line).alias("t"))))
+        .otherwise(F.array().cast("array<struct<k:int,t:string>>")),
     )
-    heads = body.select(group).distinct()
-    heads = heads.join(open_line, group, "left") if isinstance(open_line, DataFrame) else \
-        heads.withColumn("text", F.lit(open_line))
-    head = heads.select(group, F.lit(0).alias("_part"),
-                        F.lit(None).cast(body.schema[order].dataType).alias("_ord"),
-                        F.coalesce("text", F.lit("{")).alias("text"))
-    tail = body.select(group).distinct().select(
-        group, F.lit(2).alias("_part"),
-        F.lit(None).cast(body.schema[order].dataType).alias("_ord"), F.lit(close_line).alias("text"))
-    allrows = head.unionByName(lines).unionByName(tail)
     (
-        allrows.repartition(group)
-        .sortWithinPartitions(group, "_part", "_ord")
-        .select(group, "text")
+        rows.select(group, F.col(order).alias("_ord"), F.explode(lines).alias("_l"))
+        .repartition(group)
+        .sortWithinPartitions(group, "_ord", "_l.k")
+        .select(group, F.col("_l.t").alias("text"))
         .write.mode("overwrite")
         .partitionBy(group)
         .text(path)

@@ -101,7 +101,10 @@ def test_series_and_summary(inputs, loaded):
 
 
 def _read_text(folder):
-    return "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{folder}/*.txt")))
+    """The one text file a folder holds (a FeatureCollection, a series shard
+    or the statistics card)."""
+    [path] = glob.glob(f"{folder}/*.txt")
+    return open(path, encoding="utf-8").read()
 
 
 def test_dashboard_writes_five_datasets(spark, inputs, tmp_path):
