@@ -3,7 +3,8 @@
 Each job takes a Spark session and the folder holding ``indicator_panel``,
 ``boundary_features`` and ``boundary_collections`` (one Parquet table each),
 and returns the job's result as a DataFrame. Jobs that write datasets put
-them in a new folder under ``spark.checkpoint.dir``.
+them in a new folder under ``spark.checkpoint.dir`` (or, when that is not
+set, under the session's warehouse folder).
 """
 
 from __future__ import annotations

@@ -21,19 +21,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    d = checkpoint_dir(spark)
-    if not d:
-        raise ValueError(
-            "set spark.checkpoint.dir to a folder every executor can reach; "
-            "streaming state and run outputs are kept there"
-        )
-    return d
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write their datasets: the checkpoint folder when one is
+    set, otherwise the session's warehouse folder (``spark.sql.warehouse.dir``),
+    the location tables of the session are written to."""
+    return checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the checkpoint folder for one run of a job."""
-    return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new folder for one run of a job under :func:`output_root`."""
+    return f"{output_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
