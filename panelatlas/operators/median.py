@@ -57,20 +57,23 @@ def _middle_pair(values: DataFrame, rank: int, n: int, lo: float, hi: float,
             below += st.c
 
 
-def exact_median(df: DataFrame, col: str, buckets: int = 4096, max_fetch: int = 20_000):
+def exact_median(df: DataFrame, col: str, buckets: int = 4096, max_fetch: int = 20_000,
+                 stats: tuple | None = None):
     """Exact median of the non-null values of ``col``: the middle value, or
     the mean of the two middle values for an even count; None if empty.
 
+    ``stats`` may give (count, min, max) of the column when already known.
     Runs a few small Spark jobs over ``df``; persist ``df`` when it is
     expensive to compute.
     """
     values = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    st = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),
-                    F.max("v").alias("hi")).first()
-    n = st.n
+    if stats is None:
+        row = values.agg(F.count(F.lit(1)), F.min("v"), F.max("v")).first()
+        stats = (row[0], row[1], row[2])
+    n, lo, hi = stats
     if n == 0:
         return None
-    a, b = _middle_pair(values, (n - 1) // 2, n, st.lo, st.hi, buckets, max_fetch)
+    a, b = _middle_pair(values, (n - 1) // 2, n, lo, hi, buckets, max_fetch)
     return a if n % 2 else (a + b) / 2
 
 
@@ -81,9 +84,14 @@ def approx_median(df: DataFrame, col: str, accuracy: int = 10_000):
 
 
 def global_medians(interpolated: DataFrame, cols: Columns = Columns(), method: str = "exact") -> dict:
-    """Median of each metric over all rows after interpolation."""
-    fn = exact_median if method == "exact" else approx_median
-    return {m: fn(interpolated, m) for m in cols.metrics}
+    """Median of each metric over all rows after interpolation. For exact
+    medians, one job gathers every metric's count and range first."""
+    if method != "exact":
+        return {m: approx_median(interpolated, m) for m in cols.metrics}
+    row = interpolated.agg(*[x for m in cols.metrics for x in (
+        F.count(m).alias(f"n_{m}"), F.min(m).alias(f"lo_{m}"), F.max(m).alias(f"hi_{m}"))]).first()
+    return {m: exact_median(interpolated, m, stats=(row[f"n_{m}"], row[f"lo_{m}"], row[f"hi_{m}"]))
+            for m in cols.metrics}
 
 
 def fill_with(df: DataFrame, medians: dict) -> DataFrame:
