@@ -43,7 +43,7 @@ def prepare_panel(raw_panel: DataFrame, loaded: DataFrame, s: Settings = IMPUTE,
     missing values left null. Impute variant: gaps interpolated within each
     region, then the remaining nulls filled with the global median of the
     interpolated rows (exact unless ``s.median == "approx"``). The impute
-    variant runs the median jobs eagerly on a materialised copy.
+    variant runs the median jobs eagerly on a persisted copy.
     """
     cols = processed_columns(s, passthrough)
     if s.missing == "keep":
