@@ -110,7 +110,7 @@ def _kmeanspp_init(points: DataFrame, key: str, k: int, seed: int, n_init: int,
         for s in range(n_init):
             c = row[f"c{s}"]
             if c is None:
-                raise ClusteringError("fewer distinct profiles than clusters")
+                raise ClusteringError(f"fewer than {k} distinct profiles to cluster")
             centres[s].append(list(c))
     return centres
 
@@ -161,9 +161,7 @@ def kmeans_fit(z: DataFrame, key: str, k: int = 4, seed: int = 42, n_init: int =
     point is nearest its own cluster's mean. The other starts, already worse
     by more than the margin, are not refined further.
     """
-    distinct = z.select("z").distinct().limit(k).count()
-    if distinct < k:
-        raise ClusteringError(f"fewer than {k} distinct profiles to cluster")
+    # The draws fail with ClusteringError when fewer than k distinct points exist.
     init = _kmeanspp_init(z, key, k, seed, n_init, dims)
     active = {s: init[s] for s in range(n_init)}
     used = {s: 0 for s in range(n_init)}
