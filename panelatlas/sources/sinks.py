@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# pandas-style CSV: doubled quotes, padding kept, nulls as empty fields.
+# CSV dialect of the exports: doubled quotes, padding kept, nulls as empty fields.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
