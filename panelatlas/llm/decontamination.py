@@ -28,9 +28,8 @@ _BLOCKS = "array(" + ", ".join(
 
 def _hashed_words(rows: DataFrame) -> DataFrame:
     """``words``: a hash of each word, A-Z read as a-z. Rows without words go."""
-    text = F.expr(r"trim(BOTH ' \t\n\u000B\f\r' FROM lower(text))")
-    rows = rows.withColumn("text", text).where("text <> ''").withColumn("split", F.split("text", r"[\x20\x09-\x0D]+"))
-    return rows.withColumn("words", F.expr("transform(split, w -> xxhash64(w))")).drop("text", "split")
+    words = F.split(F.trim(F.lower("text"), F.lit(" \t\n\v\f\r")), r"[\x20\x09-\x0D]+")
+    return rows.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn("words", F.transform(words, F.xxhash64)).drop("text")
 
 
 def _shingles(first: str, last: str, size: str) -> str:
@@ -59,7 +58,7 @@ def benchmark_matches(
     """
     known = _hashed_words(items.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text")).where("item_id is not null"))
     known = known.withColumn("n_words", F.size("words")).withColumn("k", F.least("n_words", F.lit(shingle_words)))
-    index = known.select("item_id", "n_words", "k", F.posexplode(F.expr(_shingles("1", "size(words) - k + 1", "k"))).alias("at", "g"))
+    index = known.select("item_id", "n_words", "k", F.explode(F.expr(_shingles("1", "size(words) - k + 1", "k"))).alias("g"))
     index = shared(index.withColumn("m", F.col("n_words") - F.col("k") + 1), "item-shingles")
     n = index.count()
 
@@ -67,18 +66,19 @@ def benchmark_matches(
     hits = None
     for k in sorted(r.k for r in index.select("k").distinct().collect()) or [shingle_words]:
         of_size = index.where(F.col("k") == k)
-        parts = _hashed_words(texts).where(F.size("words") >= k).select("doc_id", F.posexplode(F.expr(_shingles("1", f"size(words) - {k} + 1", str(k)))).alias("pos", "g"))
+        parts = _hashed_words(texts).select("doc_id", F.posexplode(F.expr(_shingles("1", f"size(words) - {k} + 1", str(k)))).alias("pos", "g"))
+        of_size = of_size.select("item_id", "n_words", "k", "m", "g").distinct()
         found = parts.join(F.broadcast(of_size) if n <= BROADCAST_SHINGLES else of_size, "g")
         hits = found if hits is None else hits.union(found)
-    starts = hits.groupBy("doc_id", "item_id", "n_words", "k", "m", (F.col("pos") - F.col("at")).alias("start")).agg(F.count("*").alias("hits"))
-    # A matching window has at least this share of the item's shingles, and each of them is a hit.
+    # The best window begins with a shared shingle, and at least this share of the item's shingles are hits in it.
     placed = (
-        starts.groupBy("doc_id", "item_id", "n_words", "k", "m").agg(F.sum("hits").alias("hits"), F.collect_list("start").alias("starts"))
-        .where(F.col("hits") >= similarity * F.col("m"))
-        .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "n_words", "k", "starts")).alias("placed"))
+        hits.groupBy("doc_id", "item_id", "n_words", "k", "m").agg(F.sort_array(F.collect_set("pos")).alias("pos"))
+        .withColumn("need", F.ceil(similarity * F.col("m") - 1e-9).cast("int"))
+        .withColumn("starts", F.expr("filter(pos, (p, i) -> i + need <= size(pos) and pos[least(i + need, size(pos)) - 1] < p + m)"))
+        .where("size(starts) > 0").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "n_words", "k", "starts")).alias("placed"))
     )
-    cut = f"""inline(transform(windows, w -> named_struct('item_id', w.item_id, 'start', greatest(w.start, 0), 'n_words', w.n_words,
-        'shingles', {_shingles("greatest(w.start, 0) + 1", "least(w.start + w.n_words, size(words)) - w.k + 1", "w.k")})))"""
+    cut = f"""inline(transform(windows, w -> named_struct('item_id', w.item_id, 'start', w.start, 'n_words', w.n_words,
+        'shingles', {_shingles("w.start + 1", "least(w.start + w.n_words, size(words)) - w.k + 1", "w.k")})))"""
     windows = (
         _hashed_words(texts.join(placed, "doc_id"))
         .withColumn("windows", F.expr("flatten(transform(placed, p -> transform(p.starts, s -> named_struct('item_id', p.item_id, 'n_words', p.n_words, 'k', p.k, 'start', s))))"))
