@@ -29,7 +29,7 @@ _BLOCKS = "array(" + ", ".join(
 def _hashed_words(rows: DataFrame) -> DataFrame:
     """``words``: a hash of each word, A-Z read as a-z. Rows without words go."""
     words = F.split(F.trim(F.lower("text"), F.lit(" \t\n\v\f\r")), r"[\x20\x09-\x0D]+")
-    return rows.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn("words", F.transform(words, F.xxhash64)).drop("text")
+    return rows.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).withColumn("words", F.transform(words, lambda w: F.xxhash64(w))).drop("text")
 
 
 def _shingles(first: str, last: str, size: str) -> str:

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelatlas.llm.decontamination import benchmark_matches
+from panelatlas.llm.licenses import find_licenses, train_families
 from panelatlas.llm.line_chunks import remove_repeated_chunks
+from panelatlas.llm.main_text import extract_main_text
 from panelatlas.llm.mixing import mix_sources
 from panelatlas.llm.near_duplicates import near_duplicate_groups
+from panelatlas.llm.personal_data import BASE_KINDS, find_personal_data
 from panelatlas.llm.repeated_passages import remove_repeated_passages
 from panelatlas.llm.tables import read_table
+from panelatlas.llm.toxicity import learn_examples, score_toxicity
+from panelatlas.llm.vector_search import nearest_neighbours
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,3 +46,39 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents repeated or dropped so that every source gives an equal
     share of the characters, in mixed order."""
     return mix_sources(read_table(spark, tables_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    found = find_personal_data(read_table(spark, tables_dir, "documents"))
+    counts = [F.expr(f"long(size(filter(spans, s -> s.kind = '{k}')))").alias(f"n_{k}") for k in BASE_KINDS]
+    places = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    base = places.format(f"filter(spans, s -> s.rank < {len(BASE_KINDS)})")
+    return found.select("doc_id", *counts, F.sha2(F.expr(base).cast("binary"), 256).alias("base_sha256"), F.expr(places.format("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = learn_examples(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page and its length."""
+    return extract_main_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in the documents and the families they belong to."""
+    docs = read_table(spark, tables_dir, "documents")
+    return find_licenses(docs, train_families(docs))

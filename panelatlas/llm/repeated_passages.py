@@ -25,12 +25,12 @@ from panelatlas.llm import tokens
 PREFIX_LENGTHS = (1, 2, 4, 8)
 #: Counters of the prefixes of one length; the counts have a fixed size.
 PREFIX_BINS = 4096
-#: Suffixes that one subtree task holds, on average.
+#: Suffixes that one subtree task holds, on average, and that are sorted together before they are dealt.
 GROUP_SUFFIXES = 1 << 20
 
 _COUNTS = "depth int, bin int, n long"
 _SUFFIXES = "part int, known boolean, docs binary, counts binary, nodes binary"
-_REPEATS = "doc_id long, nodes binary"
+_REPEATS = "block long, docs binary, counts binary, nodes binary"
 
 
 def _bins(hashes: np.ndarray, at: np.ndarray, starts: np.ndarray, longest: int) -> Iterator[np.ndarray]:
@@ -57,10 +57,34 @@ def _count_prefixes(min_words: int):
     return run
 
 
-def _runs(docs: np.ndarray) -> tuple[bytes, bytes]:
-    """Sorted document ids as values and their counts."""
-    first = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]])
-    return docs[first].tobytes(), np.diff(np.r_[first, len(docs)]).astype(np.int32).tobytes()
+def _begins(x: np.ndarray) -> np.ndarray:
+    """Where another value begins in a sorted array."""
+    return np.r_[True, x[1:] != x[:-1]][: len(x)]
+
+
+def _pack(key: np.ndarray, docs: np.ndarray, nodes: np.ndarray) -> Iterator[tuple]:
+    """For each key its documents, how many nodes each has, and the nodes. The
+    bytes of equal weight stand together, as they compress better so."""
+    order = np.lexsort((docs, key))
+    key, docs, nodes = key[order], docs[order], nodes[order]
+    cuts = np.r_[np.flatnonzero(_begins(key)), len(key)]
+    for a, b in zip(cuts, cuts[1:]):
+        first = np.flatnonzero(_begins(docs[a:b]))
+        counts = np.diff(np.r_[first, b - a]).astype(np.int32)
+        yield int(key[a]), *(x.view(np.uint8).reshape(len(x), -1).T.tobytes() for x in (docs[a:b][first], counts)), nodes[a:b].tobytes()
+
+
+def _unpack(docs: bytes, counts: bytes, nodes: bytes) -> tuple[np.ndarray, np.ndarray]:
+    values = (np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(n, -1).T).view(t).ravel() for x, n, t in ((docs, 8, np.int64), (counts, 4, np.int32)))
+    return np.repeat(*values), np.frombuffer(nodes, np.uint64)
+
+
+def _rows(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types.values())], list(types))
+
+
+_PACKED = {"docs": pa.binary(), "counts": pa.binary(), "nodes": pa.binary()}
+_SUFFIX_TYPES = {"part": pa.int32(), "known": pa.bool_()} | _PACKED
 
 
 def _grow_suffixes(min_words: int, counts: np.ndarray, parts: int):
@@ -76,78 +100,77 @@ def _grow_suffixes(min_words: int, counts: np.ndarray, parts: int):
             open_ &= ~here
         return (tokens.mix(part.astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
 
+    def deal(found: list[tuple]) -> pa.RecordBatch:
+        nodes, docs, part = (np.concatenate(x) for x in zip(*found))
+        order = np.lexsort((docs, nodes))
+        nodes, docs, part = nodes[order], docs[order], part[order]
+        new = _begins(nodes)
+        known = docs > docs[new][np.cumsum(new) - 1]
+        part[known] = (tokens.mix(docs[known].astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
+        rows = [(p, k, *r) for k, take in ((False, new), (True, known)) for p, *r in _pack(part[take], docs[take], nodes[take])]
+        return _rows(rows, _SUFFIX_TYPES)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in batches:
             ids = tokens.column(batch, "doc_id").to_numpy(zero_copy_only=False)
-            found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32))]
             for i, data, at in tokens.chunks(tokens.column(batch, "text")):
                 hashes, first = tokens.words(data, at)
                 nodes, starts, text = tokens.windows(hashes, first, min_words)
                 found.append((nodes, ids[i + text], route(hashes, first, starts)))
-            nodes, docs, part = (np.concatenate(x) for x in zip(*found))
-            order = np.lexsort((docs, nodes))
-            nodes, docs, part = nodes[order], docs[order], part[order]
-            new = np.r_[True, nodes[1:] != nodes[:-1]][: len(nodes)]
-            least = docs[new][np.cumsum(new) - 1] if len(nodes) else docs
-            rows = []
-            for known, take in ((False, new), (True, docs > least)):
-                n, d, p = nodes[take], docs[take], part[take]
-                if known:
-                    p = (tokens.mix(d.astype(np.uint64)) % np.uint64(parts)).astype(np.int32)
-                order = np.lexsort((d, p))
-                n, d, p = n[order], d[order], p[order]
-                cuts = np.flatnonzero(np.r_[True, p[1:] != p[:-1]][: len(p)])
-                rows += [(int(p[a]), known, *_runs(d[a:b]), n[a:b].tobytes()) for a, b in zip(cuts, np.r_[cuts[1:], len(p)])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int32(), pa.bool_(), *[pa.binary()] * 3))],
-                ["part", "known", "docs", "counts", "nodes"])
+                held += len(nodes)
+                if held >= GROUP_SUFFIXES:
+                    yield deal(found)
+                    found, held = [], 0
+        if held:
+            yield deal(found)
 
     return run
 
 
-def _find_repeats(subtree: pa.Table) -> pa.Table:
-    """The nodes of one subtree that a document shares with a smaller one."""
-    ids, nodes, known = [], [], []
-    for row in zip(*(subtree.column(c).to_pylist() for c in ("docs", "counts", "nodes", "known"))):
-        d = np.repeat(np.frombuffer(row[0], np.int64), np.frombuffer(row[1], np.int32))
-        ids.append(d)
-        nodes.append(np.frombuffer(row[2], np.uint64))
-        known.append(np.full(len(d), row[3]))
-    docs, nodes, known = (np.concatenate(x) for x in (ids, nodes, known))
-    fresh = np.flatnonzero(~known)
-    order = fresh[np.argsort(nodes[fresh])]
-    if len(order):
-        first = np.flatnonzero(np.r_[True, nodes[order][1:] != nodes[order][:-1]])
-        least = np.repeat(np.minimum.reduceat(docs[order], first), np.diff(np.r_[first, len(order)]))
-        order = order[docs[order] > least]
-    found = np.r_[order, np.flatnonzero(known)].astype(np.int64)
-    found = found[np.argsort(docs[found], kind="stable")]
-    docs, nodes = docs[found], nodes[found]
-    cuts = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]][: len(docs)])
-    return pa.table({"doc_id": pa.array(docs[cuts], pa.int64()),
-                     "nodes": pa.array([nodes[a:b].tobytes() for a, b in zip(cuts, np.r_[cuts[1:], len(docs)])], pa.binary())})
+def _find_repeats(blocks: int):
+    """The nodes of one subtree that a document shares with a smaller one, by block of documents."""
+
+    def run(subtree: pa.Table) -> pa.Table:
+        found = {True: [(np.zeros(0, np.int64), np.zeros(0, np.uint64))], False: [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]}
+        for known, *row in zip(*(subtree.column(c).to_pylist() for c in ("known", *_PACKED))):
+            found[known].append(_unpack(*row))
+        docs, nodes = (np.concatenate(x) for x in zip(*found[False]))
+        order = np.lexsort((docs, nodes))
+        docs, nodes = docs[order], nodes[order]
+        new = _begins(nodes)
+        later = docs > docs[new][np.cumsum(new) - 1]
+        docs, nodes = (np.concatenate(x) for x in zip((docs[later], nodes[later]), *found[True]))
+        return pa.Table.from_batches([_rows(list(_pack(docs % blocks, docs, nodes)), {"block": pa.int64()} | _PACKED)])
+
+    return run
 
 
 def _cut_texts(min_words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, repeats = tokens.column(batch, "text"), tokens.column(batch, "repeats")
-            out: list[tuple] = []
-            for i, text in enumerate(texts):
-                words = (text.as_py() or "").encode().split()
-                n = len(words)
-                if repeats[i].is_valid:
-                    (_, data, at), = tokens.chunks(texts.slice(i, 1))
-                    nodes, starts, _ = tokens.windows(*tokens.words(data, at), min_words)
-                    hit = starts[np.isin(nodes, np.frombuffer(b"".join(repeats[i].as_py()), np.uint64))]
-                    depth = np.zeros(n + 1, np.int64)
-                    depth[hit] += 1
-                    depth[hit + min_words] -= 1
-                    words = list(compress(words, np.cumsum(depth[:-1]) == 0))
-                out.append((n, n - len(words), b" ".join(words).decode()))
-            yield pa.RecordBatch.from_arrays(
-                [tokens.column(batch, "doc_id"), *(pa.array([r[k] for r in out], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.string())))],
-                ["doc_id", "n_words", "n_removed", "kept_text"])
+    def cut(text: pa.Array, repeats: np.ndarray) -> tuple[int, int, str]:
+        words = (text[0].as_py() or "").encode().split()
+        n = len(words)
+        if len(repeats):
+            (_, data, at), = tokens.chunks(text)
+            nodes, starts, _ = tokens.windows(*tokens.words(data, at), min_words)
+            hit = starts[np.isin(nodes, repeats)]
+            depth = np.zeros(n + 1, np.int64)
+            depth[hit] += 1
+            depth[hit + min_words] -= 1
+            words = list(compress(words, np.cumsum(depth[:-1]) == 0))
+        return n, n - len(words), b" ".join(words).decode()
+
+    def run(texts: pa.Table, repeats: pa.Table) -> pa.Table:
+        found = [_unpack(*row) for row in zip(*(repeats.column(c).to_pylist() for c in _PACKED))]
+        docs, nodes = (np.concatenate(x) for x in zip((np.zeros(0, np.int64), np.zeros(0, np.uint64)), *found))
+        order = np.argsort(docs, kind="stable")
+        docs, nodes = docs[order], nodes[order]
+        ids, text = texts.column("doc_id").to_pylist(), texts.column("text").combine_chunks()
+        rows = []
+        for i, doc in enumerate(ids):
+            a, b = (0, 0) if doc is None else np.searchsorted(docs, [doc, doc + 1])
+            rows.append((doc, *cut(text.slice(i, 1), nodes[a:b])))
+        return pa.Table.from_batches([_rows(rows, {"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "kept_text": pa.string()})])
 
     return run
 
@@ -167,11 +190,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     counts = np.zeros((depths, PREFIX_BINS), np.int64)
     for r in known.select("text").mapInArrow(_count_prefixes(min_words), _COUNTS).groupBy("depth", "bin").agg(F.sum("n").alias("n")).toLocalIterator():
         counts[r.depth, r.bin] = r.n
-    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-int(counts[0].sum()) // GROUP_SUFFIXES))
-    repeats = (
-        known.mapInArrow(_grow_suffixes(min_words, counts, parts), _SUFFIXES)
-        .groupBy("part").applyInArrow(_find_repeats, _REPEATS)
-        .groupBy("doc_id").agg(F.collect_list("nodes").alias("repeats"))
-    )
-    return rows.join(repeats.hint("shuffle_hash"), "doc_id", "left").mapInArrow(
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-int(counts[0].sum()) // GROUP_SUFFIXES)) | 1
+    repeats = known.mapInArrow(_grow_suffixes(min_words, counts, parts), _SUFFIXES).groupBy("part").applyInArrow(_find_repeats(parts), _REPEATS)
+    block = F.coalesce(F.pmod("doc_id", F.lit(parts)), F.pmod(F.xxhash64("text"), F.lit(parts)))
+    return rows.withColumn("block", block).groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(
         _cut_texts(min_words), "doc_id long, n_words long, n_removed long, kept_text string")
