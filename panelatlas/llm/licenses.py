@@ -8,6 +8,8 @@ by comparing the paragraph with that family's wordings.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, NGram, SQLTransformer, VectorAssembler
@@ -15,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelatlas.llm.tables import shared
+
 #: Usual wordings of licence notices by family.
 WORDINGS = {
     "apache-2.0": ["Licensed under the Apache License, Version 2.0.",
@@ -45,13 +49,15 @@ _WORDS = "filter(split(lower({}), '[^\\\\p{{L}}\\\\p{{N}}]+'), w -> w <> '')"
 
 
 def _anchors() -> str:
-    """An expression that every paragraph alike to a wording matches: each has
-    more than half of some wording's words, so also one of its longest ones."""
-    words = set()
+    """A pattern that every lower-case paragraph alike to a wording has: as it holds
+    half of some wording's words, it holds one of any greater part of them. The
+    longest are taken, grouped by first letter to be matched faster."""
+    by_letter: dict[str, set[str]] = {}
     for wording in (w for group in WORDINGS.values() for w in group):
-        own = sorted({w.strip('.,;:()"').lower() for w in wording.replace("-", " ").replace("/", " ").split()}, key=lambda w: (-len(w), w))
-        words.update(own[: len(own) // 2 + 1])
-    return r"(?i)\b(?:" + "|".join(sorted(w.replace(".", r"\W") for w in words)) + r")\b"
+        own = sorted(set(re.findall(r"\w+", wording.lower())), key=lambda w: (-len(w), w))
+        for w in own[: len(own) // 2 + 1]:
+            by_letter.setdefault(w[0], set()).add(w[1:])
+    return r"\b(?:" + "|".join(f"{c}(?:{'|'.join(sorted(rest))})" for c, rest in sorted(by_letter.items())) + r")\b"
 
 
 def _paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -69,17 +75,18 @@ def train_families(docs: DataFrame, text_col: str = "text") -> PipelineModel:
     notices = _wordings(spark).withColumnRenamed("wording", "paragraph").union(spark.createDataFrame([(UNKNOWN, t) for t in NOT_NOTICES], "family string, paragraph string"))
     reworded = notices.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES)))).select("family", F.expr(
         f"array_join(filter({_WORDS.format('paragraph')}, (w, i) -> copy = 0 or pmod(xxhash64(w, i, copy), 8) > 0), ' ')").alias("paragraph"))
-    others = _paragraphs(docs, text_col, text_col).where(f"size({_WORDS.format('paragraph')}) > 0").where(~F.col("paragraph").rlike(_anchors()))
+    others = _paragraphs(docs, text_col, text_col).where(f"size({_WORDS.format('paragraph')}) > 0").where(~F.lower("paragraph").rlike(_anchors()))
     others = others.select(F.lit(UNKNOWN).alias("family"), "paragraph").orderBy(F.xxhash64("paragraph"), "paragraph").limit(SAMPLE)
     names = "array(" + ", ".join(f"'{f}'" for f in (UNKNOWN, *WORDINGS)) + ")"
     examples = reworded.union(others).withColumn("label", F.expr(f"double(array_position({names}, family) - 1)"))
+    examples = shared(examples.coalesce(1), "licence-examples")  # a few thousand short rows
     stages = [
         SQLTransformer(statement=f"SELECT *, {_WORDS.format('paragraph')} AS words FROM __THIS__"),
         NGram(n=2, inputCol="words", outputCol="pairs"),
         CountVectorizer(inputCol="words", outputCol="word_counts", binary=True, vocabSize=1 << 14, minDF=3),
         CountVectorizer(inputCol="pairs", outputCol="pair_counts", binary=True, vocabSize=1 << 14, minDF=3),
         VectorAssembler(inputCols=["word_counts", "pair_counts"], outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=1e-3, elasticNetParam=0.5, maxIter=60),
+        LogisticRegression(family="multinomial", regParam=1e-3, elasticNetParam=0.5, maxIter=30),
     ]
     return Pipeline(stages=stages).fit(examples)
 
@@ -93,7 +100,7 @@ def find_licenses(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id",
     reported as they come. Other columns are ignored.
     """
     # Only paragraphs that could be confirmed are classified; this loses none.
-    lines = _paragraphs(docs.where(F.col(text_col).rlike(_anchors())), id_col, text_col).where(F.col("paragraph").rlike(_anchors()))
+    lines = _paragraphs(docs, id_col, text_col).where(F.lower("paragraph").rlike(_anchors()))
     named = model.transform(lines).where("prediction > 0").select(
         "doc_id", "line_no", "paragraph", "words", F.element_at(F.array(*map(F.lit, WORDINGS)), F.col("prediction").cast("int")).alias("family"),
         F.array_max(vector_to_array("probability")).alias("probability"))

@@ -99,7 +99,8 @@ def _confirm(size: int, percent: int):
 
 
 def _compare_blocks(size: int, percent: int):
-    """All alike pairs between two blocks of a bucket, thinned to a forest."""
+    """Compare all texts of two blocks of a bucket. Of the alike pairs, those that
+    join groups not joined yet are returned."""
 
     def run(block: pa.Table) -> pa.Table:
         sets = [s for batch in block.to_batches() for s in _shingles(batch, "text", size)]
@@ -114,7 +115,8 @@ def _compare_blocks(size: int, percent: int):
             part[row[here], place[here] - v] = 1
             common += part @ part.T
         i, j = np.nonzero(np.triu(_alike(common.astype(np.int64), n[:, None], n[None, :], percent), 1))
-        root = np.arange(len(ids))
+        _, first, part = np.unique(block.column("part").to_numpy(), return_index=True, return_inverse=True)
+        root = first[part]
 
         def top(x: int) -> int:
             while root[x] != x:
@@ -154,7 +156,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     pairs = members.join(buckets.select("band", F.col("first.id").alias("lead")), "band").where("id <> lead")
     pairs = shared(pairs.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct(), "pairs")
 
-    texts = rows.where("doc_id is not null")
+    # Only texts that share a bucket are needed from here on.
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = shared(rows.join(paired, "doc_id", "left_semi"), "paired-texts")
     with_texts = (
         texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).join(pairs, "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -169,10 +173,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .where("p < q").groupBy("who", "n").agg(F.min("band").alias("band"))
     )
     dealt = (
-        large.select("id", "band").join(open_.select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "band")
+        large.select("id", "band", "part").join(open_.select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "band")
         .withColumn("block", F.pmod(F.xxhash64("id", "band"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("id", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select("id", "band", "part", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
     dealt = shared(dealt, "blocks")
     if dealt.isEmpty():

@@ -51,7 +51,7 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
     found = find_personal_data(read_table(spark, tables_dir, "documents"))
-    counts = [F.expr(f"long(size(filter(spans, s -> s.kind = '{k}')))").alias(f"n_{k}") for k in BASE_KINDS]
+    counts = [F.expr(f"bigint(size(filter(spans, s -> s.kind = '{k}')))").alias(f"n_{k}") for k in BASE_KINDS]
     places = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
     base = places.format(f"filter(spans, s -> s.rank < {len(BASE_KINDS)})")
     return found.select("doc_id", *counts, F.sha2(F.expr(base).cast("binary"), 256).alias("base_sha256"), F.expr(places.format("spans")).alias("spans"))

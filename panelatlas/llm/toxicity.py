@@ -23,7 +23,7 @@ EXAMPLES = 10_000
 #: Examples that vote on a text.
 NEIGHBOURS = 15
 #: Least chi-square statistic of a word's tie to the label, least count of its texts, most words.
-LEAST_TIE, LEAST_TEXTS, MOST_TERMS = 20.0, 4, 2000
+LEAST_TIE, LEAST_TEXTS, MOST_TERMS = 60.0, 4, 2000
 BLOCK = 64
 
 
