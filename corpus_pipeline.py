@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut runs of lines that stand earlier in the corpus; documents left without text by that go."""
     cut = remove_repeated_chunks(docs).where("not (text = '' and n_chars > 0) or text is null or n_chars is null")
-    return cut.selectExpr("doc_id", "text", "lang", "source", "long(length(text)) as n_chars")
+    return cut.selectExpr("doc_id", "text", "lang", "source", "bigint(length(text)) as n_chars")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
