@@ -75,8 +75,8 @@ def train_families(docs: DataFrame, text_col: str = "text") -> PipelineModel:
     notices = _wordings(spark).withColumnRenamed("wording", "paragraph").union(spark.createDataFrame([(UNKNOWN, t) for t in NOT_NOTICES], "family string, paragraph string"))
     reworded = notices.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES)))).select("family", F.expr(
         f"array_join(filter({_WORDS.format('paragraph')}, (w, i) -> copy = 0 or pmod(xxhash64(w, i, copy), 8) > 0), ' ')").alias("paragraph"))
-    others = _paragraphs(docs, text_col, text_col).where(f"size({_WORDS.format('paragraph')}) > 0").where(~F.lower("paragraph").rlike(_anchors()))
-    others = others.select(F.lit(UNKNOWN).alias("family"), "paragraph").orderBy(F.xxhash64("paragraph"), "paragraph").limit(SAMPLE)
+    others = _paragraphs(docs, text_col, text_col).where("paragraph <> ''").select("paragraph").orderBy(F.xxhash64("paragraph"), "paragraph").limit(SAMPLE)
+    others = others.where(~F.lower("paragraph").rlike(_anchors())).select(F.lit(UNKNOWN).alias("family"), "paragraph")
     names = "array(" + ", ".join(f"'{f}'" for f in (UNKNOWN, *WORDINGS)) + ")"
     examples = reworded.union(others).withColumn("label", F.expr(f"double(array_position({names}, family) - 1)"))
     examples = shared(examples.coalesce(1), "licence-examples")  # a few thousand short rows
