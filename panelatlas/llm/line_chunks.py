@@ -64,5 +64,7 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
         .withColumn("gone", F.expr("transform(filter(repeats, r -> chunks[r.pos].text = r.original and chunks is not null), r -> r.pos)"))
         .withColumn("left", F.expr(f"array_join(transform({_LEFT}, c -> c.text), '\n')"))
     )
+    # A filter on the result must not be moved to where it would cut the texts anew for each line: explode() stops it.
+    left = left.select("row", "repeats", F.explode(F.array("left")).alias("left"))
     row = F.when(F.col("repeats").isNull(), F.col("row")).otherwise(F.col("row").withField(f"`{text_col}`", F.col("left")))
     return left.select(row.alias("row")).select("row.*")

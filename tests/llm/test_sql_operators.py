@@ -35,6 +35,8 @@ def test_repeated_lines_go_and_others_stay(spark):
     again = spark.createDataFrame([(1, "a\nb\nc\nd"), (2, "a\nb\nc\nd"), (2, "a\nb\nc\nd")], "doc_id long, text string")
     assert sorted((r.doc_id, r.text) for r in remove_repeated_chunks(again).collect()) == [(1, "a\nb\nc\nd"), (2, ""), (2, "")]
     assert remove_repeated_chunks(df.limit(0)).count() == 0
+    long = spark.createDataFrame([(i, "\n".join(map(str, range(3000)))) for i in (1, 2)], "doc_id long, text string")
+    assert remove_repeated_chunks(long).where("text <> ''").select("doc_id").collect() == [(1,)]
 
 
 def test_benchmark_items_are_found(spark):
