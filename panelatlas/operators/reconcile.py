@@ -24,7 +24,8 @@ def keep_matched(panel: DataFrame, loaded: DataFrame, cols: Columns = Columns())
     multiply rows and null keys never match."""
     if cols.key not in panel.columns:
         panel = panel.withColumn(cols.key, clean_name(cols.name))
-    keys = boundary_keys(loaded).withColumnRenamed("key", cols.key)
+    # Not made distinct first: that would keep a region with very many rows from being split over tasks.
+    keys = loaded.select(clean_name("name").alias(cols.key)).where(F.col(cols.key).isNotNull())
     return panel.join(keys, cols.key, "left_semi")
 
 

@@ -128,7 +128,7 @@ def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Table counts with HyperLogLog distinct counts for very large panels."""
     inp = _inputs(spark, tables_dir)
-    return reconcile.table_counts(inp.panel, bnd.load_boundaries(inp.features), approx_rsd=0.02)
+    return reconcile.table_counts(inp.panel, bnd.load_boundaries(inp.features), approx_rsd=0.01)
 
 
 def distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,10 +73,3 @@ def segment_regions(prepared: DataFrame, s: Settings = IMPUTE) -> Segmentation:
 def tier_output(seg: Segmentation, s: Settings = IMPUTE) -> DataFrame:
     """The tier table as exported: profile measures, label and colour."""
     return seg.tiers.select(*tier_columns(s))
-
-
-def incomplete_count(profiles: DataFrame, s: Settings = IMPUTE) -> int:
-    cond = F.lit(False)
-    for m in s.cols.metrics:
-        cond = cond | F.col(f"{m}_mean").isNull()
-    return profiles.where(cond).count()

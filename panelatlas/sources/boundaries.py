@@ -42,7 +42,7 @@ def read_collections(spark: SparkSession, path: str) -> DataFrame:
 def read_geojson(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read GeoJSON FeatureCollection files into (features, collections).
 
-    Each file becomes one collection, numbered in file-name order; its
+    Each file becomes one collection, numbered in path order; its
     features keep their order, with ``feature_id`` = collection_id * 2^32 +
     position. Header members other than ``features`` are kept as
     ``header_json``. A multi-line file is read by one task, so large inputs
@@ -50,13 +50,13 @@ def read_geojson(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """
     docs = (
         spark.read.text(path, wholetext=True)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.parse_json("value").alias("doc"))
+        .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"), F.parse_json("value").alias("doc"))
     )
-    names = docs.select("file_name").distinct()
+    names = docs.select("path").distinct()
     numbered = names.withColumn(
-        "collection_id", F.dense_rank().over(Window.orderBy("file_name")).cast("int")
+        "collection_id", F.dense_rank().over(Window.orderBy("path")).cast("int")
     )
-    docs = docs.join(numbered, "file_name")
+    docs = docs.join(numbered, "path")
     collections = docs.select(
         "collection_id",
         "file_name",
@@ -82,7 +82,9 @@ def parse_features(features: DataFrame) -> DataFrame:
     check: ``invalid_json``, ``no_properties`` or ``no_name``) and the
     naming columns of :func:`load_boundaries`.
     """
-    v = features.withColumn("_doc", F.try_parse_json("feature_json"))
+    # Parsed as an array: text after the object, or a second object, is not valid.
+    parsed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "feature_json", F.lit("]"))), "$", "array<variant>")
+    v = features.withColumn("_all", parsed).withColumn("_doc", F.when(F.size("_all") == 1, F.get("_all", F.lit(0))))
     v = v.withColumns(
         {
             "_obj": F.try_variant_get("_doc", "$", _OBJECT),

@@ -49,15 +49,17 @@ def read_panel(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
     ``fmt`` is ``"parquet"`` or ``"csv"`` (a headed file as delivered). The
     read fails before any job starts when a required column is absent;
-    optional columns that are absent read as null.
+    optional columns that are absent read as null, as do values that are not
+    of their column's type.
     """
     if fmt == "csv":
-        header = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        header = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).option("escape", '"').csv(path)
         check_columns(header.columns)
         strings = T.StructType([T.StructField(c, T.StringType()) for c in header.columns])
         raw = (
             spark.read.schema(strings)
             .option("header", True)
+            .option("multiLine", True)
             .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
@@ -68,7 +70,10 @@ def read_panel(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
         cols = []
         for f in RAW_PANEL_SCHEMA.fields:
             if f.name in header.columns:
-                cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+                text = F.col(f.name)
+                if isinstance(f.dataType, (T.IntegerType, T.LongType)):
+                    text = F.regexp_replace(text, r"\.0+\s*$", "")  # whole numbers written as 2019.0
+                cols.append(text.try_cast(f.dataType).alias(f.name))
             else:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
         extra = [c for c in header.columns if c not in RAW_PANEL_SCHEMA.fieldNames()]

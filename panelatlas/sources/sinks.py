@@ -70,8 +70,7 @@ def _wrap_lines(body: DataFrame, group: str, order: str, open_line, close_line:
     )
     (
         rows.select(group, F.col(order).alias("_ord"), F.explode(lines).alias("_l"))
-        .repartition(group)
-        .sortWithinPartitions(group, "_ord", "_l.k")
+        .orderBy(group, "_ord", "_l.k")
         .select(group, F.col("_l.t").alias("text"))
         .write.mode("overwrite")
         .partitionBy(group)

@@ -63,3 +63,12 @@ def test_enrichment_keeps_everything_else(spark):
     assert g["name_clean"] == "DELTA" and g["cluster"] == "Klaster 4"
     assert g["ipm_mean"] == 41.01 and g["ipm_trend"] == 2.67 and g["kemiskinan_mean"] == "-"
     assert out[3]["geometry"] is None
+
+
+def test_text_beside_the_object_is_invalid(spark):
+    from panelatlas.sources.boundaries import parse_features
+
+    good = '{"type":"Feature","properties":{"name":"A"}}'
+    rows = [(1, 1, good), (2, 1, good + " trailing"), (3, 1, f"{good} {good}"), (4, 1, f"{good}, {good}"), (5, 1, "")]
+    got = parse_features(spark.createDataFrame(rows, "feature_id long, collection_id int, feature_json string")).collect()
+    assert {r.feature_id: r.problem for r in got} == {1: None, 2: "invalid_json", 3: "invalid_json", 4: "invalid_json", 5: "invalid_json"}

@@ -47,3 +47,11 @@ def test_feature_collections_round_trip(spark, tmp_path):
     names = [r.name for r in load_boundaries(back).orderBy("feature_id").collect()]
     assert names == SMALL_FEATURE_NAMES
     assert json.loads(heads.first().header_json)["name"] == "batas_01"
+
+
+def test_csv_with_line_breaks_and_decimal_years(spark, tmp_path):
+    from panelatlas.sources.panel import read_panel
+
+    (tmp_path / "p.csv").write_text('row_id,wilayah,geo_name,tahun,ipm,kemiskinan\n1,A,"Kab.\nA",2019.0,70.5,\n2,B,B,soon,1,2\n')
+    got = sorted((r.row_id, r.geo_name, r.tahun) for r in read_panel(spark, str(tmp_path), "csv").collect())
+    assert got == [(1, "Kab.\nA", 2019), (2, "B", None)]
