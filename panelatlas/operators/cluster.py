@@ -6,15 +6,20 @@ mean HDI minus mean poverty, and labelled ``Klaster <rank>`` with a colour.
 
 All starts advance together: every Lloyd step is one Spark job in which
 each point is assigned, for every start at once, to its nearest centre, and
-per-(start, cluster) sums are aggregated map-side. Only ``n_init * k``
-centres travel between the driver and the executors, as literals inside
-the expressions, so the point table is never joined or collected. Random
+each task adds up its points for each start and cluster. Only centres and
+these sums travel between the driver and the executors, so the point table
+is never joined or collected. Random
 draws come from hashes of (key, seed, start, step), so a recomputed
 partition draws the same numbers whatever its row order.
 """
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +29,10 @@ from panelatlas.settings import Columns, Settings
 FEATURES = ("ipm_mean", "kemiskinan_mean", "ipm_trend", "kemiskinan_trend")
 
 
+#: Most tasks of one k-means step; each returns a row for each start and cluster.
+STEP_TASKS = 64
+
+
 class ClusteringError(ValueError):
     """The profiles cannot be clustered as asked."""
 
@@ -115,92 +124,74 @@ def _kmeanspp_init(points: DataFrame, key: str, k: int, seed: int, n_init: int,
     return centres
 
 
-def _lloyd_step(points: DataFrame, key: str, centres: dict, dims: int):
+def _lloyd_step(points: DataFrame, centres: dict, dims: int):
     """One assignment and update for each active start, in one job.
 
-    Returns {start: {cluster: (count, sums, sse)}}.
+    Each task returns its sums, at most one row for each start and cluster, and
+    there are at most ``STEP_TASKS`` tasks. Returns {start: {cluster: (count,
+    sums, sse)}}.
     """
     active = sorted(centres)
-    table = _array_sql([centres[s] for s in active])
-    per_start = f"transform({table}, (cs, s) -> named_struct('s', s, 'n', {_nearest_in('z', 'cs')}))"
-    rows = (
-        points.selectExpr("z", f"explode({per_start}) AS a")
-        .selectExpr("a.s AS s", "a.n.j AS j", "a.n.d AS d", "z")
-        .groupBy("s", "j")
-        .agg(F.expr("count(1) AS c"), F.expr("sum(d) AS sse"),
-             *[F.expr(f"sum(z[{i}]) AS x{i}") for i in range(dims)])
-        .collect()
-    )
+    table = np.array([centres[s] for s in active], float)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((*table.shape[:2], dims + 2))
+        for batch in batches:
+            x = batch.column("z").flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+            for sums, start in zip(total, table):
+                d = ((x[:, None, :] - start) ** 2).sum(2)
+                j = d.argmin(1)
+                for i, weight in enumerate((None, d.min(1), *x.T)):
+                    sums[:, i] += np.bincount(j, weight, len(start))
+        s, j = np.nonzero(total[:, :, 0])
+        yield pa.RecordBatch.from_arrays([pa.array(s), pa.array(j), pa.array(total[s, j].tolist(), pa.list_(pa.float64()))], ["s", "j", "sums"])
+
+    sums: dict = {}
+    for r in points.select("z").coalesce(STEP_TASKS).mapInArrow(add_up, "s long, j long, sums array<double>").collect():
+        sums[r.s, r.j] = sums.get((r.s, r.j), 0) + np.array(r.sums)
     out: dict = {s: {} for s in active}
-    for r in rows:
-        out[active[r.s]][r.j] = (r.c, [r[f"x{i}"] for i in range(dims)], r.sse)
+    for (s, j), (count, sse, *x) in sums.items():
+        out[active[s]][j] = (float(count), [float(v) for v in x], float(sse))
     return out
 
 
 def _advance(groups: dict, old, k: int):
     """New centres (means of members; an empty cluster keeps its centre),
-    largest coordinate move, total squared move, inertia and fullness."""
+    largest coordinate move, inertia and whether all clusters have members."""
     new = [[x / groups[j][0] for x in groups[j][1]] if j in groups else old[j] for j in range(k)]
-    moves = [a - b for c0, c1 in zip(old, new) for a, b in zip(c0, c1)]
-    return (new, max(abs(m) for m in moves), sum(m * m for m in moves),
-            sum(g[2] for g in groups.values()), len(groups) == k)
+    largest = max(abs(a - b) for c0, c1 in zip(old, new) for a, b in zip(c0, c1))
+    return new, largest, sum(g[2] for g in groups.values()), len(groups) == k
 
 
 def kmeans_fit(z: DataFrame, key: str, k: int = 4, seed: int = 42, n_init: int = 10,
-               max_iter: int = 300, tol: float = 1e-12, screen_tol: float = 1e-4,
-               screen_margin: float = 1e-3, dims: int = len(FEATURES)):
+               max_iter: int = 300, tol: float = 1e-12, dims: int = len(FEATURES)):
     """Best of ``n_init`` k-means++ starts by total within-cluster squared
     distance. Returns (centres, inertia) of the best start whose ``k``
     clusters are all non-empty.
 
-    All starts first advance together until their centres move by at most
-    ``screen_tol`` in total squared distance (the usual k-means stopping
-    rule on standardised data). The starts whose inertia is then within
-    ``screen_margin`` of the best keep advancing until no centre moves by
-    more than ``tol`` in any coordinate: an exact fixed point, where every
-    point is nearest its own cluster's mean. The other starts, already worse
-    by more than the margin, are not refined further.
+    All starts advance together, each until no centre moves by more than
+    ``tol`` in any coordinate: a fixed point, where every point is nearest its
+    own cluster's mean. A best start that still moves after ``max_iter`` steps
+    is returned with a warning.
     """
     # The draws fail with ClusteringError when fewer than k distinct points exist.
-    init = _kmeanspp_init(z, key, k, seed, n_init, dims)
-    active = {s: init[s] for s in range(n_init)}
-    used = {s: 0 for s in range(n_init)}
-    screened: dict = {}
-    final: dict = {}
-
-    def run(active: dict, limit: float, park: dict) -> None:
-        while active:
-            step = _lloyd_step(z, key, active, dims)
-            for s in list(active):
-                used[s] += 1
-                new, largest, total, sse, full = _advance(step[s], active[s], k)
-                if largest <= tol:
-                    final[s] = (new, sse, full)
-                    del active[s]
-                elif total <= limit or used[s] >= max_iter:
-                    park[s] = (new, sse, full)
-                    del active[s]
-                else:
-                    active[s] = new
-
-    run(active, screen_tol, screened)
-    candidates = [sse for _, sse, full in list(screened.values()) + list(final.values()) if full]
-    if not candidates:
-        raise ClusteringError(f"no start produced {k} non-empty clusters")
-    bar = min(candidates) * (1 + screen_margin)
-    refine = {s: c for s, (c, sse, full) in screened.items()
-              if full and sse <= bar and used[s] < max_iter}
-    unfinished: dict = {}
-    run(refine, -1.0, unfinished)
-    final.update(unfinished)
-    for s, (c, sse, full) in screened.items():
-        if used[s] >= max_iter and full and sse <= bar:
-            final.setdefault(s, (c, sse, full))
-    usable = [(sse, s) for s, (_, sse, full) in final.items() if full]
+    active = dict(enumerate(_kmeanspp_init(z, key, k, seed, n_init, dims)))
+    ended: dict = {}
+    for n in range(1, max_iter + 1):
+        step = _lloyd_step(z, active, dims)
+        for s in list(active):
+            active[s], largest, sse, full = _advance(step[s], active[s], k)
+            if largest <= tol or n == max_iter:
+                ended[s] = (active.pop(s), sse, full, largest <= tol)
+        if not active:
+            break
+    usable = [(sse, s) for s, (_, sse, full, _) in ended.items() if full]
     if not usable:
         raise ClusteringError(f"no start produced {k} non-empty clusters")
     best_sse, best = min(usable)
-    return final[best][0], best_sse
+    if not ended[best][3]:
+        warnings.warn(f"the best k-means start still moves after {max_iter} steps", stacklevel=2)
+    return ended[best][0], best_sse
 
 
 def assign(z: DataFrame, key: str, centres, dims: int = len(FEATURES)) -> DataFrame:

@@ -16,7 +16,7 @@ from panelatlas.operators.enrich import enrich_boundaries
 from panelatlas.operators.median import fill_median_report, global_medians
 from panelatlas.plans import prepare as prep
 from panelatlas.plans.dashboard import refresh_dashboard
-from panelatlas.plans.segment import segment_regions, tier_output
+from panelatlas.plans.segment import segment_profiles, segment_regions, tier_output
 from panelatlas.session import materialize, run_folder
 from panelatlas.settings import IMPUTE, KEEP, KEEP_STRICT, Columns
 from panelatlas.sources import boundaries as bnd
@@ -54,7 +54,7 @@ def _written(spark, df: DataFrame, name: str, write) -> DataFrame:
 
 
 def _parquet(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 # Sources and validation
@@ -237,29 +237,38 @@ def _kept_rows(spark, tables_dir):
     return _matched(spark, tables_dir)
 
 
+def _kept_profiles(spark, tables_dir, measure=profile.entity_profile):
+    """Measures of the matched regions. The panel is aggregated first and the
+    regions are matched afterwards, so a region with very many rows is combined
+    in every task before any shuffle."""
+    inp = _inputs(spark, tables_dir)
+    regions = measure(keys.normalize_names(_ingest(inp.panel)))
+    return reconcile.keep_matched(regions, bnd.load_boundaries(inp.features))
+
+
 def entity_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First non-null display name of each region."""
-    return profile.entity_label(_kept_rows(spark, tables_dir))
+    return _kept_profiles(spark, tables_dir, profile.entity_label)
 
 
 def entity_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of each indicator per region."""
-    return profile.entity_mean(_kept_rows(spark, tables_dir))
+    return _kept_profiles(spark, tables_dir, profile.entity_mean)
 
 
 def entity_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest observed value of each indicator per region."""
-    return profile.entity_latest(_kept_rows(spark, tables_dir))
+    return _kept_profiles(spark, tables_dir, profile.entity_latest)
 
 
 def entity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total change of each indicator per region."""
-    return profile.entity_trend(_kept_rows(spark, tables_dir))
+    return _kept_profiles(spark, tables_dir, profile.entity_trend)
 
 
 def entity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region profiles over the kept panel."""
-    return profile.entity_profile(_kept_rows(spark, tables_dir))
+    return _kept_profiles(spark, tables_dir, profile.entity_profile)
 
 
 def entity_profile_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,7 +278,7 @@ def entity_profile_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def complete_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept-panel profiles that can be clustered."""
-    prof = profile.complete_cases(profile.entity_profile(_kept_rows(spark, tables_dir)))
+    prof = profile.complete_cases(_kept_profiles(spark, tables_dir))
     return prof.select(C.key, "ipm_mean", "kemiskinan_mean", "ipm_trend", "kemiskinan_trend")
 
 
@@ -277,14 +286,14 @@ def imputation_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile measures that imputation changes."""
     inp = _inputs(spark, tables_dir)
     loaded = bnd.load_boundaries(inp.features)
-    kept = profile.entity_profile(prep.matched_rows(inp.panel, loaded))
+    kept = _kept_profiles(spark, tables_dir)
     imputed = profile.entity_profile(prep.prepare_panel(inp.panel, loaded, IMPUTE))
     return profile.imputation_effect(kept, imputed)
 
 
 def format_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile measures rounded for export."""
-    return report.format_metrics(profile.entity_profile(_kept_rows(spark, tables_dir)))
+    return report.format_metrics(_kept_profiles(spark, tables_dir))
 
 
 def latest_period(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,8 +326,9 @@ def features_without_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features that will show no data on the map."""
     inp = _inputs(spark, tables_dir)
     loaded = bnd.load_boundaries(inp.features)
-    prof = profile.entity_profile(prep.prepare_panel(inp.panel, loaded, IMPUTE))
-    return reconcile.features_without_data(keys.feature_key(loaded), prof)
+    # Imputation changes no key, so the matched regions are those with a profile.
+    matched = reconcile.matched_keys(inp.panel, loaded).withColumnRenamed("key", C.key)
+    return reconcile.features_without_data(keys.feature_key(loaded), matched)
 
 
 # Clustering
@@ -358,8 +368,9 @@ def attach_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _segment(spark, tables_dir, s):
     # Kept-panel profiles need no positions, so the ordering shuffle is skipped.
-    panel = _matched(spark, tables_dir) if s.missing == "keep" else _prepared(spark, tables_dir, s)
-    return segment_regions(panel, s)
+    if s.missing == "keep":
+        return segment_profiles(_kept_profiles(spark, tables_dir), s)
+    return segment_regions(_prepared(spark, tables_dir, s), s)
 
 
 def segment_regions_exclude(spark: SparkSession, tables_dir: str) -> DataFrame:

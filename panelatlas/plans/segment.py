@@ -45,7 +45,12 @@ def tier_columns(s: Settings) -> list[str]:
 
 
 def segment_regions(prepared: DataFrame, s: Settings = IMPUTE) -> Segmentation:
-    """Tier the regions of a processed panel.
+    """Tier the regions of a processed panel."""
+    return segment_profiles(entity_profile(prepared, s.cols), s)
+
+
+def segment_profiles(profiles: DataFrame, s: Settings = IMPUTE) -> Segmentation:
+    """Tier regions by their profiles.
 
     Profiles are computed once and materialised; complete ones (every mean
     present) are standardised over complete profiles and clustered with the
@@ -53,7 +58,7 @@ def segment_regions(prepared: DataFrame, s: Settings = IMPUTE) -> Segmentation:
     any incomplete profile fails the run before clustering.
     """
     c = s.cols
-    profiles = materialize(entity_profile(prepared, c))
+    profiles = materialize(profiles)
     complete = complete_cases(profiles, c)
     if s.incomplete == "error":
         n_bad = profiles.count() - complete.count()

@@ -48,31 +48,48 @@ def read_geojson(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     ``header_json``. A multi-line file is read by one task, so large inputs
     should arrive as many files.
     """
-    docs = (
-        spark.read.text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"), F.parse_json("value").alias("doc"))
-    )
-    names = docs.select("path").distinct()
-    numbered = names.withColumn(
+    docs = _read_documents(spark, path)
+    numbered = docs.select("path").distinct().withColumn(
         "collection_id", F.dense_rank().over(Window.orderBy("path")).cast("int")
     )
     docs = docs.join(numbered, "path")
-    collections = docs.select(
-        "collection_id",
-        "file_name",
-        F.to_json(
-            F.map_filter(F.col("doc").cast(_OBJECT), lambda k, v: k != "features")
-        ).alias("header_json"),
-    )
-    features = docs.select(
-        "collection_id",
-        F.posexplode(F.variant_get("doc", "$.features", "array<variant>")).alias("pos", "feature"),
-    ).select(
-        (F.col("collection_id").cast("long") * F.lit(1 << 32) + F.col("pos")).alias("feature_id"),
-        "collection_id",
-        F.to_json("feature").alias("feature_json"),
+    features = _document_features(docs).select(
+        (F.col("collection_id").cast("long") * F.lit(1 << 32) + F.col("pos")).alias("feature_id"), "collection_id", "feature_json")
+    return features, _document_headers(docs)
+
+
+def _read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Each file below ``path`` as one parsed JSON document."""
+    return (
+        spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+        .select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").alias("file_name"), F.parse_json("value").alias("doc"))
     )
-    return features, collections
+
+
+def _document_headers(docs: DataFrame) -> DataFrame:
+    members = F.map_filter(F.col("doc").cast(_OBJECT), lambda k, v: k != "features")
+    return docs.select("collection_id", "file_name", F.to_json(members, {"ignoreNullFields": "false"}).alias("header_json"))
+
+
+def _document_features(docs: DataFrame) -> DataFrame:
+    return docs.select(
+        "collection_id", F.posexplode(F.variant_get("doc", "$.features", "array<variant>")).alias("pos", "feature")
+    ).select("collection_id", "pos", F.to_json("feature").alias("feature_json"))
+
+
+def import_collections(spark: SparkSession, path: str, headers_path: str) -> DataFrame:
+    """Read GeoJSON FeatureCollection files, each in a folder that ends in the
+    number of its collection.
+
+    Returns one row per feature with its place in the file from 1, its name and
+    geometry type (null if it has none) and the whole feature as JSON. Writes
+    one row per file with its other members to the new folder ``headers_path``,
+    also for files without features.
+    """
+    docs = _read_documents(spark, path).withColumn("collection_id", F.regexp_extract("path", r"([0-9]+)/[^/]+$", 1).try_cast("int"))
+    _document_headers(docs).write.parquet(headers_path)
+    numbered = _document_features(docs).withColumn("feature_id", F.col("pos") + F.lit(1).cast("long"))
+    return parse_features(numbered).select("collection_id", F.col("feature_id").alias("feature_no"), "name", "geometry_type", "feature_json")
 
 
 def parse_features(features: DataFrame) -> DataFrame:

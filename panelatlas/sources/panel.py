@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,45 @@ def check_columns(present, required=REQUIRED_COLUMNS) -> None:
         raise MissingColumnsError(f"panel input lacks required columns: {missing}")
 
 
+def _read_csv(spark: SparkSession, path: str, required) -> DataFrame:
+    """Headed CSV files with every field as text; an empty field is null.
+    Folders below ``path`` are read too. A file whose header differs from that
+    of the others fails the read."""
+    options = {"header": True, "multiLine": True, "escape": '"', "recursiveFileLookup": True}
+    header = spark.read.options(**options).csv(path).columns
+    check_columns(header, required)
+    strings = T.StructType([T.StructField(c, T.StringType()) for c in header])
+    return spark.read.schema(strings).options(
+        **options, enforceSchema=False, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue="").csv(path)
+
+
+def _whole_number(c: str, to: str) -> F.Column:
+    """Text as a whole number, also when written as ``2019.0``; otherwise null."""
+    return F.regexp_replace(c, r"\.0+\s*$", "").try_cast(to)
+
+
+DELIVERED_COLUMNS = ("kode_wilayah", "wilayah", "geo_name", "provinsi", "tahun", "ipm", "kemiskinan", "catatan")
+
+
+def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed rows of panel files as they are delivered: headed CSV files, each
+    in a folder that ends in the number of its upload.
+
+    ``record_no`` counts a file's records from 1; a line break inside a field
+    starts no record. Indicators that are no plain numbers are null. The read
+    fails before any job when the names, the year or an indicator are missing.
+    """
+    raw = _read_csv(spark, path, [c for c in REQUIRED_COLUMNS if c != "row_id"])
+    texts = [c if c in raw.columns else F.lit(None).cast("string").alias(c) for c in DELIVERED_COLUMNS]
+    # A file with line breaks in its fields is read by one task, in order.
+    rows = raw.select(*texts, F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at"))
+    rows = rows.withColumns({
+        "upload_id": F.regexp_extract("_file", r"([0-9]+)/[^/]+$", 1).try_cast("long"),
+        "record_no": F.row_number().over(Window.partitionBy("_file").orderBy("_at")).cast("long"),
+        "tahun": _whole_number("tahun", "int"), "ipm": parse_decimal("ipm"), "kemiskinan": parse_decimal("kemiskinan")})
+    return rows.select("upload_id", "record_no", *DELIVERED_COLUMNS)
+
+
 def read_panel(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read raw panel rows with the declared schema, never inferring types.
 
@@ -53,30 +92,16 @@ def read_panel(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     of their column's type.
     """
     if fmt == "csv":
-        header = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).option("escape", '"').csv(path)
-        check_columns(header.columns)
-        strings = T.StructType([T.StructField(c, T.StringType()) for c in header.columns])
-        raw = (
-            spark.read.schema(strings)
-            .option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", None)
-            .option("emptyValue", "")
-            .csv(path)
-        )
+        raw = _read_csv(spark, path, REQUIRED_COLUMNS)
         cols = []
         for f in RAW_PANEL_SCHEMA.fields:
-            if f.name in header.columns:
-                text = F.col(f.name)
-                if isinstance(f.dataType, (T.IntegerType, T.LongType)):
-                    text = F.regexp_replace(text, r"\.0+\s*$", "")  # whole numbers written as 2019.0
-                cols.append(text.try_cast(f.dataType).alias(f.name))
-            else:
+            if f.name not in raw.columns:
                 cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        extra = [c for c in header.columns if c not in RAW_PANEL_SCHEMA.fieldNames()]
+            elif isinstance(f.dataType, (T.IntegerType, T.LongType)):
+                cols.append(_whole_number(f.name, f.dataType.simpleString()).alias(f.name))
+            else:
+                cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+        extra = [c for c in raw.columns if c not in RAW_PANEL_SCHEMA.fieldNames()]
         return raw.select(*cols, *extra)
     present = spark.read.format(fmt).load(path).columns
     check_columns(present)

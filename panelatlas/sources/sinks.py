@@ -2,7 +2,8 @@
 
 Tables are written as headed CSV; map features as one GeoJSON
 FeatureCollection per collection; the series and the statistics card as
-JSON objects. Every writer streams rows in order from sorted partitions, so
+JSON objects. Writers take a new folder and fail if it exists: they never
+delete what stands there. Every writer streams rows in order from sorted partitions, so
 no dataset is gathered in one place: a collection or a series shard is
 written by one task as a sequence of lines.
 """
@@ -27,7 +28,7 @@ _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 def write_csv(df: DataFrame, path: str, order: list[str]) -> None:
     """Headed CSV in global ``order``; part files follow that order."""
-    df.orderBy(*order).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.orderBy(*order).write.options(**CSV_OPTIONS).csv(path)
 
 
 def write_panel_csv(panel: DataFrame, path: str, key: str = "geo_name_clean") -> None:
@@ -72,8 +73,7 @@ def _wrap_lines(body: DataFrame, group: str, order: str, open_line, close_line:
         rows.select(group, F.col(order).alias("_ord"), F.explode(lines).alias("_l"))
         .orderBy(group, "_ord", "_l.k")
         .select(group, F.col("_l.t").alias("text"))
-        .write.mode("overwrite")
-        .partitionBy(group)
+        .write.partitionBy(group)
         .text(path)
     )
 
@@ -121,4 +121,4 @@ def write_series_json(series: DataFrame, path: str, key: str = "geo_name_clean",
 def write_summary_json(summary: DataFrame, path: str) -> None:
     """The one-row statistics card as one JSON object."""
     summary.select(F.to_json(F.struct(*summary.columns), _KEEP_NULLS).alias("value")).coalesce(1) \
-        .write.mode("overwrite").text(path)
+        .write.text(path)

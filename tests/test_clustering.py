@@ -49,3 +49,16 @@ def test_fewer_points_than_clusters_is_an_error(spark):
                                ("C", [1.0, 0.0, 0.0, 0.0])], "geo_name_clean string, z array<double>")
     with pytest.raises(cluster.ClusteringError):
         cluster.kmeans_fit(z, "geo_name_clean")
+
+
+def test_best_start_is_a_fixed_point_and_unsettled_ones_are_reported(spark):
+    points = [(f"P{i}", [float(i % 7), float(i % 5), float(i * i % 11), 0.0]) for i in range(60)]
+    z = spark.createDataFrame(points, "geo_name_clean string, z array<double>").cache()
+    centres, inertia = cluster.kmeans_fit(z, "geo_name_clean", n_init=3)
+    near = [min((sum((a - b) ** 2 for a, b in zip(p, c)), j) for j, c in enumerate(centres)) for _, p in points]
+    assert inertia == pytest.approx(sum(d for d, _ in near))
+    for j, c in enumerate(centres):
+        members = [p for (_, p), (_, g) in zip(points, near) if g == j]
+        assert c == pytest.approx([sum(x) / len(members) for x in zip(*members)])
+    with pytest.warns(UserWarning, match="still moves"):
+        cluster.kmeans_fit(z, "geo_name_clean", n_init=2, max_iter=1)

@@ -55,3 +55,47 @@ def test_csv_with_line_breaks_and_decimal_years(spark, tmp_path):
     (tmp_path / "p.csv").write_text('row_id,wilayah,geo_name,tahun,ipm,kemiskinan\n1,A,"Kab.\nA",2019.0,70.5,\n2,B,B,soon,1,2\n')
     got = sorted((r.row_id, r.geo_name, r.tahun) for r in read_panel(spark, str(tmp_path), "csv").collect())
     assert got == [(1, "Kab.\nA", 2019), (2, "B", None)]
+
+
+def test_delivered_files_count_records_and_keep_uploads_apart(spark, tmp_path):
+    from panelatlas.sources.panel import read_delivered_files
+
+    head = "wilayah,geo_name,tahun,ipm,kemiskinan\n"
+    for upload, rows in ((7, 'A,"Kab.\nA",2019.0,70.5,\nA,,,x,1\n'), (8, "B, B,2020,71,2\n")):
+        (tmp_path / str(upload)).mkdir()
+        (tmp_path / str(upload) / "panel.csv").write_text(head + rows)
+    got = read_delivered_files(spark, str(tmp_path)).orderBy("upload_id", "record_no").collect()
+    assert [(r.upload_id, r.record_no, r.geo_name, r.tahun, r.ipm, r.kemiskinan) for r in got] == [
+        (7, 1, "Kab.\nA", 2019, 70.5, None), (7, 2, None, None, None, 1.0), (8, 1, " B", 2020, 71.0, 2.0)]
+
+
+def test_delivered_file_without_year_fails(spark, tmp_path):
+    from panelatlas.sources.panel import read_delivered_files
+
+    (tmp_path / "1").mkdir()
+    (tmp_path / "1" / "panel.csv").write_text("wilayah,geo_name,ipm,kemiskinan\nA,A,1,2\n")
+    with pytest.raises(MissingColumnsError):
+        read_delivered_files(spark, str(tmp_path))
+
+
+def test_collections_with_equal_file_names_stay_apart(spark, tmp_path):
+    from panelatlas.sources.boundaries import import_collections
+
+    feature = {"type": "Feature", "properties": {"name": "A"}, "geometry": {"type": "Polygon", "coordinates": [[[1.5, 2]]]}}
+    for n, features in ((1, [feature, {"type": "Feature"}]), (2, [feature]), (3, [])):
+        (tmp_path / "in" / str(n)).mkdir(parents=True)
+        (tmp_path / "in" / str(n) / "batas.geojson").write_text(json.dumps({"type": "FeatureCollection", "crs": None, "features": features}))
+    got = import_collections(spark, str(tmp_path / "in"), str(tmp_path / "heads")).orderBy("collection_id", "feature_no").collect()
+    assert [(r.collection_id, r.feature_no, r.name, r.geometry_type) for r in got] == [(1, 1, "A", "Polygon"), (1, 2, None, None), (2, 1, "A", "Polygon")]
+    assert json.loads(got[0].feature_json) == feature
+    heads = {r.collection_id: json.loads(r.header_json) for r in spark.read.parquet(str(tmp_path / "heads")).collect()}
+    assert heads == {n: {"type": "FeatureCollection", "crs": None} for n in (1, 2, 3)}
+
+
+def test_writers_leave_existing_folders_alone(spark, tmp_path):
+    from panelatlas.sources.sinks import write_csv
+
+    (tmp_path / "kept").write_text("x")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS|already exists"):
+        write_csv(spark.range(2), str(tmp_path), ["id"])
+    assert (tmp_path / "kept").read_text() == "x"
