@@ -39,6 +39,30 @@ def test_repeated_lines_go_and_others_stay(spark):
     assert remove_repeated_chunks(long).where("text <> ''").select("doc_id").collect() == [(1,)]
 
 
+def test_short_repeated_runs_go_whole(spark):
+    rng = random.Random(5)
+    rows, seen, expected = [], set(), {}
+    for i in range(120):
+        lines = [f"own {i} {j}" for j in range(6)]
+        for _ in range(2):
+            a, n = rng.randrange(30), rng.randrange(1, 6)
+            at = rng.randrange(len(lines))
+            lines[at:at] = [f"known {j}" for j in range(a, a + n)]
+        pairs = list(zip(lines, lines[1:]))
+        gone = set()
+        for j, pair in enumerate(pairs):
+            if pair in seen or pair in pairs[: max(j - 1, 0)]:
+                gone |= {j, j + 1}
+        seen.update(pairs)
+        rows.append((i, "\n".join(lines)))
+        expected[i] = "\n".join(x for j, x in enumerate(lines) if j not in gone)
+    rows += [(200, "a\n\n\n\nb\nc"), (201, "new\na\n\n\n\nb\nc\n\n"), (202, "z\nz\nz"), (203, None), (201, None), (201, "short")]
+    got = remove_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: r.text for r in got if r.doc_id < 200} == expected
+    assert sorted((r.doc_id, r.text or "") for r in got if r.doc_id >= 200) == [
+        (200, "a\n\n\n\nb\nc"), (201, ""), (201, "new"), (201, "short"), (202, "z\nz\nz"), (203, "")]
+
+
 def test_benchmark_items_are_found(spark):
     rng = random.Random(4)
     word = lambda: rng.choice("abcdefgh") + rng.choice("xyz") + str(rng.randrange(9))
