@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the exact cosine of TF-IDF vectors over the words that
-tell the labels of a bounded sample of examples apart. Examples stand in an
-inverted index cut into blocks; the greatest weight of each word in a block
-bounds what the block can reach, and blocks that cannot hold a nearer example
-are skipped. Near examples vote with their cosine as weight.
+Texts are compared by the cosine of TF-IDF vectors over all words of a bounded
+sample of examples. Each word weighs more the closer it is tied to the labels;
+how much more is found by cross-validation among the examples. Examples stand
+in an inverted index; words that many of them have are kept as a dense matrix
+and multiplied for many texts at once. Near examples vote with their cosine as
+weight.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from panelatlas.llm import tokens
 EXAMPLES = 10_000
 #: Examples that vote on a text.
 NEIGHBOURS = 15
-#: Least chi-square statistic of a word's tie to the label, least count of its texts, most words.
-LEAST_TIE, LEAST_TEXTS, MOST_TERMS = 60.0, 4, 2000
+#: Powers of a word's tie to the labels that are tried as its weight, and examples and folds they are tried on.
+FOCUS, TRIALS, FOLDS = (0.0, 1.0, 2.0, 3.0), 2000, 4
+#: Words of more than this share of the examples stand in the dense matrix.
+COMMON = 0.05
+#: Texts that are compared at once.
 BLOCK = 64
 
 
@@ -38,74 +42,109 @@ def _counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         yield i + text[new], words[new], np.diff(np.r_[new, len(words)]), len(at) - 1
 
 
+def _best_focus(ids: np.ndarray, texts: pa.Array, toxic: np.ndarray) -> float:
+    """The power under which examples left out are scored best, toxic and other ones counting alike."""
+    ids, texts, toxic = ids[:TRIALS], texts[:TRIALS], toxic[:TRIALS]
+    fold = np.zeros(len(ids), np.int64)
+    for label in (0, 1):  # each fold gets its share of both
+        here = np.flatnonzero(toxic == label)
+        fold[here] = np.arange(len(here)) % FOLDS
+    if min(toxic.sum(), (1 - toxic).sum()) < 2:
+        return 1.0
+    errors = []
+    for focus in FOCUS:
+        scores = np.zeros(len(ids))
+        for k in range(FOLDS):
+            out = fold == k
+            if out.any():
+                scores[out] = NearestExamples(ids[~out], texts.filter(pa.array(~out)), toxic[~out], focus).score(texts.filter(pa.array(out)))[0]
+        wrong = (scores - toxic) ** 2
+        errors.append(wrong[toxic == 1].mean() + wrong[toxic == 0].mean())
+    return FOCUS[int(np.argmin(errors))]
+
+
 class NearestExamples:
     """The index of examples, and the scores it gives."""
 
-    def __init__(self, ids: np.ndarray, texts: pa.Array, toxic: np.ndarray):
+    def __init__(self, ids: np.ndarray, texts: pa.Array, toxic: np.ndarray, focus: float | None = None):
+        self.focus = _best_focus(ids, texts, toxic) if focus is None else focus
         found = [x[:3] for x in _counts(texts)] or [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         text, word, count = (np.concatenate(x) for x in zip(*found))
-        terms, place = np.unique(word, return_inverse=True)
-        n, bad = max(len(ids), 1), max(int(toxic.sum()), 1)
-        have = np.bincount(place, minlength=len(terms))
-        have_bad = np.bincount(place, weights=toxic[text], minlength=len(terms))
-        spread = have * (n - have) / n * bad * (n - bad) / n / max(n - 1, 1)
-        tie = np.where(spread > 0, (have_bad - have * bad / n) ** 2 / np.maximum(spread, 1e-12), 0)
-        chosen = np.flatnonzero((tie >= LEAST_TIE) & (have >= LEAST_TEXTS))
-        chosen = np.sort(chosen[np.argsort(-tie[chosen], kind="stable")[:MOST_TERMS]])
-        self.terms, self.idf = terms[chosen], np.log((1 + n) / (1 + have[chosen])) + 1
+        self.terms, term = np.unique(word, return_inverse=True)
+        n, bad = max(len(ids), 1), int(toxic.sum())
+        have = np.bincount(term, minlength=len(self.terms))
+        have_bad = np.bincount(term, weights=toxic[text], minlength=len(self.terms))
+        # The correlation of having the word with the label, drawn to 0 for rare words; no word is left without weight.
+        spread = (have + 1) * (n - have + 1) / n * (bad + 1) * (n - bad + 1) / n
+        tie = np.abs(have_bad - have * bad / n) / np.sqrt(spread) + 1 / n
+        self.weights = (np.log((1 + n) / (1 + have)) + 1) * tie**self.focus
         self.prior = float(toxic.mean()) if len(ids) else 0.0
-        at = np.full(len(terms), -1)
-        at[chosen] = np.arange(len(chosen))
-        use = at[place] >= 0
-        text, term, count = text[use], at[place][use], count[use]
-        known, row = np.unique(text, return_inverse=True)
-        silent = np.ones(len(ids), bool)
-        silent[known] = False
-        #: Share of toxic texts among the examples without any of the words.
-        self.silent = float((toxic[silent].sum() + self.prior) / (silent.sum() + 1))
-        weight = (1 + np.log(count)) * self.idf[term]
-        weight /= np.sqrt(np.bincount(row, weight**2, len(known)))[row]
-        self.ids, self.toxic = ids[known], toxic[known].astype(float)
-        self.blocks = -(-len(known) // BLOCK)
-        order = np.lexsort((row, term))
-        self.row, self.weight = row[order], weight[order]
-        slot = term[order] * self.blocks + self.row // BLOCK
-        self.starts = np.searchsorted(slot, np.arange(len(chosen) * self.blocks + 1))
-        self.most = np.zeros(len(chosen) * self.blocks)
-        np.maximum.at(self.most, slot, self.weight)
-        self.most = self.most.reshape(len(chosen), self.blocks)
+        weight = (1 + np.log(count)) * self.weights[term]
+        weight /= np.sqrt(np.bincount(text, weight**2, len(ids)))[text]
+        self.ids, self.toxic, self.blocks = ids, toxic.astype(float), 1
+        order = np.lexsort((text, term))
+        self.row, self.weight = text[order].astype(np.int32), weight[order].astype(np.float32)
+        self.starts = np.searchsorted(term[order], np.arange(len(self.terms) + 1))
+        #: Each word's row in the dense matrix, or -1.
+        self.place = np.where(have > COMMON * n, 0, -1)
+        self.place[self.place == 0] = np.arange((self.place == 0).sum())
+        self.dense = None
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"dense": None}
+
+    def _cosines(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
+        """Cosines of texts, numbered from 0 in ascending order, with all examples."""
+        if self.dense is None:
+            self.dense = np.zeros((self.place.max(initial=-1) + 1, len(self.ids)), np.float32)
+            of = np.repeat(self.place, np.diff(self.starts))
+            self.dense[of[of >= 0], self.row[of >= 0]] = self.weight[of >= 0]
+        common = self.place[term] >= 0
+        ours = np.zeros((texts, len(self.dense)), np.float32)
+        ours[text[common], self.place[term[common]]] = weight[common]
+        scores = ours @ self.dense
+        text, term, weight = text[~common], term[~common], weight[~common]
+        size = self.starts[term + 1] - self.starts[term]
+        at = np.arange(size.sum()) + np.repeat(self.starts[term] - np.cumsum(size) + size, size)
+        rows, parts = self.row[at], self.weight[at] * np.repeat(weight, size).astype(np.float32)
+        cuts = np.r_[0, np.cumsum(size)][np.searchsorted(text, np.arange(texts + 1))]
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            if a < b:
+                scores[i] += np.bincount(rows[a:b], parts[a:b], len(self.ids))
+        return scores
+
+    @staticmethod
+    def _top(cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows = np.arange(len(cosines))
+        if len(rows) > NEIGHBOURS:
+            rows = np.flatnonzero(cosines >= np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS])
+        rows = rows[cosines[rows] > 0]
+        rows = rows[np.lexsort((rows, -cosines[rows]))][:NEIGHBOURS]
+        return rows, cosines[rows].astype(float)
 
     def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the nearest examples, nearest first."""
-        bound = weight @ self.most[term]
-        best, near = np.zeros(0, np.int64), np.zeros(0)
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(near) == NEIGHBOURS and bound[b] < near[-1]:
-                break
-            score = np.zeros(BLOCK)
-            for t, w in zip(term, weight):
-                here = slice(self.starts[t * self.blocks + b], self.starts[t * self.blocks + b + 1])
-                score[self.row[here] - b * BLOCK] += w * self.weight[here]
-            hit = np.flatnonzero(score)
-            best, near = np.r_[best, hit + b * BLOCK], np.r_[near, score[hit]]
-            top = np.lexsort((best, -near))[:NEIGHBOURS]
-            best, near = best[top], near[top]
-        return best, near
+        return self._top(self._cosines(np.zeros(len(term), np.int64), np.asarray(term), np.asarray(weight), 1)[0])
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, list[list[int]]]:
         """Each text's score and the examples that voted, nearest first."""
-        scores, evidence = np.full(len(texts), self.silent), [[] for _ in range(len(texts))]
+        scores, evidence = np.zeros(len(texts)), [[] for _ in range(len(texts))]
         for text, word, count, _ in _counts(texts):
-            place = np.searchsorted(self.terms, word)
-            use = np.flatnonzero(self.terms[np.minimum(place, len(self.terms) - 1)] == word) if len(self.terms) else place[:0]
-            text, term = text[use], place[use]
-            weight = (1 + np.log(count[use])) * self.idf[term]
-            cuts = np.r_[np.flatnonzero(np.r_[True, text[1:] != text[:-1]][: len(text)]), len(text)]
-            for a, b in zip(cuts, cuts[1:]):
-                w = weight[a:b] / np.sqrt((weight[a:b] ** 2).sum())
-                rows, near = self.nearest(term[a:b], w)
-                scores[text[a]] = ((near * self.toxic[rows]).sum() + self.prior) / (near.sum() + 1)
-                evidence[text[a]] = self.ids[rows].tolist()
+            scores[text] = self.prior
+            if not len(self.terms):
+                continue
+            place = np.minimum(np.searchsorted(self.terms, word), len(self.terms) - 1)
+            use = self.terms[place] == word
+            known, text = np.unique(text[use], return_inverse=True)
+            term, weight = place[use], (1 + np.log(count[use])) * self.weights[place[use]]
+            weight /= np.sqrt(np.bincount(text, weight**2, len(known)))[text]
+            for a in range(0, len(known), BLOCK):
+                cut = slice(*np.searchsorted(text, [a, a + BLOCK]))
+                here = known[a : a + BLOCK]
+                for i, cosines in zip(here, self._cosines(text[cut] - a, term[cut], weight[cut], len(here))):
+                    rows, near = self._top(cosines)
+                    scores[i] = ((near * self.toxic[rows]).sum() + self.prior) / (near.sum() + 1)
+                    evidence[i] = self.ids[rows].tolist()
         return scores, evidence
 
 
@@ -121,8 +160,9 @@ def score_toxicity(docs: DataFrame, model: NearestExamples, id_col: str = "doc_i
     """Score every text from 0 to 1 by the labels of its nearest examples.
 
     Returns ``doc_id``, ``score`` and ``evidence``, the ids of the examples that
-    voted. A text without telling words, also an empty or null one, gets the
-    share of toxic texts among such examples. Other columns are ignored.
+    voted. A text of which no word is known gets the share of toxic texts among
+    the examples, one without words, also an empty or null one, 0. Other columns
+    are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -73,3 +73,13 @@ def test_toxicity_of_texts_not_learned_from(spark):
         assert np.allclose(np.sort(weight @ dense[term])[::-1][:15], model.nearest(term, weight)[1])
     empty = learn_examples(df.limit(0), known)
     assert score_toxicity(df, empty).where(F.col("score") > 0).count() == 0
+
+
+def test_few_examples_suffice_for_toxicity(spark):
+    rng = random.Random(7)
+    plain, rude = [f"w{a}{b}" for a in "abcdefghij" for b in "klmnopqrst"], ["grumpf", "zonk", "blerg"]
+    rows = [(i, " ".join(rng.choices(plain, k=40) + rng.sample(rude, 2) * (i % 6 == 0))) for i in range(120)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    model = learn_examples(df, df.where("doc_id < 60").selectExpr("doc_id", "int(doc_id % 6 = 0) as toxic"))
+    got = {r.doc_id: r.score >= 0.5 for r in score_toxicity(df, model).collect()}
+    assert [i for i in range(60, 120) if got[i]] == list(range(60, 120, 6))
