@@ -56,46 +56,50 @@ def benchmark_matches(
     as a whole. Rows without an id or words match nothing; rows with one id
     count as one document or item.
     """
-    known = _hashed_words(items.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text")).where("item_id is not null"))
+    # Rows with one id but different texts are told apart until the end, and equal rows count once.
+    known = _hashed_words(
+        items.select(F.col(item_id_col).alias("item_id"), F.col(item_text_col).alias("text")).where("item_id is not null")
+        .withColumn("item", F.struct("item_id", F.xxhash64("text"))).drop("item_id").dropDuplicates(["item"]))
     known = known.withColumn("n_words", F.size("words")).withColumn("k", F.least("n_words", F.lit(shingle_words)))
-    index = known.select("item_id", "n_words", "k", F.explode(F.expr(_shingles("1", "size(words) - k + 1", "k"))).alias("g"))
+    index = known.select("item", "n_words", "k", F.explode(F.expr(_shingles("1", "size(words) - k + 1", "k"))).alias("g"))
     index = shared(index.withColumn("m", F.col("n_words") - F.col("k") + 1), "item-shingles")
     n = index.count()
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
+    texts = texts.withColumn("doc", F.struct("doc_id", F.xxhash64("text"))).drop("doc_id")
     hits = None
     for k in sorted(r.k for r in index.select("k").distinct().collect()) or [shingle_words]:
         of_size = index.where(F.col("k") == k)
-        parts = _hashed_words(texts).select("doc_id", F.posexplode(F.expr(_shingles("1", f"size(words) - {k} + 1", str(k)))).alias("pos", "g"))
-        of_size = of_size.select("item_id", "n_words", "k", "m", "g").distinct()
+        parts = _hashed_words(texts).select("doc", F.posexplode(F.expr(_shingles("1", f"size(words) - {k} + 1", str(k)))).alias("pos", "g"))
+        of_size = of_size.select("item", "n_words", "k", "m", "g").distinct()
         found = parts.join(F.broadcast(of_size) if n <= BROADCAST_SHINGLES else of_size, "g")
         hits = found if hits is None else hits.union(found)
     # The best window begins with a shared shingle, and at least this share of the item's shingles are hits in it.
     placed = (
-        hits.groupBy("doc_id", "item_id", "n_words", "k", "m").agg(F.sort_array(F.collect_set("pos")).alias("pos"))
+        hits.groupBy("doc", "item", "n_words", "k", "m").agg(F.sort_array(F.collect_set("pos")).alias("pos"))
         .withColumn("need", F.ceil(similarity * F.col("m") - 1e-9).cast("int"))
         .withColumn("starts", F.expr("filter(pos, (p, i) -> i + need <= size(pos) and pos[least(i + need, size(pos)) - 1] < p + m)"))
-        .where("size(starts) > 0").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "n_words", "k", "starts")).alias("placed"))
+        .where("size(starts) > 0").groupBy("doc").agg(F.collect_list(F.struct("item", "n_words", "k", "starts")).alias("placed"))
     )
-    cut = f"""inline(transform(windows, w -> named_struct('item_id', w.item_id, 'start', w.start, 'n_words', w.n_words,
+    cut = f"""inline(transform(windows, w -> named_struct('item', w.item, 'start', w.start, 'n_words', w.n_words,
         'shingles', {_shingles("w.start + 1", "least(w.start + w.n_words, size(words)) - w.k + 1", "w.k")})))"""
     windows = (
-        _hashed_words(texts.join(placed, "doc_id"))
-        .withColumn("windows", F.expr("flatten(transform(placed, p -> transform(p.starts, s -> named_struct('item_id', p.item_id, 'n_words', p.n_words, 'k', p.k, 'start', s))))"))
-        .select("doc_id", F.expr(cut))
+        _hashed_words(texts.join(placed, "doc").dropDuplicates(["doc"]))
+        .withColumn("windows", F.expr("flatten(transform(placed, p -> transform(p.starts, s -> named_struct('item', p.item, 'n_words', p.n_words, 'k', p.k, 'start', s))))"))
+        .select("doc", F.expr(cut))
     )
-    windows = shared(windows.select("doc_id", "item_id", "start", "n_words", F.explode("shingles").alias("g")), "windows")
+    windows = shared(windows.select("doc", "item", "start", "n_words", F.explode("shingles").alias("g")), "windows")
 
-    key = ["doc_id", "item_id", "start", "n_words"]
+    key = ["doc", "item", "start", "n_words"]
     probes = _fingerprints(windows, key).select(*key, F.col("n").alias("size"), "print", F.expr(f"inline({_BLOCKS})"))
-    targets = _fingerprints(index, ["item_id"]).select("item_id", F.col("n").alias("item_size"), "print", F.expr(f"inline({_BLOCKS})")).withColumnRenamed("print", "item_print")
-    near = probes.join(targets, ["item_id", "block", "bits"]).where(F.expr(f"bit_count(print ^ item_print) <= {RADIUS}")).select(*key, "size", "item_size").distinct()
+    targets = _fingerprints(index, ["item"]).select("item", F.col("n").alias("item_size"), "print", F.expr(f"inline({_BLOCKS})")).withColumnRenamed("print", "item_print")
+    near = probes.join(targets, ["item", "block", "bits"]).where(F.expr(f"bit_count(print ^ item_print) <= {RADIUS}")).select(*key, "size", "item_size").distinct()
 
     counted = windows.groupBy(*key, "g").agg(F.count("*").alias("c"))
     common = (
-        counted.join(index.groupBy("item_id", "g").agg(F.count("*").alias("item_c")), ["item_id", "g"])
+        counted.join(index.groupBy("item", "g").agg(F.count("*").alias("item_c")), ["item", "g"])
         .groupBy(*key).agg(F.sum(F.least("c", "item_c")).alias("common"))
     )
     alike = near.join(common, key).withColumn("similarity", F.col("common") / (F.col("size") + F.col("item_size") - F.col("common"))).where(F.col("similarity") >= similarity)
-    best = alike.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("s"), "n_words")).alias("b"))
+    best = alike.groupBy("doc.doc_id", "item.item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("s"), "n_words")).alias("b"))
     return best.select("doc_id", "item_id", (-F.col("b.s")).alias("start_word"), "b.n_words", "b.similarity")

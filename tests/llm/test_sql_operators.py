@@ -101,6 +101,14 @@ def test_benchmark_items_are_found(spark):
     assert benchmark_matches(df.limit(0), bench).count() == benchmark_matches(df, bench.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_in_repeated_rows(spark):
+    text = " ".join(f"w{i}" for i in range(20))
+    df = spark.createDataFrame([(1, f"a {text} b"), (1, f"a {text} b"), (2, text), (2, "something else"), (3, "x y z")], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, text), (7, text), (8, text), (8, "another item of a few words")], "item_id long, text string")
+    got = benchmark_matches(df, bench).collect()
+    assert sorted(map(tuple, got)) == [(1, 7, 1, 20, 1.0), (1, 8, 1, 20, 1.0), (2, 7, 0, 20, 1.0), (2, 8, 0, 20, 1.0)]
+
+
 def test_sources_reach_their_weights(spark):
     rows = [(i, "x" * (5 + i % 7), s, 1) for i, s in enumerate(["big"] * 6000 + ["small"] * 500 + ["unused"] * 300 + [None] * 10 + ["blank"])]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, copy int").withColumn("text", F.expr("if(source = 'blank', null, text)"))
