@@ -1,7 +1,7 @@
 """Finding personal data in texts, in SQL functions only.
 
 Regular expressions propose spans, checks of their digits confirm them, and
-words just before a span raise its score. The expressions find what their plain
+words near a span raise its score. The expressions find what their plain
 forms would, but start only where a run of their characters starts, so that
 long runs take time in proportion to their length.
 """
@@ -19,7 +19,8 @@ _LUHN = f"""aggregate(sequence(1, length({_DIGITS})), 0, (s, i) -> s + if(i % 2
 _IBAN = "concat(substring(replace(value, ' ', ''), 5), substring(replace(value, ' ', ''), 1, 4))"
 _MOD_97 = f"""aggregate(split({_IBAN}, ''), 0, (r, c) -> if(c = '', r, if(c < 'A',
     (r * 10 + int(c)) % 97, (r * 100 + ascii(c) - 55) % 97))) = 1"""
-#: Characters before a span that are searched for context words, and what such a word adds to the score.
+#: Characters before and after a span that are searched for context words, and what such a word adds to the score.
+#: Spans that follow each other within this distance, as in lists, share their context.
 CONTEXT_CHARS, CONTEXT_SCORE = 40, 0.3
 LEAST_SCORE = 0.5
 
@@ -47,10 +48,12 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 
 
 def _proposed(kind: Kind, rank: int) -> str:
-    """Each match with the text between it and the one before."""
+    """Each match with the length of the text between it and the one before, and
+    whether a context word stands at the text's start or end; the last has no match."""
     p = f"r'{kind.pattern}'"
     return f"""if({kind.needs}, zip_with(split(text, {p}, -1), regexp_extract_all(text, {p}, 0), (gap, value) ->
-        named_struct('rank', {rank}, 'skip', length(gap), 'context', lower(right(gap, {CONTEXT_CHARS})), 'value', value)), array())"""
+        named_struct('rank', {rank}, 'skip', length(gap), 'opens', lower(left(gap, {CONTEXT_CHARS})) rlike '{kind.context}',
+            'closes', lower(right(gap, {CONTEXT_CHARS})) rlike '{kind.context}', 'value', value)), array())"""
 
 
 def _by_kind(of: str) -> str:
@@ -69,10 +72,13 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     proposed = rows.select("doc_id", "print", F.expr(f"flatten(array({', '.join(_proposed(k, i) for i, k in enumerate(KINDS))}))").alias("found"))
     # Matches of one text stand in order; the lengths up to each give its place.
     matches = proposed.where("size(found) > 0").dropDuplicates(["doc_id", "print"]).select("doc_id", "print", F.posexplode("found").alias("i", "f")).select("doc_id", "print", "i", "f.*")
-    placed = matches.where("value is not null").withColumn(
-        "end", F.expr("int(sum(skip + length(value)) over (partition by doc_id, print, rank order by i))")).withColumn("start", F.expr("int(end - length(value))"))
+    order = "over (partition by doc_id, print, rank order by i)"
+    placed = matches.select(
+        "*", F.expr(f"int(sum(skip + length(value)) {order})").alias("end"), F.expr(f"sum(int(skip > {CONTEXT_CHARS})) {order}").alias("list"),
+        F.expr(f"closes or coalesce(lead(opens) {order}, false)").alias("told")).where("value is not null")
+    placed = placed.withColumn("start", F.expr("int(end - length(value))")).withColumn("context", F.expr("max(told) over (partition by doc_id, print, rank, list)"))
     scored = placed.where(F.expr(_by_kind("valid"))).withColumn("kind", F.expr(_by_kind("name"))).withColumn(
-        "score", F.expr(f"double(least({_by_kind('score')} + if(context rlike {_by_kind('context')}, {CONTEXT_SCORE}, 0), 1))"))
+        "score", F.expr(f"double(least({_by_kind('score')} + if(context, {CONTEXT_SCORE}, 0), 1))"))
     kept = scored.where(F.col("kind").isin(*BASE_KINDS) | (F.col("score") >= LEAST_SCORE))
     spans = kept.groupBy(F.col("doc_id").alias("of"), F.col("print").alias("of_print")).agg(
         F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind", "value", "score"))).alias("spans"))

@@ -45,6 +45,14 @@ def test_personal_data_matches_plain_expressions(spark):
     assert (more[9003], more[9004], more[9005]) == (["iban"], ["national_id"], [])
 
 
+def test_context_reaches_lists_and_words_behind(spark):
+    # Invented numbers.
+    rows = [(1, "ssn: 123-45-6789, 987-65-4321"), (2, "SSN\n" + "\n".join(f"{i}-45-6789" for i in range(200, 230))), (3, "123-45-6789 is my SSN"),
+            (4, "ssn: 123-45-6789" + " and so on" * 9 + " part 987-65-4321")]
+    got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: sum(s.kind == "national_id" for s in r.spans) for r in got} == {1: 2, 2: 30, 3: 1, 4: 1}
+
+
 def test_toxicity_of_texts_not_learned_from(spark):
     rng = random.Random(6)
     plain, rude = [f"w{a}{b}" for a in "abcdefghij" for b in "klmnopqrst"], ["grumpf", "Zonk", "blérg"]
