@@ -3,7 +3,8 @@
 A logistic regression over the words and word pairs of a paragraph names its
 licence family or none. It is trained on wordings of known notices, with words
 dropped at random, against paragraphs of the corpus. A named family is confirmed
-by comparing the paragraph with that family's wordings.
+by comparing the paragraph, and each part of it that is as long as a wording,
+with that family's wordings.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ NOT_NOTICES = ["You need a driving license to rent a car.", "The public was free
                "She reserved all seats on the right.", "General terms apply to this work."]
 #: Corpus paragraphs that stand for "no licence" in training, and reworded copies of each notice.
 SAMPLE, COPIES = 4000, 60
-#: A paragraph is confirmed if so much of all distinct words of it and a wording stand in both.
+#: A paragraph is confirmed if so much of all distinct words of it and a wording stand in both, or more than that of a part's.
 LEAST_ALIKE = 0.5
 
 _WORDS = "filter(split(lower({}), '[^\\\\p{{L}}\\\\p{{N}}]+'), w -> w <> '')"
@@ -95,7 +96,7 @@ def find_licenses(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id",
     """The licence notices among the paragraphs (lines) of all texts.
 
     Returns ``doc_id``, ``line_no`` (from 0), ``family``, ``probability``,
-    ``similarity`` to the nearest wording of the family, and ``paragraph``. Null
+    ``similarity`` of it or its best part to the nearest wording of the family, and ``paragraph``. Null
     and empty texts have no notices; rows without an id or with one id are
     reported as they come. Other columns are ignored.
     """
@@ -105,6 +106,10 @@ def find_licenses(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id",
         "doc_id", "line_no", "paragraph", "words", F.element_at(F.array(*map(F.lit, WORDINGS)), F.col("prediction").cast("int")).alias("family"),
         F.array_max(vector_to_array("probability")).alias("probability"))
     known = _wordings(docs.sparkSession).groupBy("family").agg(F.collect_list(F.expr(_WORDS.format("wording"))).alias("wordings"))
-    alike = "array_max(transform(wordings, w -> size(array_intersect(words, w)) / size(array_union(words, w))))"
-    return named.join(F.broadcast(known), "family").withColumn("similarity", F.expr(alike)).where(F.col("similarity") >= LEAST_ALIKE).select(
+    alike = "size(array_intersect({0}, w)) / size(array_union({0}, w))"
+    whole = f"array_max(transform(wordings, w -> {alike.format('words')}))"
+    part = f"""array_max(transform(wordings, w -> array_max(transform(sequence(0, greatest(size(words) - size(w), 0)),
+        i -> {alike.format('slice(words, i + 1, size(w))')}))))"""
+    compared = named.join(F.broadcast(known), "family").withColumn("whole", F.expr(whole)).withColumn("part", F.expr(part))
+    return compared.where(f"whole >= {LEAST_ALIKE} or part > {LEAST_ALIKE}").withColumn("similarity", F.greatest("whole", "part")).select(
         "doc_id", "line_no", "family", "probability", "similarity", "paragraph")

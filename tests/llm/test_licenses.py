@@ -16,3 +16,22 @@ def test_notices_are_named_and_other_text_is_not(spark):
     assert got == {i: (1, f) for i, (_, f) in notices.items() if f}
     assert find_licenses(df.limit(0), model).count() == 0
     assert find_licenses(df.limit(0), train_families(df.limit(0))).count() == 0
+
+
+def test_notices_are_found_in_longer_lines(spark):
+    filler = [(1000 + i, f"word{i} and the other{i} of that{i % 7}\nto be or not {i}") for i in range(300)]
+    lines = {
+        1: ("Copyright 2020 Jane Doe and contributors. Released under the MIT License. See the LICENSE file for details.", "mit"),
+        2: ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "
+            "\"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, "
+            "distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to "
+            "the following conditions:", "mit"),
+        3: ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may "
+            "obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+            "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express "
+            "or implied.", "apache-2.0"),
+        4: ("They spoke for an hour about all human rights and the rooms that were free that day.", None),
+    }
+    df = spark.createDataFrame([(i, t) for i, (t, _) in lines.items()] + filler, "doc_id long, text string")
+    got = {r.doc_id: r.family for r in find_licenses(df, train_families(df)).collect()}
+    assert got == {i: f for i, (_, f) in lines.items() if f}
