@@ -9,13 +9,20 @@ from panelatlas.llm.decontamination import benchmark_matches
 from panelatlas.llm.licenses import find_licenses, train_families
 from panelatlas.llm.line_chunks import remove_repeated_chunks
 from panelatlas.llm.main_text import extract_main_text
+from panelatlas.llm.merkle import fold, merkle_manifest, row_digest, siblings_digest
 from panelatlas.llm.mixing import mix_sources
 from panelatlas.llm.near_duplicates import near_duplicate_groups
 from panelatlas.llm.personal_data import BASE_KINDS, find_personal_data
 from panelatlas.llm.repeated_passages import remove_repeated_passages
 from panelatlas.llm.tables import read_table
 from panelatlas.llm.toxicity import learn_examples, score_toxicity
+from panelatlas.llm.url_filter import LOWER, UPPER, judge_urls
 from panelatlas.llm.vector_search import nearest_neighbours
+from panelatlas.llm.whitening import whiten_embeddings
+
+#: Places whose pages are taken, and places below or beside them whose pages are not.
+ALLOWED_PLACES = ("org/", "com/fr/")
+BLOCKED_PLACES = ("example.org/es/", "example.org/en/1", "com/de/")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,3 +89,28 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in the documents and the families they belong to."""
     docs = read_table(spark, tables_dir, "documents")
     return find_licenses(docs, train_families(docs))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A verdict on the URL of every web page, by the usual lists."""
+    return judge_urls(read_table(spark, tables_dir, "pages"), ALLOWED_PLACES, BLOCKED_PLACES)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four strongest whitened components of every embedding, one a row."""
+    white = whiten_embeddings(read_table(spark, tables_dir, "embeddings"), components=4)
+    # n x - S is whole, so its squares add up exactly; null where they exceed a long.
+    deviation = F.expr("aggregate(zip_with(x, sums, (a, s) -> n * a - s), 0L, (t, d) -> try_add(t, try_multiply(d, d)))")
+    rows = white.withColumn("deviation", deviation).select("*", F.posexplode("whitened"))
+    return rows.selectExpr("vec_id", "pos + 1 AS component", "n", "deviation", "col AS whitened", "explained[pos] AS explained", "identity_error")
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A proof for every document that it belongs to the dataset, tried on copies
+    of which every third or so has its text changed to lower case."""
+    docs = read_table(spark, tables_dir, "documents")
+    received = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", UPPER, LOWER)).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "lang", row_digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"),
+                         row_digest("doc_id", "source", "lang", "n_chars", received).alias("received"))
+    proven = merkle_manifest(leaves).withColumns({"proof_sha256": siblings_digest(), "folded_root": fold("received")})
+    return proven.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
