@@ -73,7 +73,7 @@ def test_toxicity_of_texts_not_learned_from(spark):
 
     dense = np.zeros((len(model.terms), len(model.ids)))
     for t in range(len(model.terms)):
-        here = slice(model.starts[t * model.blocks], model.starts[(t + 1) * model.blocks])
+        here = slice(model.starts[t], model.starts[t + 1])
         dense[t, model.row[here]] = model.weight[here]
     for _ in range(50):
         term = np.sort(rng.sample(range(len(model.terms)), min(2, len(model.terms))))
