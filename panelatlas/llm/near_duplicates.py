@@ -5,9 +5,10 @@ its greatest, so a signature needs half the hash evaluations. Signatures are
 cut into bands; documents that agree in a band are compared on their full
 shingle sets. Documents with one set are a class and are compared once.
 
-In each band's bucket all members are first compared with one leader. Only
-buckets that still hold several unconnected groups are compared throughout,
-in blocks of bounded size.
+In each band's bucket all members are first compared with one leader. Where that
+leaves several groups in a bucket, only the members outside its largest group are
+compared with the others, once for all buckets that have this largest group, in
+blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -26,8 +27,12 @@ from panelatlas.llm.tables import shared
 #: 2 values of each of 96 hashes in 32 bands of 6: a pair at similarity 0.8 is
 #: missed with a chance of 6e-5, one at 0.9 with a chance of 1e-10.
 BANDS, BAND_SIZE = 32, 6
-#: Classes of one bucket compared with one another in a task at a time.
-BLOCK = 256
+#: Sets of fewer shingles have twice as many bands: in them the least and the greatest
+#: value depend on each other, and 32 bands would miss 4 of 5 common shingles with a
+#: chance of 4e-4, 64 with one of 2e-7.
+SMALL = 50
+#: Sets, and their shingles, of each side that a task compares at a time.
+BLOCK, BLOCK_SHINGLES = 1024, 1_000_000
 
 
 def _shingles(batch: pa.RecordBatch, name: str, size: int) -> Iterator[np.ndarray]:
@@ -46,26 +51,28 @@ def _shingles(batch: pa.RecordBatch, name: str, size: int) -> Iterator[np.ndarra
 
 def _sign(size: int):
     rng = np.random.default_rng(7)
-    n = BANDS * BAND_SIZE // 2
+    n = BANDS * BAND_SIZE
     times, plus = (rng.integers(0, 2**32, (n, 1), dtype=np.uint64).astype(np.uint32) for _ in range(2))
     times |= np.uint32(1)
 
     def bands(shingles: np.ndarray) -> np.ndarray:
         low = (shingles >> np.uint64(32)).astype(np.uint32)
-        least, most = np.full(n, 2**32 - 1, np.uint32), np.zeros(n, np.uint32)
+        count = BANDS if len(low) >= SMALL else 2 * BANDS
+        hashes = count * BAND_SIZE // 2
+        least, most = np.full(hashes, 2**32 - 1, np.uint32), np.zeros(hashes, np.uint32)
         for i in range(0, len(low), 4096):
-            x = low[i : i + 4096] * times
+            x = low[i : i + 4096] * times[:hashes]
             x ^= x >> np.uint32(15)
             x *= np.uint32(0x2C1B3C6D)
-            x += plus
+            x += plus[:hashes]
             np.minimum(least, x.min(1), out=least)
             np.maximum(most, x.max(1), out=most)
         values = np.stack([least, most], 1).reshape(-1).astype(np.uint64)
-        starts = np.arange(BANDS) * BAND_SIZE
-        key = np.zeros(BANDS, np.uint64)
+        starts = np.arange(count) * BAND_SIZE
+        key = np.zeros(count, np.uint64)
         for k in range(BAND_SIZE):
             key = tokens.mix(key + values[starts + k] + np.uint64(k + 1))
-        return tokens.mix(key + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+        return tokens.mix(key + np.arange(count, dtype=np.uint64)).view(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,8 +106,8 @@ def _confirm(size: int, percent: int):
 
 
 def _compare_blocks(size: int, percent: int):
-    """Compare all texts of two blocks of a bucket. Of the alike pairs, those that
-    join groups not joined yet are returned."""
+    """Compare the texts that stand outside a group with those of a block. Of the
+    alike pairs, those that join groups not joined yet are returned."""
 
     def run(block: pa.Table) -> pa.Table:
         sets = [s for batch in block.to_batches() for s in _shingles(batch, "text", size)]
@@ -108,13 +115,15 @@ def _compare_blocks(size: int, percent: int):
         n = np.array([len(s) for s in sets])
         vocabulary, place = np.unique(np.concatenate(sets), return_inverse=True)
         row = np.repeat(np.arange(len(sets)), n)
-        common = np.zeros((len(sets), len(sets)), np.float32)
+        outside = np.flatnonzero(block.column("outside").to_numpy())
+        common = np.zeros((len(outside), len(sets)), np.float32)
         for v in range(0, len(vocabulary), 8192):
             part = np.zeros((len(sets), 8192), np.float32)
             here = (place >= v) & (place < v + 8192)
             part[row[here], place[here] - v] = 1
-            common += part @ part.T
-        i, j = np.nonzero(np.triu(_alike(common.astype(np.int64), n[:, None], n[None, :], percent), 1))
+            common += part[outside] @ part.T
+        i, j = np.nonzero(_alike(common.astype(np.int64), n[outside, None], n[None, :], percent))
+        i = outside[i]
         _, first, part = np.unique(block.column("part").to_numpy(), return_index=True, return_inverse=True)
         root = first[part]
 
@@ -167,27 +176,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     groups = connected_groups(links)
 
     # Buckets of three and more that still hold several groups: their leader was compared with all, the others were not.
-    large = members.join(buckets.where("n > 2").select("band", "n"), "band").join(groups, "id", "left").withColumn("part", F.coalesce("component_id", "id"))
-    open_ = (
-        large.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("who"), F.max("n").alias("n"))
-        .where("p < q").groupBy("who", "n").agg(F.min("band").alias("band"))
-    )
-    dealt = (
-        large.select("id", "band", "part").join(open_.select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "band")
-        .withColumn("block", F.pmod(F.xxhash64("id", "band"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("id", "band", "part", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    )
-    dealt = shared(dealt, "blocks")
-    if dealt.isEmpty():
-        all_links = None
-    else:
+    large = members.join(buckets.where("n > 2").select("band"), "band").join(groups, "id", "left").withColumn("part", F.coalesce("component_id", "id"))
+    parts = large.groupBy("band", "part").agg(F.count("*").alias("n"))
+    open_ = parts.groupBy("band").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    met = shared(large.join(open_.select("band", "main"), "band").select("main", "part", "id").distinct().join(classes.select("id", "n_shingles"), "id"), "open-groups")
+    if not met.isEmpty():
+        blocks = "int(ceil(greatest(count({0}) / {1}, coalesce(sum(if({0}, n_shingles, 0)), 0) / {2})))"
+        sizes = met.groupBy("main").agg(*[F.expr(blocks.format(which, BLOCK, BLOCK_SHINGLES)).alias(name) for name, which in (("blocks", "true"), ("others", "nullif(part <> main, false)"))])
+        dealt = met.join(sizes, "main").withColumns({"block": F.expr("int(pmod(xxhash64(id), blocks))"), "other": F.expr("int(pmod(xxhash64(id, 1), others))")})
+        inside = dealt.withColumn("other", F.explode(F.expr("sequence(0, others - 1)"))).withColumn("outside", F.lit(False))
+        outside = dealt.where("part <> main").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)"))).withColumn("outside", F.lit(True))
         more = (
-            dealt.join(texts.withColumnRenamed("doc_id", "id"), "id").groupBy("band", "low", "high")
-            .applyInArrow(_compare_blocks(shingle_words, percent), "a long, b long")
+            inside.unionByName(outside).select("id", "main", "part", "block", "other", "outside").join(texts.withColumnRenamed("doc_id", "id"), "id")
+            .groupBy("main", "block", "other").applyInArrow(_compare_blocks(shingle_words, percent), "a long, b long")
         )
-        all_links = links.union(more)
-    groups = groups if all_links is None else connected_groups(all_links)
+        groups = connected_groups(links.union(more))
 
     leaders = classes.select("same", "n_shingles", "id").join(groups, "id", "left").select("same", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
     found = signed.select("doc_id", "n_shingles", "same").join(leaders, ["same", "n_shingles"], "left")
