@@ -163,16 +163,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     order = F.struct(F.xxhash64("id").alias("h"), "id")
     buckets = members.groupBy("band").agg(F.min(order).alias("first"), F.count("*").alias("n")).where("n > 1")
     pairs = members.join(buckets.select("band", F.col("first.id").alias("lead")), "band").where("id <> lead")
-    pairs = shared(pairs.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct(), "pairs")
+    pairs = shared(pairs.select("lead", "id").distinct(), "pairs")
 
-    # Only texts that share a bucket are needed from here on.
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    # Only texts that share a bucket are needed from here on. Pairs and ids stand in
+    # tables of known size, so that while they are small the texts stay where they are.
+    paired = shared(pairs.select(F.explode(F.array("lead", "id")).alias("doc_id")).distinct(), "paired-ids")
     texts = shared(rows.join(paired, "doc_id", "left_semi"), "paired-texts")
-    with_texts = (
-        texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")).join(pairs, "a")
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    )
-    links = shared(with_texts.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(shingle_words, percent), "a long, b long"), "links")
+    leads = shared(pairs.select("lead").distinct(), "leads")
+    lead_texts = texts.select(F.col("doc_id").alias("lead"), F.col("text").alias("text_a")).join(leads, "lead", "left_semi")
+    with_texts = texts.select(F.col("doc_id").alias("id"), F.col("text").alias("text_b")).join(pairs, "id").join(lead_texts, "lead")
+    links = with_texts.select(F.col("lead").alias("a"), F.col("id").alias("b"), "text_a", "text_b").mapInArrow(_confirm(shingle_words, percent), "a long, b long")
+    links = shared(links, "links")
     groups = connected_groups(links)
 
     # Buckets of three and more that still hold several groups: their leader was compared with all, the others were not.
