@@ -29,8 +29,8 @@ from panelatlas.settings import Columns, Settings
 FEATURES = ("ipm_mean", "kemiskinan_mean", "ipm_trend", "kemiskinan_trend")
 
 
-#: Most tasks of one k-means step; each returns a row for each start and cluster.
-STEP_TASKS = 64
+#: Points that one task of a k-means step takes at least; each task returns a row for each start and cluster.
+STEP_POINTS = 50_000
 
 
 class ClusteringError(ValueError):
@@ -127,12 +127,14 @@ def _kmeanspp_init(points: DataFrame, key: str, k: int, seed: int, n_init: int,
 def _lloyd_step(points: DataFrame, centres: dict, dims: int):
     """One assignment and update for each active start, in one job.
 
-    Each task returns its sums, at most one row for each start and cluster, and
-    there are at most ``STEP_TASKS`` tasks. Returns {start: {cluster: (count,
-    sums, sse)}}.
+    Each task returns its sums, at most one row for each start and cluster.
+    Starts may have different numbers of centres. Returns {start: {cluster:
+    (count, sums, sse)}}.
     """
     active = sorted(centres)
-    table = np.array([centres[s] for s in active], float)
+    table = np.full((len(active), max(map(len, centres.values())), dims), np.inf)
+    for row, s in zip(table, active):
+        row[: len(centres[s])] = centres[s]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((*table.shape[:2], dims + 2))
@@ -147,7 +149,7 @@ def _lloyd_step(points: DataFrame, centres: dict, dims: int):
         yield pa.RecordBatch.from_arrays([pa.array(s), pa.array(j), pa.array(total[s, j].tolist(), pa.list_(pa.float64()))], ["s", "j", "sums"])
 
     sums: dict = {}
-    for r in points.select("z").coalesce(STEP_TASKS).mapInArrow(add_up, "s long, j long, sums array<double>").collect():
+    for r in points.select("z").mapInArrow(add_up, "s long, j long, sums array<double>").collect():
         sums[r.s, r.j] = sums.get((r.s, r.j), 0) + np.array(r.sums)
     out: dict = {s: {} for s in active}
     for (s, j), (count, sse, *x) in sums.items():
@@ -163,35 +165,68 @@ def _advance(groups: dict, old, k: int):
     return new, largest, sum(g[2] for g in groups.values()), len(groups) == k
 
 
-def kmeans_fit(z: DataFrame, key: str, k: int = 4, seed: int = 42, n_init: int = 10,
-               max_iter: int = 300, tol: float = 1e-12, dims: int = len(FEATURES)):
-    """Best of ``n_init`` k-means++ starts by total within-cluster squared
-    distance. Returns (centres, inertia) of the best start whose ``k``
-    clusters are all non-empty.
-
-    All starts advance together, each until no centre moves by more than
-    ``tol`` in any coordinate: a fixed point, where every point is nearest its
-    own cluster's mean. A best start that still moves after ``max_iter`` steps
-    is returned with a warning.
+def kmeans_fits(z: DataFrame, key: str, ks: tuple[int, ...], seed: int = 42, n_init: int = 10,
+                max_iter: int = 300, tol: float = 1e-12, dims: int = len(FEATURES)) -> dict:
+    """For each number of clusters in ``ks``, the best of ``n_init`` k-means++
+    starts by total within-cluster squared distance: {k: (centres, inertia)}.
+
+    All starts for all numbers advance in the same jobs, each until no centre moves
+    by more than ``tol`` in any coordinate: a fixed point, where every point is
+    nearest its own cluster's mean. A start that reaches centres another one has had
+    is given up, as both end alike. A best start that still moves after ``max_iter``
+    steps is returned with a warning.
     """
-    # The draws fail with ClusteringError when fewer than k distinct points exist.
-    active = dict(enumerate(_kmeanspp_init(z, key, k, seed, n_init, dims)))
+    z = z.coalesce(max(1, z.count() // STEP_POINTS))
+    # The draws fail with ClusteringError when there are fewer distinct points than clusters.
+    # A start for fewer clusters begins with the same draws.
+    drawn = _kmeanspp_init(z, key, max(ks), seed, n_init, dims)
+    active = {(k, s): centres[:k] for k in ks for s, centres in enumerate(drawn)}
     ended: dict = {}
+    met: dict = {}
     for n in range(1, max_iter + 1):
         step = _lloyd_step(z, active, dims)
         for s in list(active):
-            active[s], largest, sse, full = _advance(step[s], active[s], k)
+            active[s], largest, sse, full = _advance(step[s], active[s], s[0])
+            state = s[0], tuple(sorted(tuple(round(x, 9) + 0.0 for x in c) for c in active[s]))
             if largest <= tol or n == max_iter:
                 ended[s] = (active.pop(s), sse, full, largest <= tol)
+            elif met.setdefault(state, s) != s:
+                del active[s]
         if not active:
             break
-    usable = [(sse, s) for s, (_, sse, full, _) in ended.items() if full]
-    if not usable:
-        raise ClusteringError(f"no start produced {k} non-empty clusters")
-    best_sse, best = min(usable)
-    if not ended[best][3]:
-        warnings.warn(f"the best k-means start still moves after {max_iter} steps", stacklevel=2)
-    return ended[best][0], best_sse
+    best = {}
+    for k in ks:
+        usable = [(sse, s) for s, (_, sse, full, _) in ended.items() if full and s[0] == k]
+        if not usable:
+            raise ClusteringError(f"no start produced {k} non-empty clusters")
+        sse, s = min(usable)
+        if not ended[s][3]:
+            warnings.warn(f"the best k-means start still moves after {max_iter} steps", stacklevel=2)
+        best[k] = ended[s][0], sse
+    return best
+
+
+def kmeans_fit(z: DataFrame, key: str, k: int = 4, seed: int = 42, n_init: int = 10,
+               max_iter: int = 300, tol: float = 1e-12, dims: int = len(FEATURES)):
+    """Centres and inertia of the best start for one number of clusters."""
+    return kmeans_fits(z, key, (k,), seed, n_init, max_iter, tol, dims)[k]
+
+
+def compare_cluster_counts(z: DataFrame, ks: tuple[int, ...] = tuple(range(2, 9)), cols: Columns = Columns(),
+                           s: Settings = Settings(), dims: int = len(FEATURES)) -> DataFrame:
+    """The best clustering for each number of clusters, one row per group.
+
+    ``size``, ``centre`` (mean z) and ``sse`` (sum of squared distances to it)
+    describe the group; ``explained`` is the share of the profiles' total squared
+    distance from their common mean that the clustering removes.
+    """
+    z = materialize(z)
+    fits = kmeans_fits(z, cols.key, (1, *ks), s.seed, s.n_init, s.max_iter)
+    groups = _lloyd_step(z, {k: centres for k, (centres, _) in fits.items()}, dims)
+    total = fits[1][1]
+    rows = [(k, j, int(count), [x / count for x in sums], sse, 1 - sum(g[2] for g in groups[k].values()) / total)
+            for k in ks for j, (count, sums, sse) in sorted(groups[k].items())]
+    return z.sparkSession.createDataFrame(rows, "k int, group_no int, size long, centre array<double>, sse double, explained double")
 
 
 def assign(z: DataFrame, key: str, centres, dims: int = len(FEATURES)) -> DataFrame:

@@ -3,8 +3,9 @@
 Each job takes a Spark session and the folder holding ``indicator_panel``,
 ``boundary_features`` and ``boundary_collections`` (one Parquet table each),
 and returns the job's result as a DataFrame. Jobs that write datasets put
-them in a new folder under ``spark.checkpoint.dir`` (or, when that is not
-set, under the session's warehouse folder).
+them under ``spark.checkpoint.dir`` (or, when that is not set, under the
+session's warehouse folder) and make them the current version there, which a
+rerun replaces; see :mod:`panelatlas.sources.versions`.
 """
 
 from __future__ import annotations
@@ -15,14 +16,15 @@ from panelatlas.operators import cluster, keys, profile, quality, reconcile, rep
 from panelatlas.operators.enrich import enrich_boundaries
 from panelatlas.operators.median import fill_median_report, global_medians
 from panelatlas.plans import prepare as prep
-from panelatlas.plans.dashboard import refresh_dashboard
+from panelatlas.plans.dashboard import count_written, refresh_dashboard
 from panelatlas.plans.segment import segment_profiles, segment_regions, tier_output
-from panelatlas.session import materialize, run_folder
+from panelatlas.session import materialize, output_root
 from panelatlas.settings import IMPUTE, KEEP, KEEP_STRICT, Columns
 from panelatlas.sources import boundaries as bnd
 from panelatlas.sources import sinks
 from panelatlas.sources.panel import RAW_PANEL_SCHEMA, ingest_panel as _ingest
 from panelatlas.sources.tables import load_inputs
+from panelatlas.sources.versions import current_versions, new_version, publish
 
 C = Columns()
 
@@ -46,10 +48,12 @@ def _matched(spark, tables_dir):
 
 
 def _written(spark, df: DataFrame, name: str, write) -> DataFrame:
-    """Compute ``df`` once, write it with ``write(df, folder)`` to a new
-    folder under the checkpoint folder, and return the computed rows."""
+    """Compute ``df`` once, write it with ``write(df, folder)`` as the current
+    version of the dataset ``name``, and return the computed rows."""
     df = materialize(df)
-    write(df, run_folder(spark, name))
+    path = new_version(output_root(spark), name)
+    write(df, path)
+    publish(spark, output_root(spark), {name: path})
     return df
 
 
@@ -237,11 +241,11 @@ def _kept_rows(spark, tables_dir):
     return _matched(spark, tables_dir)
 
 
-def _kept_profiles(spark, tables_dir, measure=profile.entity_profile):
+def _kept_profiles(spark, tables_dir, measure=profile.entity_profile, panel="indicator_panel"):
     """Measures of the matched regions. The panel is aggregated first and the
     regions are matched afterwards, so a region with very many rows is combined
     in every task before any shuffle."""
-    inp = _inputs(spark, tables_dir)
+    inp = load_inputs(spark, tables_dir, panel)
     regions = measure(keys.normalize_names(_ingest(inp.panel)))
     return reconcile.keep_matched(regions, bnd.load_boundaries(inp.features))
 
@@ -379,8 +383,9 @@ def segment_regions_exclude(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def segment_regions_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage two on the kept panel; fails if any profile lacks a mean."""
-    return tier_output(_segment(spark, tables_dir, KEEP_STRICT), KEEP_STRICT)
+    """Stage two on the consolidated release, ``complete_panel``, in which every
+    region has been observed; fails if any profile lacks a mean."""
+    return tier_output(segment_profiles(_kept_profiles(spark, tables_dir, panel="complete_panel"), KEEP_STRICT), KEEP_STRICT)
 
 
 def segment_regions_kept(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -466,15 +471,30 @@ def export_summary_stats_keep(spark: SparkSession, tables_dir: str) -> DataFrame
                     sinks.write_summary_json)
 
 
+def _refreshed(spark, tables_dir, s, name, panel="indicator_panel", shards=1):
+    """Run the whole refresh and return the folders of its datasets."""
+    root = f"{output_root(spark).rstrip('/')}/{name}"
+    refresh_dashboard(spark, load_inputs(spark, tables_dir, panel), root, s, shards)
+    return current_versions(spark, root)
+
+
 def dashboard_refresh_impute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full default refresh; returns one report row per stage."""
-    inp = _inputs(spark, tables_dir)
-    return refresh_dashboard(spark, inp, run_folder(spark, "dashboard-impute"), IMPUTE).to_df(spark)
+    """Full default refresh; counts entries and missing values of each dataset."""
+    return count_written(spark, _refreshed(spark, tables_dir, IMPUTE, "dashboard-impute"), IMPUTE)
 
 
 def dashboard_refresh_keep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full keep-variant refresh with strict clustering; stops at the first
-    failed stage and reports it."""
-    inp = _inputs(spark, tables_dir)
-    return refresh_dashboard(spark, inp, run_folder(spark, "dashboard-keep"), KEEP_STRICT).to_df(spark)
+    """Full keep-variant refresh of the consolidated release with strict
+    clustering; counts entries and missing values of each dataset. The first
+    stage that fails ends the run."""
+    return count_written(spark, _refreshed(spark, tables_dir, KEEP_STRICT, "dashboard-keep", "complete_panel"), KEEP_STRICT)
+
+
+def dashboard_refresh_sharded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full default refresh with the series in 16 JSON objects, read back from them."""
+    return sinks.read_series_json(spark, _refreshed(spark, tables_dir, IMPUTE, "dashboard-sharded", shards=16)["timeseries"])
+
 
+def compare_cluster_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusterings into two to eight groups, to judge how many tiers suit the data."""
+    return cluster.compare_cluster_counts(_z(spark, tables_dir))

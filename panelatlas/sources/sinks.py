@@ -3,14 +3,14 @@
 Tables are written as headed CSV; map features as one GeoJSON
 FeatureCollection per collection; the series and the statistics card as
 JSON objects. Writers take a new folder and fail if it exists: they never
-delete what stands there. Every writer streams rows in order from sorted partitions, so
-no dataset is gathered in one place: a collection or a series shard is
-written by one task as a sequence of lines.
+delete what stands there. Every JSON object, be it a collection, a map tile or a
+series shard, is one valid file: one task writes it line by line from a sorted
+partition, without holding it in memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # CSV dialect of the exports: doubled quotes, padding kept, nulls as empty fields.
@@ -42,58 +42,51 @@ def write_cluster_summary(tiers: DataFrame, path: str, key: str = "geo_name_clea
     write_csv(tiers.select(*cols), path, [key])
 
 
-def _wrap_lines(body: DataFrame, group: str, order: str, open_line, close_line: str,
-                path: str) -> None:
-    """Write each ``group`` as one file: an opening line, the body lines
-    separated by commas in ``order``, and a closing line.
+def _write_objects(heads: DataFrame, members: DataFrame, group: list[str], order: str, tail: str, path: str) -> None:
+    """Write one file for each row of ``heads``: its text, the texts of its
+    ``members`` in ``order``, separated by commas, and ``tail``.
 
-    ``body`` has columns (group, order, text); ``open_line`` is a text or a
-    DataFrame of (group, text). Every body row expands into its own lines
-    (the opening line before the group's first row, the closing line after
-    its last), so one hash partitioning by group puts a whole file in one
-    task, written in order from a sorted partition. The per-group first and
-    last positions form a table with one row per group.
+    ``heads`` has the ``group`` columns, which must be whole numbers, and ``text``;
+    ``members`` also has ``order``. A group without members gets a file, too.
     """
-    bounds = body.groupBy(group).agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
-    if isinstance(open_line, DataFrame):
-        bounds = bounds.join(open_line.withColumnRenamed("text", "_open"), group, "left")
-    else:
-        bounds = bounds.withColumn("_open", F.lit(open_line))
-    rows = body.join(bounds, group)
-    first, last = F.col(order) == F.col("_first"), F.col(order) == F.col("_last")
-    line = F.when(last, F.col("text")).otherwise(F.concat(F.col("text"), F.lit(",")))
-    lines = F.concat(
-        F.when(first, F.array(F.struct(F.lit(0).alias("k"), F.coalesce("_open", F.lit("{")).alias("t"))))
-        .otherwise(F.array().cast("array<struct<k:int,t:string>>")),
-        F.array(F.struct(F.lit(1).alias("k"), line.alias("t"))),
-        F.when(last, F.array(F.struct(F.lit(2).alias("k"), F.lit(close_line).alias("t"))))
-        .otherwise(F.array().cast("array<struct<k:int,t:string>>")),
-    )
-    (
-        rows.select(group, F.col(order).alias("_ord"), F.explode(lines).alias("_l"))
-        .orderBy(group, "_ord", "_l.k")
-        .select(group, F.col("_l.t").alias("text"))
-        .write.partitionBy(group)
-        .text(path)
-    )
+    ends = [heads.select(*group, F.lit(k).alias("_k"), text.alias("text")) for k, text in ((0, F.col("text")), (2, F.lit(tail)))]
+    body = members.select(*group, F.lit(1).alias("_k"), F.col(order).alias("_ord"), "text")
+    lines = ends[0].unionByName(body, allowMissingColumns=True).unionByName(ends[1], allowMissingColumns=True)
+    before = F.lag("_k").over(Window.partitionBy(*group).orderBy("_k", "_ord"))
+    lines = lines.repartition(*group).withColumn("text", F.when((F.col("_k") == 1) & (before == 1), F.concat(F.lit(","), "text")).otherwise(F.col("text")))
+    lines.sortWithinPartitions(*group, "_k", "_ord").select(*group, "text").write.partitionBy(*group).text(path)
+
+
+def _member_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The members of the objects below ``path`` as column ``text``, each as it
+    was given to the writer, with the group columns."""
+    lines = spark.read.text(path).withColumnRenamed("value", "text")
+    return lines.where("text NOT LIKE '%[' AND text NOT IN ('{', '}', ']}')").withColumn("text", F.regexp_replace("text", "^,", ""))
 
 
 def write_feature_collections(features: DataFrame, collections: DataFrame, path: str) -> None:
     """One GeoJSON FeatureCollection per collection, features in
     ``feature_id`` order, with the collection's header members.
 
-    ``features`` has (feature_id, collection_id, feature_json). Output
-    folders are named by the collection's file name.
+    ``features`` has (feature_id, collection_id, feature_json). Output folders
+    are named by ``collection_id``.
     """
-    named = features.join(F.broadcast(collections.select("collection_id", "file_name")), "collection_id")
-    body = named.select("file_name", "feature_id", F.col("feature_json").alias("text"))
-    heads = collections.select(
-        "file_name",
-        F.when(F.regexp_replace("header_json", r"\s", "") == "{}", F.lit('{"features": ['))
-        .otherwise(F.regexp_replace("header_json", r"\}\s*$", ', "features": ['))
-        .alias("text"),
-    )
-    _wrap_lines(body, "file_name", "feature_id", heads, "]}", path)
+    bare = F.regexp_replace("header_json", r"\s*\}\s*$", "")
+    comma = F.when(F.trim(bare) == "{", "").otherwise(", ")
+    heads = collections.select("collection_id", F.concat(bare, comma, F.lit('"features": [')).alias("text"))
+    _write_objects(heads, features.withColumn("text", F.col("feature_json")), ["collection_id"], "feature_id", "]}", path)
+
+
+def write_map_tiles(tiled: DataFrame, path: str) -> None:
+    """One FeatureCollection per map tile, whole features in ``feature_id`` order.
+    ``tiled`` has (x, y, feature_id, feature_json)."""
+    heads = tiled.select("x", "y").distinct().withColumn("text", F.lit('{"type": "FeatureCollection", "features": ['))
+    _write_objects(heads, tiled.withColumn("text", F.col("feature_json")), ["x", "y"], "feature_id", "]}", path)
+
+
+def read_features_written(spark: SparkSession, path: str) -> DataFrame:
+    """The features of written FeatureCollections, one a row, with the numbers of their folders."""
+    return _member_lines(spark, path).withColumnRenamed("text", "feature_json")
 
 
 def write_series_json(series: DataFrame, path: str, key: str = "geo_name_clean",
@@ -111,11 +104,21 @@ def write_series_json(series: DataFrame, path: str, key: str = "geo_name_clean",
     # Each entry is a one-member object without its braces: "KEY":{...}
     entry = F.to_json(F.create_map(F.col(key), value), _KEEP_NULLS)
     body = series.select(
-        F.pmod(F.xxhash64(key), F.lit(shards)).alias("shard"),
+        F.pmod(F.xxhash64(key), F.lit(shards)).cast("int").alias("shard"),
         F.col(key).alias("_key"),
         entry.substr(F.lit(2), F.length(entry) - 2).alias("text"),
     )
-    _wrap_lines(body, "shard", "_key", "{", "}", path)
+    heads = series.sparkSession.range(shards).select(F.col("id").cast("int").alias("shard"), F.lit("{").alias("text"))
+    _write_objects(heads, body, ["shard"], "_key", "}", path)
+
+
+def read_series_json(spark: SparkSession, path: str, key: str = "geo_name_clean", metrics=("ipm", "kemiskinan")) -> DataFrame:
+    """Written series with the number of their shard; missing values are null."""
+    fields = ", ".join(["wilayah: string", "years: array<int>", *[f"{m}: array<string>" for m in metrics], "cluster: string", "cluster_color: string"])
+    parsed = F.from_json(F.concat(F.lit("{"), "text", F.lit("}")), f"map<string, struct<{fields}>>")
+    rows = _member_lines(spark, path).select("shard", F.explode(parsed).alias("k", "v"))
+    values = [F.expr(f"transform(v.{m}, x -> try_cast(x AS double))").alias(m) for m in metrics]
+    return rows.select(F.col("k").alias(key), "shard", "v.wilayah", "v.years", *values, "v.cluster", "v.cluster_color")
 
 
 def write_summary_json(summary: DataFrame, path: str) -> None:

@@ -23,11 +23,11 @@ class Inputs:
     collections: DataFrame
 
 
-def load_inputs(spark: SparkSession, tables_dir: str) -> Inputs:
-    """Read ``indicator_panel``, ``boundary_features`` and
+def load_inputs(spark: SparkSession, tables_dir: str, panel: str = "indicator_panel") -> Inputs:
+    """Read the table ``panel``, ``boundary_features`` and
     ``boundary_collections`` from ``tables_dir`` with declared schemas."""
     return Inputs(
-        panel=read_panel(spark, table_path(tables_dir, "indicator_panel")),
+        panel=read_panel(spark, table_path(tables_dir, panel)),
         features=read_features(spark, table_path(tables_dir, "boundary_features")),
         collections=read_collections(spark, table_path(tables_dir, "boundary_collections")),
     )

@@ -62,3 +62,22 @@ def test_best_start_is_a_fixed_point_and_unsettled_ones_are_reported(spark):
         assert c == pytest.approx([sum(x) / len(members) for x in zip(*members)])
     with pytest.warns(UserWarning, match="still moves"):
         cluster.kmeans_fit(z, "geo_name_clean", n_init=2, max_iter=1)
+
+
+def test_cluster_counts_compare_valid_clusterings(spark):
+    points = {f"P{i}": [float(i % 7), float(i % 5), float(i * i % 11), 0.0] for i in range(60)}
+    z = spark.createDataFrame(list(points.items()), "geo_name_clean string, z array<double>")
+    rows = cluster.compare_cluster_counts(z).collect()
+    assert [(r.k, r.group_no) for r in rows] == [(k, j) for k in range(2, 9) for j in range(k)]
+    mean = [sum(x) / 60 for x in zip(*points.values())]
+    total = sum((a - b) ** 2 for p in points.values() for a, b in zip(p, mean))
+    for k in range(2, 9):
+        groups = [r for r in rows if r.k == k]
+        near = [min((sum((a - b) ** 2 for a, b in zip(p, g.centre)), g.group_no) for g in groups) for p in points.values()]
+        for g in groups:
+            assert g["size"] == sum(j == g.group_no for _, j in near)
+            assert g.sse == pytest.approx(sum(d for d, j in near if j == g.group_no))
+            assert g.explained == pytest.approx(1 - sum(d for d, _ in near) / total)
+    assert rows[-1].explained > rows[0].explained
+    with pytest.raises(cluster.ClusteringError):
+        cluster.compare_cluster_counts(z.limit(7))

@@ -37,7 +37,7 @@ def test_feature_collections_round_trip(spark, tmp_path):
     import glob
     import os
     os.makedirs(folder)
-    for i, d in enumerate(sorted(glob.glob(f"{out}/file_name=*"))):
+    for i, d in enumerate(sorted(glob.glob(f"{out}/collection_id=*"))):
         [part] = glob.glob(f"{d}/*.txt")
         text = open(part, encoding="utf-8").read()
         json.loads(text)
@@ -99,3 +99,37 @@ def test_writers_leave_existing_folders_alone(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS|already exists"):
         write_csv(spark.range(2), str(tmp_path), ["id"])
     assert (tmp_path / "kept").read_text() == "x"
+
+
+def test_every_object_is_one_valid_file(spark, tmp_path):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    from panelatlas.sources.boundaries import COLLECTION_SCHEMA
+    from panelatlas.sources.sinks import read_features_written, read_series_json, write_series_json
+
+    heads = spark.createDataFrame([(1, "a", '{"type": "FeatureCollection"} '), (2, "a", "{}"), (3, "b", '{"name": "}"}'), (4, "c", "{ }")], COLLECTION_SCHEMA)
+    feats = spark.range(5000).selectExpr("id AS feature_id", "int(if(id < 4000, 1, 2 + id % 2)) AS collection_id", """concat('{"n": ', id, ', "note": "', repeat('x', 500), '"}') AS feature_json""")
+    out = str(tmp_path / "fc")
+    old = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps all eight shuffle partitions
+    try:
+        write_feature_collections(feats.repartition(7), heads, out)
+        series = spark.range(3000).select(F.concat(F.lit('K"'), "id").alias("geo_name_clean"), F.lit(None).cast("string").alias("wilayah"), F.array(F.lit(2020)).alias("years"), F.array(F.lit(None).cast("double")).alias("ipm"), F.array(F.lit(1.5)).alias("kemiskinan"), F.lit("c").alias("cluster"), F.lit("#1").alias("cluster_color"))
+        write_series_json(series.repartition(5), str(tmp_path / "series"), placeholder="-", shards=16)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", old)
+    got = {}
+    for n in (1, 2, 3, 4):
+        [path] = glob.glob(f"{out}/collection_id={n}/*.txt")
+        got[n] = [f["n"] for f in json.load(open(path))["features"]]
+    assert got == {1: list(range(4000)), 2: list(range(4000, 5000, 2)), 3: list(range(4001, 5000, 2)), 4: []}
+    assert read_features_written(spark, out).count() == 5000
+    sizes = []
+    for n in range(16):
+        [path] = glob.glob(f"{tmp_path}/series/shard={n}/*.txt")
+        sizes.append(len(json.load(open(path))))
+    assert sum(sizes) == 3000 and max(sizes) <= 2 * 3000 / 16
+    back = read_series_json(spark, str(tmp_path / "series"))
+    assert back.count() == 3000 and back.first().ipm == [None] and back.first().kemiskinan == [1.5]

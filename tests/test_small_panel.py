@@ -9,12 +9,13 @@ import pytest
 from panelatlas.operators.cluster import ClusteringError
 from panelatlas.operators.profile import entity_profile
 from panelatlas.operators.report import nest_series, summary_stats
-from panelatlas.plans.dashboard import refresh_dashboard
+from panelatlas.plans.dashboard import count_written, refresh_dashboard
 from panelatlas.plans.prepare import prepare_panel
 from panelatlas.plans.segment import segment_regions
 from panelatlas.settings import IMPUTE, KEEP, KEEP_STRICT
 from panelatlas.sources.boundaries import load_boundaries
 from panelatlas.sources.tables import Inputs
+from panelatlas.sources.versions import current_versions
 
 from .fixtures import SMALL_FEATURE_NAMES, SMALL_PANEL, collections, features, raw_panel
 
@@ -109,13 +110,12 @@ def _read_text(folder):
 
 def test_dashboard_writes_five_datasets(spark, inputs, tmp_path):
     out = str(tmp_path / "dash")
-    report = refresh_dashboard(spark, inputs, out, IMPUTE)
-    assert report.ok and len(report.rows) == 5
-    panel = spark.read.option("header", True).csv(f"{out}/dataset_processed")
-    assert panel.count() == 15
-    summary = spark.read.option("header", True).csv(f"{out}/cluster_summary")
-    assert summary.count() == 6
-    [coll] = glob.glob(f"{out}/clustered_geojson/file_name=*")
+    first = refresh_dashboard(spark, inputs, out, IMPUTE)
+    paths = refresh_dashboard(spark, inputs, out, IMPUTE)
+    assert current_versions(spark, out) == paths and not set(first.values()) & set(paths.values())
+    assert {tuple(r) for r in count_written(spark, paths, IMPUTE).collect()} == {
+        ("dataset_processed", 15, 0), ("cluster_summary", 6, 0), ("all_kabkota_clustered", 8, 6), ("timeseries", 6, 0), ("stats", 1, 0)}
+    [coll] = glob.glob(f"{paths['all_kabkota_clustered']}/collection_id=*")
     fc = json.loads(_read_text(coll))
     assert fc["type"] == "FeatureCollection" and fc["name"] == "batas_01"
     feats = fc["features"]
@@ -125,14 +125,20 @@ def test_dashboard_writes_five_datasets(spark, inputs, tmp_path):
     eta = feats[-1]["properties"]
     assert (eta["cluster"], eta["wilayah"], eta["ipm_mean"]) == ("No Data", "DANAU ETA", "-")
     assert feats[0]["geometry"]["type"] == "Polygon"
-    series = json.loads(_read_text(glob.glob(f"{out}/timeseries/shard=*")[0]))
+    series = json.loads(_read_text(f"{paths['timeseries']}/shard=0"))
     assert set(series) == {"ALFA", "BETA", "DELTA", "EPSILON", "GAMA", "ZETA"}
     assert len(series["BETA"]["years"]) == len(series["BETA"]["ipm"]) == 4
-    stats = json.loads(_read_text(f"{out}/stats"))
+    stats = json.loads(_read_text(paths["stats"]))
     assert stats["total_wilayah"] == 6 and stats["ipm_tertinggi"] == {"nama": "Kota Alfa", "nilai": 84.0}
 
 
 def test_keep_refresh_stops_at_failed_stage(spark, inputs, tmp_path):
-    report = refresh_dashboard(spark, inputs, str(tmp_path / "keep"), KEEP_STRICT)
-    assert [r[2] for r in report.rows] == ["ok", "failed"]
-    assert not glob.glob(str(tmp_path / "keep" / "cluster_summary" / "*.csv"))
+    with pytest.raises(ClusteringError):
+        refresh_dashboard(spark, inputs, str(tmp_path / "keep"), KEEP_STRICT)
+    assert [p.name for p in (tmp_path / "keep").iterdir()] == ["dataset_processed"]
+
+
+def test_missing_values_are_counted_in_the_files(spark, inputs, tmp_path):
+    paths = refresh_dashboard(spark, inputs, str(tmp_path / "keep"), KEEP, series_shards=3)
+    assert {tuple(r) for r in count_written(spark, paths, KEEP).collect()} == {
+        ("dataset_processed", 15, 5), ("cluster_summary", 6, 2), ("all_kabkota_clustered", 8, 8), ("timeseries", 6, 5), ("stats", 1, 0)}
