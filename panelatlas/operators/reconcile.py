@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelatlas.functions.names import clean_name
 from panelatlas.operators.frames import merge_one_row
-from panelatlas.operators.keys import boundary_keys
+from panelatlas.operators.keys import boundary_keys, derive_feature_keys
 from panelatlas.settings import Columns
 
 
@@ -166,3 +166,26 @@ def features_without_data(keyed_features: DataFrame, profiles: DataFrame,
     return keyed_features.join(prof_keys, "name_clean", "left_anti").select(
         "feature_id", "collection_id", "name_clean"
     )
+
+
+def propose_name_matches(panel: DataFrame, loaded: DataFrame, cols: Columns = Columns(), code_col: str = "kode_wilayah") -> DataFrame:
+    """Features that the panel's unmatched names may mean.
+
+    A feature is proposed for a key if its alternate name is that key, or if its
+    property ``kode`` is the region code of a row with the key. Each pair comes once
+    with both reasons, the key's rows and those among them with the feature's code;
+    a key without any proposal comes with nulls.
+    """
+    unmatched = unmatched_keys(panel, loaded, cols).where(F.col("key").isNotNull())
+    kode = F.try_variant_get(F.parse_json("feature_json"), "$.properties.kode", "variant")
+    codes = loaded.select("feature_id", F.when(F.schema_of_variant(kode) == "STRING", F.try_variant_get(kode, "$", "string")).alias("_code"))
+    by_name = unmatched.join(derive_feature_keys(loaded).select("feature_id", F.col("alt_name_clean").alias("key")), "key").select(
+        "key", "feature_id", F.lit(True).alias("by_alt_name"), F.lit(0).cast("long").alias("n_code_rows"))
+    used = panel.select(clean_name(cols.name).alias("key"), F.col(code_col).alias("_code")).dropna().groupBy("key", "_code").agg(F.count("*").alias("n_code_rows"))
+    by_code = used.join(unmatched.select("key"), "key", "left_semi").join(codes, "_code").select(
+        "key", "feature_id", F.lit(False).alias("by_alt_name"), "n_code_rows")
+    found = by_name.unionByName(by_code).groupBy("key", "feature_id").agg(F.max("by_alt_name").alias("by_alt_name"), F.max("n_code_rows").alias("n_code_rows"))
+    names = loaded.select("feature_id", clean_name("name").alias("name_clean"))
+    return unmatched.join(found.join(names, "feature_id"), "key", "left").select(
+        "key", "feature_id", "name_clean", F.coalesce("by_alt_name", F.lit(False)).alias("by_alt_name"),
+        (F.coalesce("n_code_rows", F.lit(0)) > 0).alias("by_code"), "n_rows", F.coalesce("n_code_rows", F.lit(0)).cast("long").alias("n_code_rows"))

@@ -11,12 +11,15 @@ rerun replaces; see :mod:`panelatlas.sources.versions`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelatlas.operators import cluster, keys, profile, quality, reconcile, report, series
+from panelatlas.operators import cluster, hotspots, keys, outlook, profile, quality, reconcile, report, revisions, series
 from panelatlas.operators.enrich import enrich_boundaries
 from panelatlas.operators.median import fill_median_report, global_medians
+from panelatlas.operators.tiles import map_tiles
 from panelatlas.plans import prepare as prep
 from panelatlas.plans.dashboard import count_written, refresh_dashboard
+from panelatlas.plans import segment
 from panelatlas.plans.segment import segment_profiles, segment_regions, tier_output
 from panelatlas.session import materialize, output_root
 from panelatlas.settings import IMPUTE, KEEP, KEEP_STRICT, Columns
@@ -28,6 +31,9 @@ from panelatlas.sources.versions import current_versions, new_version, publish
 
 C = Columns()
 
+#: Deliveries from this moment on count as recent.
+RECENT = "2025-01-01T00:00:00Z"
+
 
 def _inputs(spark, tables_dir):
     return load_inputs(spark, tables_dir)
@@ -498,3 +504,69 @@ def dashboard_refresh_sharded(spark: SparkSession, tables_dir: str) -> DataFrame
 def compare_cluster_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusterings into two to eight groups, to judge how many tiers suit the data."""
     return cluster.compare_cluster_counts(_z(spark, tables_dir))
+
+
+def export_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tiered map cut into web map tiles, one FeatureCollection per tile."""
+    loaded, _, tiers = _run(spark, tables_dir, IMPUTE)
+    tiled = _written(spark, map_tiles(enrich_boundaries(loaded, tiers, IMPUTE)), "map-tiles", sinks.write_map_tiles)
+    properties = F.from_json("feature_json", "properties struct<cluster: string, cluster_color: string>").getField("properties")
+    return tiled.select("x", "y", "feature_id", properties.getField("cluster").alias("cluster"), properties.getField("cluster_color").alias("cluster_color"))
+
+
+def find_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regions of high or low poverty among neighbours of high or low poverty."""
+    inp = _inputs(spark, tables_dir)
+    loaded = bnd.load_boundaries(inp.features)
+    profiles = profile.entity_profile(prep.prepare_panel(inp.panel, loaded, IMPUTE))
+    return hotspots.find_hotspots(keys.feature_key(loaded), profiles)
+
+
+# Deliveries, releases and years
+
+
+def _current(spark, tables_dir, panel="indicator_panel"):
+    return revisions.current_region_years(_ingest(load_inputs(spark, tables_dir, panel).panel))
+
+
+def current_region_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per region code and year; rows without either are written
+    to a table of their own."""
+    _written(spark, revisions.without_code_or_year(_ingest(_inputs(spark, tables_dir).panel)), "rows-without-code-or-year", _parquet)
+    return _current(spark, tables_dir)
+
+
+def compare_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What publishing the consolidated release changes against the deliveries."""
+    return revisions.compare_releases(_current(spark, tables_dir), _current(spark, tables_dir, "complete_panel"))
+
+
+def propose_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boundary features that the panel's unmatched names may mean."""
+    inp = _inputs(spark, tables_dir)
+    return reconcile.propose_name_matches(inp.panel, bnd.load_boundaries(inp.features))
+
+
+def tier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How recent deliveries moved regions between tiers."""
+    inp = _inputs(spark, tables_dir)
+    loaded = materialize(bnd.load_boundaries(inp.features))
+    earlier = inp.panel.where(F.col("received_at") < F.lit(RECENT).cast("timestamp"))
+    before, after = (tier_output(segment_regions(prep.prepare_panel(panel, loaded, IMPUTE), IMPUTE), IMPUTE) for panel in (earlier, inp.panel))
+    return segment.tier_changes(before, after, IMPUTE)
+
+
+def tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's tier year by year on the scale of the current tiering."""
+    tiers = tier_output(_segment(spark, tables_dir, KEEP), KEEP)
+    return outlook.tier_history(_kept_rows(spark, tables_dir), tiers, KEEP)
+
+
+def project_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both indicators of every region continued by five years."""
+    return outlook.project_indicators(_kept_rows(spark, tables_dir))
+
+
+def province_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both indicators by year for every province and the nation."""
+    return outlook.province_report(_kept_rows(spark, tables_dir))

@@ -3,7 +3,6 @@ handle missing indicators, as the keep or the impute variant."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from panelatlas.operators.keys import normalize_names
 from panelatlas.operators.median import fill_with, global_medians
 from panelatlas.operators.reconcile import keep_matched
 from panelatlas.operators.series import order_and_fill
+from panelatlas.session import hold
 from panelatlas.settings import IMPUTE, Settings
 from panelatlas.sources.panel import ingest_panel
 
@@ -52,7 +52,7 @@ def prepare_panel(raw_panel: DataFrame, loaded: DataFrame, s: Settings = IMPUTE,
     interp = interpolated_panel(raw_panel, loaded, s).select(*cols)
     if medians is None:
         # Persisted lazily: the first median job computes and caches it.
-        interp = interp.persist(StorageLevel.MEMORY_AND_DISK)
+        interp = hold(interp)
         medians = global_medians(interp, s.cols, s.median)
     return fill_with(interp, medians)
 

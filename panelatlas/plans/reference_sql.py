@@ -432,3 +432,69 @@ LEFT JOIN (SELECT upload_id, count(*) AS n_matched, count(*) - count(ipm_n) AS i
              count(*) - count(kem_n) AS kemiskinan_missing FROM m GROUP BY 1) mm ON b.upload_id = mm.upload_id
 LEFT JOIN (SELECT upload_id, count(*) AS n_repeated FROM r WHERE rn > 1 GROUP BY 1) rr
   ON b.upload_id = rr.upload_id"""
+
+
+def _current(table: str) -> str:
+    def at(v: str, way: str) -> str:
+        return f"arg_{way}({v}, o) FILTER (WHERE {v} IS NOT NULL)"
+
+    return f"""
+  SELECT kode_wilayah, tahun, {at('wilayah', 'max')} AS wilayah, {at('geo_name', 'max')} AS geo_name, {at('provinsi', 'max')} AS provinsi,
+    {at('i', 'max')} AS ipm, {at('k', 'max')} AS kemiskinan, {at('i', 'min')} AS ipm_first, {at('k', 'min')} AS kemiskinan_first,
+    count(*) AS n_rows, count(DISTINCT upload_id) AS n_deliveries, max(received_at) AS revised_at
+  FROM (SELECT *, {_num('ipm')} AS i, {_num('kemiskinan')} AS k, row_number() OVER (ORDER BY received_at, row_id) AS o FROM {table})
+  WHERE kode_wilayah IS NOT NULL AND tahun IS NOT NULL GROUP BY ALL"""
+
+
+CURRENT_REGION_YEARS_SQL = _current("indicator_panel")
+
+RELEASE_CHANGES_SQL = f"""
+WITH a AS ({_current('indicator_panel')}), b AS ({_current('complete_panel')})
+SELECT kode_wilayah, tahun,
+  CASE WHEN a.n_rows IS NULL THEN 'added' WHEN b.n_rows IS NULL THEN 'removed'
+       WHEN a.ipm IS DISTINCT FROM b.ipm OR a.kemiskinan IS DISTINCT FROM b.kemiskinan THEN 'changed' ELSE 'same' END AS status,
+  a.ipm AS ipm_old, b.ipm AS ipm_new, b.ipm - a.ipm AS ipm_change,
+  a.kemiskinan AS kemiskinan_old, b.kemiskinan AS kemiskinan_new, b.kemiskinan - a.kemiskinan AS kemiskinan_change
+FROM a FULL JOIN b USING (kode_wilayah, tahun)"""
+
+NAME_PROPOSALS_SQL = f"""
+WITH {_FEATURES}, {_KEY_COUNTS},
+u AS (SELECT key, n_rows FROM um WHERE key IS NOT NULL),
+f AS (
+  SELECT feature_id, {_clean('name')} AS name_clean, CASE WHEN has_alt_name THEN {_clean('alt_name')} ELSE {_clean('name')} END AS alt,
+    CASE WHEN json_type(feature_json, '$.properties.kode') = 'VARCHAR' THEN json_extract_string(feature_json, '$.properties.kode') END AS kode
+  FROM fv),
+r AS (SELECT {_clean('geo_name')} AS key, kode_wilayah, count(*) AS n FROM indicator_panel GROUP BY ALL),
+c AS (
+  SELECT u.key, f.feature_id, f.name_clean, coalesce(f.alt = u.key, false) AS by_alt_name, r.n IS NOT NULL AS by_code, coalesce(r.n, 0) AS n_code_rows
+  FROM u CROSS JOIN f LEFT JOIN r ON r.key = u.key AND r.kode_wilayah = f.kode WHERE f.alt = u.key OR r.n IS NOT NULL)
+SELECT u.key, feature_id, name_clean, coalesce(by_alt_name, false) AS by_alt_name, coalesce(by_code, false) AS by_code, n_rows,
+  coalesce(n_code_rows, 0) AS n_code_rows
+FROM u LEFT JOIN c ON c.key = u.key"""
+
+PROVINCE_YEARS_SQL = f"""
+WITH {_FEATURES}, {_PANEL},
+y AS (
+  SELECT 'province' AS level, provinsi, tahun, count(DISTINCT geo_name_clean) AS n, avg(ipm_n) AS i, avg(kem_n) AS k FROM m WHERE tahun IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'nation', NULL, tahun, count(DISTINCT geo_name_clean), avg(ipm_n), avg(kem_n) FROM m WHERE tahun IS NOT NULL GROUP BY ALL)
+SELECT y.level, y.provinsi, y.tahun, y.n AS n_regions, round(y.i, 6) AS ipm_mean, round(y.k, 6) AS kemiskinan_mean,
+  round(y.i - b.i, 6) AS ipm_change, round(y.k - b.k, 6) AS kemiskinan_change
+FROM y LEFT JOIN y b ON b.level = y.level AND b.provinsi IS NOT DISTINCT FROM y.provinsi AND b.tahun = y.tahun - 1"""
+
+PROJECTIONS_SQL = f"""
+WITH {_FEATURES}, {_PANEL},
+r AS (
+  SELECT geo_name_clean AS g, 'ipm' AS metric, tahun AS y, ipm_n AS v FROM m WHERE tahun IS NOT NULL
+  UNION ALL SELECT geo_name_clean, 'kemiskinan', tahun, kem_n FROM m WHERE tahun IS NOT NULL),
+l AS (SELECT max(y) AS l FROM r),
+e AS (
+  SELECT g, metric, count(v) AS n, avg(v) AS mv, avg(CASE WHEN v IS NOT NULL THEN y END) AS my,
+    CASE WHEN count(DISTINCT CASE WHEN v IS NOT NULL THEN y END) > 1 THEN regr_slope(v, y) ELSE 0 END AS b, early
+  FROM (SELECT *, false AS early FROM r UNION ALL SELECT *, true FROM r WHERE y <= (SELECT l FROM l) - 5) GROUP BY g, metric, early),
+q AS (
+  SELECT r.g, r.metric, sqrt(avg((v - greatest(0, least(100, mv + b * (y - my)))) ** 2)) AS past_error
+  FROM r JOIN e ON e.g = r.g AND e.metric = r.metric AND early AND e.n > 0 WHERE y > (SELECT l FROM l) - 5 AND v IS NOT NULL GROUP BY ALL)
+SELECT e.g AS geo_name_clean, e.metric, CAST(l + h AS INTEGER) AS tahun,
+  CASE WHEN n > 0 THEN round(greatest(0, least(100, mv + b * (l + h - my))), 6) END AS value, round(past_error, 6) AS past_error, n AS n_values
+FROM e CROSS JOIN l CROSS JOIN range(1, 6) t(h) LEFT JOIN q ON q.g = e.g AND q.metric = e.metric WHERE NOT early"""

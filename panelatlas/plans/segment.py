@@ -78,3 +78,19 @@ def segment_profiles(profiles: DataFrame, s: Settings = IMPUTE) -> Segmentation:
 def tier_output(seg: Segmentation, s: Settings = IMPUTE) -> DataFrame:
     """The tier table as exported: profile measures, label and colour."""
     return seg.tiers.select(*tier_columns(s))
+
+
+def tier_changes(before: DataFrame, after: DataFrame, s: Settings = IMPUTE) -> DataFrame:
+    """Compare two tier tables region by region.
+
+    ``steps_up`` is the rank before minus the rank after; it is null for regions
+    that are new or without a tier on either side.
+    """
+    key, means = s.cols.key, [f"{m}_mean" for m in s.cols.metrics]
+
+    def rank(side: str) -> str:
+        return f"try_cast(replace(cluster_{side}, '{s.label_prefix}', '') AS int)"
+
+    old, new = (df.select(key, *[F.col(c).alias(f"{c}_{side}") for c in ("cluster", *means)]) for df, side in ((before, "before"), (after, "after")))
+    return new.join(old, key, "left").selectExpr(
+        key, "cluster_before", "cluster_after", f"{rank('before')} - {rank('after')} AS steps_up", *[f"{m}_{side}" for m in means for side in ("before", "after")])

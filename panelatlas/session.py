@@ -4,6 +4,8 @@ intermediates that several jobs reuse."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,29 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_held: list[list[DataFrame]] = []
+
+
+@contextmanager
+def released() -> Iterator[None]:
+    """Release at its end what :func:`hold` and :func:`materialize` persisted inside
+    the block. For runs whose results are written."""
+    _held.append([])
+    try:
+        yield
+    finally:
+        for df in _held.pop():
+            df.unpersist()
+
+
+def hold(df: DataFrame) -> DataFrame:
+    """Persist ``df`` in memory and on local disk once something computes it."""
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _held:
+        _held[-1].append(out)
+    return out
+
+
 def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
     """Compute ``df`` once for reuse by several later jobs.
 
@@ -41,7 +66,7 @@ def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
     and a checkpoint folder, the persisted result is also written there and
     its lineage cut, so later stages re-read it instead of recomputing.
     """
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = hold(df)
     out.count()
     if reliable and checkpoint_dir(df.sparkSession):
         saved = out.checkpoint(eager=True)

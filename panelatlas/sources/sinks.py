@@ -42,6 +42,11 @@ def write_cluster_summary(tiers: DataFrame, path: str, key: str = "geo_name_clea
     write_csv(tiers.select(*cols), path, [key])
 
 
+def read_cluster_summary(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A written tier table with the columns and types of ``schema``; an empty field is null."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
+
+
 def _write_objects(heads: DataFrame, members: DataFrame, group: list[str], order: str, tail: str, path: str) -> None:
     """Write one file for each row of ``heads``: its text, the texts of its
     ``members`` in ``order``, separated by commas, and ``tail``.

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("indicator_panel", "boundary_features", "boundary_collections")
+TABLES = ("indicator_panel", "complete_panel", "boundary_features", "boundary_collections")
 
 
 def duck_rows(sql: str, folder: str):

@@ -56,6 +56,11 @@ CASES = [
     (jobs.assemble_features, ref.CLUSTERING_FEATURES_SQL),
     (jobs.standardize_features, ref.STANDARDIZED_FEATURES_SQL),
     (jobs.kmeans_quantile_init, ref.QUANTILE_START_CLUSTERS_SQL),
+    (jobs.current_region_years, ref.CURRENT_REGION_YEARS_SQL),
+    (jobs.compare_releases, ref.RELEASE_CHANGES_SQL),
+    (jobs.propose_name_matches, ref.NAME_PROPOSALS_SQL),
+    (jobs.province_report, ref.PROVINCE_YEARS_SQL, 2e-6),
+    (jobs.project_indicators, ref.PROJECTIONS_SQL, 2e-6),
 ]
 
 
