@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from panelatlas.llm.tables import shared
 
-#: Differing bits of 64 that are looked up. At a similarity of 0.8 ten differ on average, and more than 20 with a chance of 2e-4.
-RADIUS = 20
+#: Differing bits of 64 that are looked up. At a similarity of 0.8 ten differ on average, and more than 31 with a chance of about 1e-10.
+RADIUS = 31
 #: An index of up to so many item shingles is sent to all executors; a larger one is joined by shuffling.
 BROADCAST_SHINGLES = 1_000_000
 
