@@ -11,6 +11,8 @@ BROADCAST_SOURCES = 100_000
 DRAW_MEAN = 16
 #: Counts that one draw can give; more has a chance under 1e-25 at the largest mean.
 DRAW_MOST = 80
+#: Draws made at once for a document. Those of a source that needs more are dealt to several tasks.
+BLOCK_DRAWS = 4096
 
 _CUMULATED = f"""aggregate(sequence(1, {DRAW_MOST}),
     named_struct('p', exp(-mean), 'all', array(exp(-mean))),
@@ -43,17 +45,22 @@ def mix_sources(
     seed: a rerun gives the same copies. ``weights`` are relative shares of the
     characters; without them all sources get one share. Sources without a
     weight or without characters are dropped; a null source is a source of its
-    own, with a weight only if ``weights`` is None. Returns the columns of
+    own, with a weight only if ``weights`` is None. Equal rows and rows of one
+    id get equal counts. Texts of any length are repeated whole. Returns the columns of
     ``docs``, one row per copy, in an order that mixes sources and copies.
     """
-    rates = source_rates(docs, weights, source_col, text_col).withColumn("draws", F.greatest(F.ceil(F.col("rate") / DRAW_MEAN), F.lit(1)).cast("int"))
+    rates = source_rates(docs, weights, source_col, text_col).withColumn("draws", F.greatest(F.ceil(F.col("rate") / DRAW_MEAN), F.lit(1)).cast("long"))
     rates = rates.withColumn("mean", F.col("rate") / F.col("draws")).withColumn("cumulated", F.expr(_CUMULATED)).where("rate > 0")
-    if rates.count() <= BROADCAST_SOURCES:
+    n_sources, most_draws = rates.agg(F.count("*"), F.max("draws")).first()
+    if n_sources <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("of"))
+    blocks = rows.join(rates, F.col("of").eqNullSafe(F.col("source"))).withColumn("first", F.explode(F.expr(f"sequence(1L, draws, {BLOCK_DRAWS}L)")))
+    if (most_draws or 0) > BLOCK_DRAWS:
+        blocks = blocks.repartition("id", "first")
     chance = f"shiftrightunsigned(xxhash64(id, {int(seed)}, j), 11) / {float(2**53)}D"
-    copies = f"aggregate(sequence(1, draws), 0, (n, j) -> n + size(filter(cumulated, c -> c <= {chance})))"
-    drawn = rows.join(rates, F.col("of").eqNullSafe(F.col("source"))).withColumn("copies", F.expr(copies)).where("copies > 0")
-    dealt = drawn.select("row", "id", F.explode(F.expr("sequence(1, copies)")).alias("copy"))
-    place = F.xxhash64("id", "copy", F.lit(int(seed) + 1))
+    copies = f"aggregate(sequence(first, least(first + {BLOCK_DRAWS - 1}, draws)), 0, (n, j) -> n + size(filter(cumulated, c -> c <= {chance})))"
+    drawn = blocks.withColumn("copies", F.expr(copies)).where("copies > 0")
+    dealt = drawn.select("row", "id", "first", F.explode(F.expr("sequence(1, copies)")).alias("copy"))
+    place = F.xxhash64("id", "first", "copy", F.lit(int(seed) + 1))
     return dealt.withColumn("place", place).repartition("place").sortWithinPartitions(F.xxhash64("place")).select("row.*")

@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from panelatlas.llm import mixing
 from panelatlas.llm.decontamination import benchmark_matches
 from panelatlas.llm.line_chunks import remove_repeated_chunks
 from panelatlas.llm.mixing import mix_sources
@@ -126,3 +127,13 @@ def test_sources_reach_their_weights(spark):
     assert sorted(got) == sorted(mix_sources(df.repartition(7), weights, seed=3).collect())
     assert set(r.source for r in mix_sources(df).collect()) == {"big", "small", "unused", None}
     assert mix_sources(df.limit(0)).count() == 0
+
+
+def test_copies_of_a_tiny_source_are_drawn_in_blocks(spark, monkeypatch):
+    rows = [(1, "x", "tiny"), (1, "x", "tiny"), (2, "y" * 300_000, "big"), (3, "", "big")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    monkeypatch.setattr(mixing, "BLOCK_DRAWS", 100)
+    got = mix_sources(df).groupBy("doc_id", "text").count().collect()
+    count = {r.doc_id: r["count"] for r in got}
+    assert abs(count[1] - 150_000) < 2500 and count[1] % 2 == 0  # equal rows have equal counts
+    assert all(r.text == dict((i, t) for i, t, _ in rows)[r.doc_id] for r in got)
