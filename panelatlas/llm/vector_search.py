@@ -3,14 +3,13 @@
 A shard's distinct vectors form layers, each a sixteenth of the one below.
 Every layer links a vector to near ones in different directions, and back. A
 search starts at the few vectors of the top layer and follows links downwards.
-Graphs are kept as flat arrays of neighbour numbers. Queries travel in blocks,
-so a task holds one shard and one block.
+Graphs are kept as flat arrays of neighbour numbers. Queries travel in blocks
+about as large as a shard, so that neither the copies of the graphs nor those of
+the queries prevail, and a task holds one shard and one block at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,7 +18,9 @@ from pyspark.sql import functions as F
 from panelatlas.llm import tokens
 from panelatlas.llm.tables import shared
 
-SHARD_ROWS, QUERY_ROWS = 8192, 256
+SHARD_ROWS, QUERY_ROWS = 8192, 4096
+#: Queries that are followed through a graph at once.
+TOGETHER = 256
 #: Links chosen for each vector, candidates they are chosen from, vectors kept in view by a search.
 LINKS, CANDIDATES, VIEW = 16, 48, 64
 TOP = 32
@@ -131,26 +132,28 @@ def _search(x: np.ndarray, layers: list[np.ndarray], top: np.ndarray, q: np.ndar
 
 
 def _answer(k: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for r in range(len(batch)):
-                row = {c: batch.column(c)[r].as_py() for c in batch.schema.names}
-                vectors = np.frombuffer(row["vectors"]).reshape(-1, row["size"])
-                owners = np.frombuffer(row["owners"], np.int64).reshape(len(vectors), -1)
-                layers = [np.frombuffer(b, np.int32).reshape(len(vectors), -1) for b in row["layers"]]
-                ids, asked = np.array(row["ids"]), np.array(row["asked"], float)
-                view = _search(_unit(vectors), layers, np.array(row["top"]), _unit(asked))
-                query, slot = np.nonzero(view >= 0)
-                a, b = asked[query], vectors[view[query, slot]]
-                score = (a * b).sum(1) / (np.sqrt((a * a).sum(1)) * np.sqrt((b * b).sum(1)))
-                owner = owners[view[query, slot]]
-                query, score, owner = np.repeat(query, owner.shape[1]), np.repeat(score, owner.shape[1]), owner.ravel()
-                use = (owner >= 0) & (owner != ids[query])
-                query, score, owner = query[use], score[use], owner[use]
-                order = np.lexsort((owner, -score, query))
-                query, score, owner = query[order], score[order], owner[order]
-                best = np.arange(len(query)) - np.searchsorted(query, query) < k
-                yield pa.RecordBatch.from_arrays([pa.array(ids[query[best]]), pa.array(owner[best]), pa.array(score[best])], ["query_id", "id", "score"])
+    def run(pair: pa.Table) -> pa.Table:
+        row = {c: pair.column(c)[0] for c in pair.column_names}
+        vectors = np.frombuffer(row["vectors"].as_py()).reshape(-1, row["size"].as_py())
+        owners = np.frombuffer(row["owners"].as_py(), np.int64).reshape(len(vectors), -1)
+        layers = [np.frombuffer(b, np.int32).reshape(len(vectors), -1) for b in row["layers"].as_py()]
+        all_ids, all_asked = row["ids"].values.to_numpy(), _matrix(row["asked"].values)
+        x, top, found = _unit(vectors), np.array(row["top"].as_py()), []
+        for at in range(0, len(all_ids), TOGETHER):
+            ids, asked = all_ids[at : at + TOGETHER], all_asked[at : at + TOGETHER]
+            view = _search(x, layers, top, _unit(asked))
+            query, slot = np.nonzero(view >= 0)
+            a, b = asked[query], vectors[view[query, slot]]
+            score = (a * b).sum(1) / (np.sqrt((a * a).sum(1)) * np.sqrt((b * b).sum(1)))
+            owner = owners[view[query, slot]]
+            query, score, owner = np.repeat(query, owner.shape[1]), np.repeat(score, owner.shape[1]), owner.ravel()
+            use = (owner >= 0) & (owner != ids[query])
+            query, score, owner = query[use], score[use], owner[use]
+            order = np.lexsort((owner, -score, query))
+            query, score, owner = query[order], score[order], owner[order]
+            best = np.arange(len(query)) - np.searchsorted(query, query) < k
+            found.append(pa.table({"query_id": ids[query[best]], "id": owner[best], "score": score[best]}))
+        return pa.concat_tables(found)
 
     return run
 
@@ -169,8 +172,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, id_co
         rows.withColumn("shard", shards).groupBy("shard", "size").applyInArrow(
             _build(k), "shard long, size int, owners binary, vectors binary, layers array<binary>, top array<long>"), "graphs")
     blocks = F.pmod(F.xxhash64("id"), F.lit(max(1, -(-asked.count() // QUERY_ROWS))))
-    dealt = asked.groupBy("size", blocks.alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("q")).select("size", "q.id", "q.vector").toDF("size", "ids", "asked")
+    dealt = asked.groupBy("size", blocks.alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("q")).select("size", "block", "q.id", "q.vector").toDF("size", "block", "ids", "asked")
     pairs = dealt.join(graphs.select("shard", "size"), "size").join(graphs, ["shard", "size"])
-    found = pairs.repartition(F.xxhash64("shard", "ids")).mapInArrow(_answer(k), "query_id long, id long, score double")
+    found = pairs.groupBy("size", "shard", "block").applyInArrow(_answer(k), "query_id long, id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -8,6 +8,8 @@ from panelatlas.llm.vector_search import nearest_neighbours
 
 def test_finds_nearest_vectors(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 700)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 25)
+    monkeypatch.setattr(vector_search, "TOGETHER", 7)
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(12, 24))
     x = (centres[rng.integers(0, 12, 2000)] + rng.normal(size=(2000, 24)) * 0.4).astype(np.float32)
