@@ -24,13 +24,27 @@ from panelatlas.llm.tables import shared
 WORDINGS = {
     "apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-                   "This project is released under the Apache 2.0 license."],
+                   "This project is released under the Apache 2.0 license.",
+                   "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, "
+                   "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."],
     "mit": ["Released under the MIT License.", "This software is licensed under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files."],
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
+            "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+            "The Software is provided \"as is\", without warranty of any kind, express or implied, including but not limited to the warranties of "
+            "merchantability, fitness for a particular purpose and noninfringement."],
     "gpl-3.0": ["This work is licensed under the GNU General Public License, version 3.", "Licensed under the GPL v3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License."],
+                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
+                "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+                "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
+                "You should have received a copy of the GNU General Public License along with this program."],
     "bsd": ["Licensed under the BSD 3-Clause License.",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."],
+            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
+            "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+            "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+            "documentation and/or other materials provided with the distribution.",
+            "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+            "this software without specific prior written permission.",
+            "This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties are disclaimed."],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
@@ -70,13 +84,26 @@ def _wordings(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(f, w) for f, group in WORDINGS.items() for w in group], "family string, wording string")
 
 
+def _sample(paragraphs: DataFrame, n_docs: int) -> DataFrame:
+    """The ``SAMPLE`` paragraphs of least hash. Only hashes below a bound that a
+    few times as many should pass are sorted, unless too few pass it."""
+    place = F.xxhash64("paragraph")
+    least = lambda rows: rows.orderBy(place, "paragraph").limit(SAMPLE)
+    share = 4 * SAMPLE / max(n_docs, 1)
+    if share < 1:
+        some = shared(least(paragraphs.where(place < int(-(2**63) + share * 2**64))), "paragraphs")
+        if some.count() == SAMPLE:
+            return some
+    return least(paragraphs)
+
+
 def train_families(docs: DataFrame, text_col: str = "text") -> PipelineModel:
     """Learn to tell licence families and other paragraphs apart."""
     spark = docs.sparkSession
     notices = _wordings(spark).withColumnRenamed("wording", "paragraph").union(spark.createDataFrame([(UNKNOWN, t) for t in NOT_NOTICES], "family string, paragraph string"))
     reworded = notices.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES)))).select("family", F.expr(
         f"array_join(filter({_WORDS.format('paragraph')}, (w, i) -> copy = 0 or pmod(xxhash64(w, i, copy), 8) > 0), ' ')").alias("paragraph"))
-    others = _paragraphs(docs, text_col, text_col).where("paragraph <> ''").select("paragraph").orderBy(F.xxhash64("paragraph"), "paragraph").limit(SAMPLE)
+    others = _sample(_paragraphs(docs, text_col, text_col).where("paragraph <> ''").select("paragraph"), docs.count())
     others = others.where(~F.lower("paragraph").rlike(_anchors())).select(F.lit(UNKNOWN).alias("family"), "paragraph")
     names = "array(" + ", ".join(f"'{f}'" for f in (UNKNOWN, *WORDINGS)) + ")"
     examples = reworded.union(others).withColumn("label", F.expr(f"double(array_position({names}, family) - 1)"))

@@ -1,5 +1,8 @@
 """Licence families of notices that are worded in other ways than those learned."""
 
+from pyspark.sql import functions as F
+
+from panelatlas.llm import licenses
 from panelatlas.llm.licenses import find_licenses, train_families
 
 
@@ -35,3 +38,26 @@ def test_notices_are_found_in_longer_lines(spark):
     df = spark.createDataFrame([(i, t) for i, (t, _) in lines.items()] + filler, "doc_id long, text string")
     got = {r.doc_id: r.family for r in find_licenses(df, train_families(df)).collect()}
     assert got == {i: f for i, (_, f) in lines.items() if f}
+
+
+def test_later_paragraphs_of_licences_are_found(spark):
+    filler = [(1000 + i, f"word{i} and the other{i} of that{i % 7}\nto be or not {i}") for i in range(300)]
+    lines = {
+        1: ("THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF "
+            "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE.", "mit"),
+        2: ("2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+            "documentation and/or other materials provided with the distribution.", "bsd"),
+        3: ("You should have received a copy of the GNU General Public License along with this program. If not, see the web page.", "gpl-3.0"),
+        4: ("The warranty covers this kettle for a year, provided that it was used for its purpose.", None),
+    }
+    df = spark.createDataFrame([(i, t) for i, (t, _) in lines.items()] + filler, "doc_id long, text string")
+    got = {r.doc_id: r.family for r in find_licenses(df, train_families(df)).collect()}
+    assert got == {i: f for i, (_, f) in lines.items() if f}
+
+
+def test_sample_is_that_of_all_paragraphs(spark, monkeypatch):
+    monkeypatch.setattr(licenses, "SAMPLE", 20)
+    rows = spark.range(1000).selectExpr("concat('p', id) AS paragraph").repartition(4)
+    every = {r.paragraph for r in rows.orderBy(F.xxhash64("paragraph")).limit(20).collect()}
+    assert {r.paragraph for r in licenses._sample(rows, 1000).collect()} == every
+    assert {r.paragraph for r in licenses._sample(rows, 10**6).collect()} == every  # too few pass the bound
