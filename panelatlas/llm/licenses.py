@@ -84,12 +84,12 @@ def _wordings(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(f, w) for f, group in WORDINGS.items() for w in group], "family string, wording string")
 
 
-def _sample(paragraphs: DataFrame, n_docs: int) -> DataFrame:
+def _sample(paragraphs: DataFrame) -> DataFrame:
     """The ``SAMPLE`` paragraphs of least hash. Only hashes below a bound that a
     few times as many should pass are sorted, unless too few pass it."""
     place = F.xxhash64("paragraph")
     least = lambda rows: rows.orderBy(place, "paragraph").limit(SAMPLE)
-    share = 4 * SAMPLE / max(n_docs, 1)
+    share = 4 * SAMPLE / max(paragraphs.count(), 1)
     if share < 1:
         some = shared(least(paragraphs.where(place < int(-(2**63) + share * 2**64))), "paragraphs")
         if some.count() == SAMPLE:
@@ -103,7 +103,7 @@ def train_families(docs: DataFrame, text_col: str = "text") -> PipelineModel:
     notices = _wordings(spark).withColumnRenamed("wording", "paragraph").union(spark.createDataFrame([(UNKNOWN, t) for t in NOT_NOTICES], "family string, paragraph string"))
     reworded = notices.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES)))).select("family", F.expr(
         f"array_join(filter({_WORDS.format('paragraph')}, (w, i) -> copy = 0 or pmod(xxhash64(w, i, copy), 8) > 0), ' ')").alias("paragraph"))
-    others = _sample(_paragraphs(docs, text_col, text_col).where("paragraph <> ''").select("paragraph"), docs.count())
+    others = _sample(_paragraphs(docs, text_col, text_col).where("paragraph <> ''").select("paragraph"))
     others = others.where(~F.lower("paragraph").rlike(_anchors())).select(F.lit(UNKNOWN).alias("family"), "paragraph")
     names = "array(" + ", ".join(f"'{f}'" for f in (UNKNOWN, *WORDINGS)) + ")"
     examples = reworded.union(others).withColumn("label", F.expr(f"double(array_position({names}, family) - 1)"))

@@ -59,5 +59,6 @@ def test_sample_is_that_of_all_paragraphs(spark, monkeypatch):
     monkeypatch.setattr(licenses, "SAMPLE", 20)
     rows = spark.range(1000).selectExpr("concat('p', id) AS paragraph").repartition(4)
     every = {r.paragraph for r in rows.orderBy(F.xxhash64("paragraph")).limit(20).collect()}
-    assert {r.paragraph for r in licenses._sample(rows, 1000).collect()} == every
-    assert {r.paragraph for r in licenses._sample(rows, 10**6).collect()} == every  # too few pass the bound
+    assert {r.paragraph for r in licenses._sample(rows).collect()} == every
+    copies = rows.limit(0).union(spark.range(1000).selectExpr("concat('p', id % 3)"))  # too few may pass the bound
+    assert licenses._sample(copies).count() == 20
