@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelatlas.functions.names import clean_name
 from panelatlas.operators.frames import merge_one_row
 from panelatlas.operators.keys import boundary_keys, derive_feature_keys
+from panelatlas.session import hold
 from panelatlas.settings import Columns
 
 
@@ -115,21 +116,25 @@ def reconciliation_report(
     panel: DataFrame, loaded: DataFrame, n_sample: int = 10, cols: Columns = Columns()
 ) -> DataFrame:
     """One row: the table counts, the number of unmatched keys and a sample
-    of them in code point order with the null key last."""
-    counts = table_counts(panel, loaded, cols)
-    unmatched = unmatched_keys(panel, loaded, cols).agg(
-        F.count(F.lit(1)).cast("long").alias("unmatched_keys")
-    )
-    sample = unmatched_sample(panel, loaded, n_sample, cols).agg(
-        F.transform(
-            F.sort_array(F.collect_list(F.struct("rn", cols.key))), lambda s: s[cols.key]
-        ).alias("unmatched_sample")
-    )
-    names = counts.columns + ["unmatched_keys", "unmatched_sample"]
-    merged = merge_one_row(counts, unmatched, sample, columns=names)
-    return merged.withColumn(
-        "unmatched_sample", F.coalesce("unmatched_sample", F.array().cast("array<string>"))
-    )
+    of them in code point order with the null key last.
+
+    The panel is read once and counted by region and key; all figures follow
+    from these counts.
+    """
+    regions = panel.groupBy(F.col(cols.label).alias("_region"), clean_name(cols.name).alias("key")).agg(F.count("*").alias("_n"))
+    regions = hold(regions.join(boundary_keys(loaded).withColumn("_matched", F.lit(True)), "key", "left"))
+    counts = regions.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("panel_rows"), F.count_distinct("_region").alias("panel_regions"),
+        F.coalesce(F.sum(F.when(F.col("_matched"), F.col("_n"))), F.lit(0)).alias("matched_rows"),
+        F.count_distinct(F.when(F.col("_matched"), F.col("key"))).alias("matched_keys"))
+    features = loaded.agg(F.count("*").alias("features"))
+    unmatched = regions.where("_matched is null").select("key").distinct()
+    n_unmatched = unmatched.agg(F.count("*").alias("unmatched_keys"))
+    sample = unmatched.orderBy(F.asc_nulls_last("key")).limit(n_sample).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct(F.col("key").isNull().alias("last"), "key"))), lambda s: s["key"]).alias("unmatched_sample"))
+    names = ["panel_rows", "panel_regions", "features", "matched_rows", "matched_keys", "unmatched_keys"]
+    merged = merge_one_row(counts, features, n_unmatched, sample, columns=[*names, "unmatched_sample"])
+    return merged.select(*[F.col(c).cast("long").alias(c) for c in names], "unmatched_sample")
 
 
 def key_collisions(panel: DataFrame, loaded: DataFrame, cols: Columns = Columns(),
