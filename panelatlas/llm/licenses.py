@@ -2,14 +2,17 @@
 
 A logistic regression over the words and word pairs of a paragraph names its
 licence family or none. It is trained on wordings of known notices, with words
-dropped at random, against paragraphs of the corpus. A named family is confirmed
-by comparing the paragraph, and each part of it that is as long as a wording,
-with that family's wordings.
+dropped at random, against paragraphs of the corpus. How sure it is that a
+paragraph is a notice at all is calibrated on wordings and paragraphs that a
+second classifier has not seen. A named family is confirmed by comparing the
+paragraph, and each part of it that is as long as a wording, with that family's
+wordings.
 """
 
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -60,9 +63,20 @@ SAMPLE, COPIES = 4000, 60
 #: A paragraph is confirmed if so much of all distinct words of it and a wording stand in both, or more than that of a part's.
 LEAST_ALIKE = 0.5
 
+#: The classifier's log-odds that a paragraph is a notice of any family.
+_ODDS = "ln((1 - p[0] + 1e-9D) / (p[0] + 1e-9D))"
 _WORDS = "filter(split(lower({}), '[^\\\\p{{L}}\\\\p{{N}}]+'), w -> w <> '')"
 
 
+class LicenseFamilies(NamedTuple):
+    """A classifier of paragraphs, and the logistic curve from its log-odds of a
+    notice to the chance of one."""
+
+    classifier: PipelineModel
+    slope: float
+    offset: float
+
+
 def _anchors() -> str:
     """A pattern that every lower-case paragraph alike to a wording has: as it holds
     half of some wording's words, it holds one of any greater part of them. The
@@ -97,41 +111,65 @@ def _sample(paragraphs: DataFrame) -> DataFrame:
     return least(paragraphs)
 
 
-def train_families(docs: DataFrame, text_col: str = "text") -> PipelineModel:
+def _classifier() -> Pipeline:
+    return Pipeline(stages=[
+        SQLTransformer(statement=f"SELECT *, {_WORDS.format('paragraph')} AS words FROM __THIS__"),
+        NGram(n=2, inputCol="words", outputCol="pairs"),
+        CountVectorizer(inputCol="words", outputCol="word_counts", binary=True, vocabSize=1 << 14, minDF=3),
+        CountVectorizer(inputCol="pairs", outputCol="pair_counts", binary=True, vocabSize=1 << 14, minDF=3),
+        VectorAssembler(inputCols=["word_counts", "pair_counts"], outputCol="features"),
+        LogisticRegression(family="multinomial", regParam=1e-3, elasticNetParam=0.5, maxIter=30),
+    ])
+
+
+def _calibrate(examples: DataFrame) -> tuple[float, float]:
+    """Slope and offset of the chance of a notice, from examples marked ``held``
+    after training on the others. Only lines with a notice's word are classified
+    later, many of them notices, so both kinds weigh the same here."""
+    tried = _classifier().fit(examples.where("not held")).transform(examples.where("held"))
+    odds = tried.withColumn("p", vector_to_array("probability")).selectExpr("double(label > 0) AS notice", f"{_ODDS} AS odds")
+    sizes = {r.notice: r["count"] for r in odds.groupBy("notice").count().collect()}
+    odds = odds.withColumn("weight", F.when(F.col("notice") == 1, 1 / sizes[1.0]).otherwise(1 / sizes[0.0]))
+    curve = Pipeline(stages=[
+        VectorAssembler(inputCols=["odds"], outputCol="at"), LogisticRegression(featuresCol="at", labelCol="notice", weightCol="weight", regParam=1e-3)])
+    fitted = curve.fit(odds).stages[-1]
+    return float(fitted.coefficients[0]), float(fitted.intercept)
+
+
+def train_families(docs: DataFrame, text_col: str = "text") -> LicenseFamilies:
     """Learn to tell licence families and other paragraphs apart."""
     spark = docs.sparkSession
-    notices = _wordings(spark).withColumnRenamed("wording", "paragraph").union(spark.createDataFrame([(UNKNOWN, t) for t in NOT_NOTICES], "family string, paragraph string"))
+    # The last wording of each family and a part of the others are held back for calibration.
+    notices = [(f, w, w == group[-1]) for f, group in WORDINGS.items() for w in group] + [(UNKNOWN, t, i % 2 == 1) for i, t in enumerate(NOT_NOTICES)]
+    notices = spark.createDataFrame(notices, "family string, paragraph string, held boolean")
     reworded = notices.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES)))).select("family", F.expr(
-        f"array_join(filter({_WORDS.format('paragraph')}, (w, i) -> copy = 0 or pmod(xxhash64(w, i, copy), 8) > 0), ' ')").alias("paragraph"))
+        f"array_join(filter({_WORDS.format('paragraph')}, (w, i) -> copy = 0 or pmod(xxhash64(w, i, copy), 8) > 0), ' ')").alias("paragraph"), "held")
     others = _sample(_paragraphs(docs, text_col, text_col).where("paragraph <> ''").select("paragraph"))
-    others = others.where(~F.lower("paragraph").rlike(_anchors())).select(F.lit(UNKNOWN).alias("family"), "paragraph")
+    others = others.where(~F.lower("paragraph").rlike(_anchors())).select(F.lit(UNKNOWN).alias("family"), "paragraph", F.expr("crc32(paragraph) % 4 = 0").alias("held"))
     names = "array(" + ", ".join(f"'{f}'" for f in (UNKNOWN, *WORDINGS)) + ")"
     examples = reworded.union(others).withColumn("label", F.expr(f"double(array_position({names}, family) - 1)"))
     examples = shared(examples.coalesce(1), "licence-examples")  # a few thousand short rows
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {_WORDS.format('paragraph')} AS words FROM __THIS__"),
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        CountVectorizer(inputCol="words", outputCol="word_counts", binary=True, vocabSize=1 << 14, minDF=3),
-        CountVectorizer(inputCol="pairs", outputCol="pair_counts", binary=True, vocabSize=1 << 14, minDF=3),
-        VectorAssembler(inputCols=["word_counts", "pair_counts"], outputCol="features"),
-        LogisticRegression(family="multinomial", regParam=1e-3, elasticNetParam=0.5, maxIter=30),
-    ]
-    return Pipeline(stages=stages).fit(examples)
+    return LicenseFamilies(_classifier().fit(examples), *_calibrate(examples))
 
 
-def find_licenses(docs: DataFrame, model: PipelineModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_licenses(docs: DataFrame, families: LicenseFamilies, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The licence notices among the paragraphs (lines) of all texts.
 
-    Returns ``doc_id``, ``line_no`` (from 0), ``family``, ``probability``,
-    ``similarity`` of it or its best part to the nearest wording of the family, and ``paragraph``. Null
+    A paragraph is unknown if its calibrated chance of being a notice is below one
+    half. Returns ``doc_id``, ``line_no`` (from 0), ``family``, ``probability`` (of
+    being a notice of that family), ``similarity`` of it or its best part to the
+    nearest wording of the family, and ``paragraph``. Null
     and empty texts have no notices; rows without an id or with one id are
     reported as they come. Other columns are ignored.
     """
     # Only paragraphs that could be confirmed are classified; this loses none.
     lines = _paragraphs(docs, id_col, text_col).where(F.lower("paragraph").rlike(_anchors()))
-    named = model.transform(lines).where("prediction > 0").select(
-        "doc_id", "line_no", "paragraph", "words", F.element_at(F.array(*map(F.lit, WORDINGS)), F.col("prediction").cast("int")).alias("family"),
-        F.array_max(vector_to_array("probability")).alias("probability"))
+    scored = families.classifier.transform(lines).withColumn("p", vector_to_array("probability"))
+    scored = scored.withColumn("notice", F.expr(f"1 / (1 + exp(-({families.slope!r}D * {_ODDS} + {families.offset!r}D)))")).where("notice >= 0.5")
+    scored = scored.withColumn("best", F.expr("array_max(slice(p, 2, size(p) - 1))"))
+    named = scored.select(
+        "doc_id", "line_no", "paragraph", "words", F.element_at(F.array(*map(F.lit, WORDINGS)), F.expr("int(array_position(slice(p, 2, size(p) - 1), best))")).alias("family"),
+        F.expr("notice * best / greatest(1 - p[0], best)").alias("probability"))
     known = _wordings(docs.sparkSession).groupBy("family").agg(F.collect_list(F.expr(_WORDS.format("wording"))).alias("wordings"))
     alike = "size(array_intersect({0}, w)) / size(array_union({0}, w))"
     whole = f"array_max(transform(wordings, w -> {alike.format('words')}))"

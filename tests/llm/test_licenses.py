@@ -62,3 +62,16 @@ def test_sample_is_that_of_all_paragraphs(spark, monkeypatch):
     assert {r.paragraph for r in licenses._sample(rows).collect()} == every
     copies = rows.limit(0).union(spark.range(1000).selectExpr("concat('p', id % 3)"))  # too few may pass the bound
     assert licenses._sample(copies).count() == 20
+
+
+def test_chance_of_a_notice_is_calibrated(spark):
+    filler = [(1000 + i, f"word{i} and the other{i} of that{i % 7}") for i in range(300)]
+    lines = ["This file is licensed under the BSD 3-Clause License", "Licensed under the old rules, the public license of the hall expired."]
+    df = spark.createDataFrame([*enumerate(lines), *filler], "doc_id long, text string")
+    families = train_families(df)
+    assert families.slope > 0
+    found = find_licenses(df, families).collect()
+    assert [(r.doc_id, r.family) for r in found] == [(0, "bsd")]
+    assert 0.5 <= found[0].probability <= 1
+    # With a curve that never rises to one half, every paragraph is unknown.
+    assert find_licenses(df, families._replace(slope=0.0, offset=-1.0)).count() == 0
