@@ -30,7 +30,9 @@ FEATURES = ("ipm_mean", "kemiskinan_mean", "ipm_trend", "kemiskinan_trend")
 
 
 #: Points that one task of a k-means step takes at least; each task returns a row for each start and cluster.
-STEP_POINTS = 50_000
+STEP_POINTS = 5_000
+#: Points that a k-means step compares with all centres at a time, few enough for the processor's cache.
+BLOCK_POINTS = 512
 
 
 class ClusteringError(ValueError):
@@ -101,55 +103,85 @@ def _kmeanspp_init(points: DataFrame, key: str, k: int, seed: int, n_init: int,
     The first centre is a uniform draw; each next centre is drawn with
     probability proportional to the squared distance to the nearest centre
     chosen so far, using an exponential race (the smallest -ln(u) / D^2
-    wins), which is exact and needs only a min-by aggregate per start.
+    wins), which is exact: each task returns its winner for each start.
     """
-    centres = [[] for _ in range(n_init)]
+    centres: list = [[] for _ in range(n_init)]
     for step in range(k):
-        races = []
-        for s in range(n_init):
-            u = _uniform_sql(key, seed, s, step)
-            if step == 0:
-                order = f"named_struct('r', -ln({u}), 'k', `{key}`)"
-            else:
-                # Points already chosen (distance 0) cannot be drawn again.
-                d2 = f"({_nearest_sql('z', centres[s], dims)}).d"
-                order = f"CASE WHEN {d2} > 0 THEN named_struct('r', -ln({u}) / {d2}, 'k', `{key}`) END"
-            races.append(f"min_by(z, {order}) AS c{s}")
-        row = points.selectExpr(*races).first()
-        for s in range(n_init):
-            c = row[f"c{s}"]
-            if c is None:
-                raise ClusteringError(f"fewer than {k} distinct profiles to cluster")
-            centres[s].append(list(c))
+        chosen = np.array(centres).reshape(n_init, step, dims)
+
+        def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            winners: dict = {}
+            for batch in batches:
+                x, u = (batch.column(c).flatten().to_numpy(zero_copy_only=False).reshape(-1, n) for c, n in (("z", dims), ("u", n_init)))
+                for s in range(n_init if len(x) else 0):
+                    d2 = np.min([((x - c) ** 2).sum(1) for c in chosen[s]], axis=0) if step else np.ones(len(x))
+                    # Points already chosen (distance 0) cannot be drawn again.
+                    r = np.divide(-np.log(u[:, s]), d2, out=np.full(len(x), np.inf), where=d2 > 0)
+                    i = r.argmin()
+                    if r[i] < np.inf:
+                        winners[s] = min(winners.get(s, (np.inf, [])), (float(r[i]), x[i].tolist()))
+            columns = [list(winners), [r for r, _ in winners.values()], [z for _, z in winners.values()]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.float64(), pa.list_(pa.float64())))], ["s", "r", "z"])
+
+        draws = ", ".join(_uniform_sql(key, seed, s, step) for s in range(n_init))
+        best: dict = {}
+        for row in points.selectExpr("z", f"array({draws}) AS u").mapInArrow(race, "s long, r double, z array<double>").collect():
+            best[row.s] = min(best.get(row.s, (np.inf, [])), (row.r, row.z))
+        if len(best) < n_init:
+            raise ClusteringError(f"fewer than {k} distinct profiles to cluster")
+        for s, (_, z) in best.items():
+            centres[s].append(z)
     return centres
 
 
-def _lloyd_step(points: DataFrame, centres: dict, dims: int):
+def _pack(z: DataFrame, dims: int) -> DataFrame:
+    """The coordinates of all points, spread evenly and packed into blocks of
+    bytes, so that a step over them reads no single rows."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column("z").flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+            blocks = [np.ascontiguousarray(x[i : i + BLOCK_POINTS].T).tobytes() for i in range(0, len(x), BLOCK_POINTS)]
+            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.binary())], ["block"])
+
+    tasks = min(z.count() // STEP_POINTS, z.sparkSession.sparkContext.defaultParallelism)
+    return materialize(z.select("z").repartition(max(1, tasks)).mapInArrow(pack, "block binary"))
+
+
+def _lloyd_step(blocks: DataFrame, centres: dict, dims: int):
     """One assignment and update for each active start, in one job.
 
     Each task returns its sums, at most one row for each start and cluster.
     Starts may have different numbers of centres. Returns {start: {cluster:
     (count, sums, sse)}}.
     """
-    active = sorted(centres)
-    table = np.full((len(active), max(map(len, centres.values())), dims), np.inf)
-    for row, s in zip(table, active):
-        row[: len(centres[s])] = centres[s]
+    # Starts with more centres come first: those with a centre j are the first having[j].
+    active = sorted(centres, key=lambda s: -len(centres[s]))
+    having = [sum(len(c) > j for c in centres.values()) for j in range(len(centres[active[0]]))]
+    table = [np.array([centres[s][j] for s in active[:n]]) for j, n in enumerate(having)]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((*table.shape[:2], dims + 2))
-        for batch in batches:
-            x = batch.column("z").flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
-            for sums, start in zip(total, table):
-                d = ((x[:, None, :] - start) ** 2).sum(2)
-                j = d.argmin(1)
-                for i, weight in enumerate((None, d.min(1), *x.T)):
-                    sums[:, i] += np.bincount(j, weight, len(start))
+        total = np.zeros((len(active), len(table), dims + 2))
+        for block in (b for batch in batches for b in batch.column("block").to_pylist()):
+            x = np.frombuffer(block).reshape(dims, -1)
+            weights = np.vstack([np.ones(x.shape[1]), x]).T
+            best = np.full((len(active), x.shape[1]), np.inf)
+            near = np.zeros(best.shape, np.int8 if len(table) < 128 else np.int64)
+            for j, c in enumerate(table):
+                d = (x[0] - c[:, :1]) ** 2
+                for i in range(1, dims):
+                    d += (x[i] - c[:, i : i + 1]) ** 2
+                np.copyto(near[: len(c)], j, where=d < best[: len(c)])
+                np.minimum(best[: len(c)], d, out=best[: len(c)])
+            for j, n in enumerate(having):
+                member = (near[:n] == j).astype(float)
+                total[:n, j, [0, *range(2, dims + 2)]] += member @ weights
+                total[:n, j, 1] += np.einsum("sp,sp->s", member, best[:n])
         s, j = np.nonzero(total[:, :, 0])
         yield pa.RecordBatch.from_arrays([pa.array(s), pa.array(j), pa.array(total[s, j].tolist(), pa.list_(pa.float64()))], ["s", "j", "sums"])
 
     sums: dict = {}
-    for r in points.select("z").mapInArrow(add_up, "s long, j long, sums array<double>").collect():
+    for r in blocks.mapInArrow(add_up, "s long, j long, sums array<double>").collect():
         sums[r.s, r.j] = sums.get((r.s, r.j), 0) + np.array(r.sums)
     out: dict = {s: {} for s in active}
     for (s, j), (count, sse, *x) in sums.items():
@@ -176,15 +208,15 @@ def kmeans_fits(z: DataFrame, key: str, ks: tuple[int, ...], seed: int = 42, n_i
     is given up, as both end alike. A best start that still moves after ``max_iter``
     steps is returned with a warning.
     """
-    z = z.coalesce(max(1, z.count() // STEP_POINTS))
     # The draws fail with ClusteringError when there are fewer distinct points than clusters.
     # A start for fewer clusters begins with the same draws.
     drawn = _kmeanspp_init(z, key, max(ks), seed, n_init, dims)
     active = {(k, s): centres[:k] for k in ks for s, centres in enumerate(drawn)}
+    blocks = _pack(z, dims)
     ended: dict = {}
     met: dict = {}
     for n in range(1, max_iter + 1):
-        step = _lloyd_step(z, active, dims)
+        step = _lloyd_step(blocks, active, dims)
         for s in list(active):
             active[s], largest, sse, full = _advance(step[s], active[s], s[0])
             state = s[0], tuple(sorted(tuple(round(x, 9) + 0.0 for x in c) for c in active[s]))
@@ -194,6 +226,7 @@ def kmeans_fits(z: DataFrame, key: str, ks: tuple[int, ...], seed: int = 42, n_i
                 del active[s]
         if not active:
             break
+    blocks.unpersist()
     best = {}
     for k in ks:
         usable = [(sse, s) for s, (_, sse, full, _) in ended.items() if full and s[0] == k]
@@ -222,7 +255,7 @@ def compare_cluster_counts(z: DataFrame, ks: tuple[int, ...] = tuple(range(2, 9)
     """
     z = materialize(z)
     fits = kmeans_fits(z, cols.key, (1, *ks), s.seed, s.n_init, s.max_iter)
-    groups = _lloyd_step(z, {k: centres for k, (centres, _) in fits.items()}, dims)
+    groups = _lloyd_step(_pack(z, dims), {k: centres for k, (centres, _) in fits.items()}, dims)
     total = fits[1][1]
     rows = [(k, j, int(count), [x / count for x in sums], sse, 1 - sum(g[2] for g in groups[k].values()) / total)
             for k in ks for j, (count, sums, sse) in sorted(groups[k].items())]

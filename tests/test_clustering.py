@@ -1,6 +1,7 @@
 """Properties of the tiers on the smallest tables: k non-empty groups,
 every profile nearest its own group's centroid, ranks by score, counts."""
 
+import numpy as np
 import pytest
 
 from panelatlas.operators import cluster
@@ -64,6 +65,21 @@ def test_best_start_is_a_fixed_point_and_unsettled_ones_are_reported(spark):
         cluster.kmeans_fit(z, "geo_name_clean", n_init=2, max_iter=1)
 
 
+def test_step_over_starts_of_different_sizes_uses_all_tasks(spark):
+    points = [[float(i % 97), float(i % 89), float(i * i % 83), float(i % 7)] for i in range(20_000)]
+    z = spark.createDataFrame([(p,) for p in points], "z array<double>").coalesce(1)
+    blocks = cluster._pack(z, 4)
+    assert blocks.rdd.getNumPartitions() == 4
+    starts = {"a": points[:3], "b": points[100:105], "c": points[50:51]}
+    x = np.array(points)
+    for s, groups in cluster._lloyd_step(blocks, starts, 4).items():
+        d = ((x[:, None] - np.array(starts[s])) ** 2).sum(2)
+        for j, (count, sums, sse) in groups.items():
+            members = d.argmin(1) == j
+            assert count == members.sum() and sums == pytest.approx(x[members].sum(0)) and sse == pytest.approx(d[members, j].sum())
+        assert sum(g[0] for g in groups.values()) == len(points)
+
+
 def test_cluster_counts_compare_valid_clusterings(spark):
     points = {f"P{i}": [float(i % 7), float(i % 5), float(i * i % 11), 0.0] for i in range(60)}
     z = spark.createDataFrame(list(points.items()), "geo_name_clean string, z array<double>")
