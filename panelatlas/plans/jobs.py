@@ -48,6 +48,12 @@ def _prepared(spark, tables_dir, s):
     return prep.prepare_panel(inp.panel, bnd.load_boundaries(inp.features), s)
 
 
+def _measured(spark, tables_dir, s):
+    """The processed panel with only the columns that measures need."""
+    inp = _inputs(spark, tables_dir)
+    return prep.prepare_panel(inp.panel, bnd.load_boundaries(inp.features), s, columns=prep.measured_columns(s))
+
+
 def _matched(spark, tables_dir):
     inp = _inputs(spark, tables_dir)
     return prep.matched_rows(inp.panel, bnd.load_boundaries(inp.features), IMPUTE)
@@ -283,7 +289,7 @@ def entity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def entity_profile_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region profiles over the imputed panel."""
-    return profile.entity_profile(_prepared(spark, tables_dir, IMPUTE))
+    return profile.entity_profile(_measured(spark, tables_dir, IMPUTE))
 
 
 def complete_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,7 +303,7 @@ def imputation_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = _inputs(spark, tables_dir)
     loaded = bnd.load_boundaries(inp.features)
     kept = _kept_profiles(spark, tables_dir)
-    imputed = profile.entity_profile(prep.prepare_panel(inp.panel, loaded, IMPUTE))
+    imputed = profile.entity_profile(prep.prepare_panel(inp.panel, loaded, IMPUTE, columns=prep.measured_columns(IMPUTE)))
     return profile.imputation_effect(kept, imputed)
 
 
@@ -329,7 +335,7 @@ def nest_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highest and lowest HDI and highest poverty by latest value."""
-    return report.extremes(profile.entity_profile(_prepared(spark, tables_dir, IMPUTE)))
+    return report.extremes(profile.entity_profile(_measured(spark, tables_dir, IMPUTE)))
 
 
 def features_without_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,13 +351,13 @@ def features_without_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _z(spark, tables_dir):
-    prof = profile.complete_cases(profile.entity_profile(_prepared(spark, tables_dir, IMPUTE)))
+    prof = profile.complete_cases(profile.entity_profile(_measured(spark, tables_dir, IMPUTE)))
     return cluster.standardize(cluster.assemble_features(prof))
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four clustering features of each complete profile."""
-    prof = profile.complete_cases(profile.entity_profile(_prepared(spark, tables_dir, IMPUTE)))
+    prof = profile.complete_cases(profile.entity_profile(_measured(spark, tables_dir, IMPUTE)))
     return cluster.assemble_features(prof)
 
 
@@ -372,7 +378,7 @@ def kmeans_quantile_init(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every imputed profile with its cluster number."""
-    seg = segment_regions(_prepared(spark, tables_dir, IMPUTE), IMPUTE)
+    seg = segment_regions(_measured(spark, tables_dir, IMPUTE), IMPUTE)
     return cluster.attach_clusters(seg.profiles, seg.assigned)
 
 
@@ -380,7 +386,7 @@ def _segment(spark, tables_dir, s):
     # Kept-panel profiles need no positions, so the ordering shuffle is skipped.
     if s.missing == "keep":
         return segment_profiles(_kept_profiles(spark, tables_dir), s)
-    return segment_regions(_prepared(spark, tables_dir, s), s)
+    return segment_regions(_measured(spark, tables_dir, s), s)
 
 
 def segment_regions_exclude(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -416,7 +422,7 @@ def tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _run(spark, tables_dir, s):
     inp = _inputs(spark, tables_dir)
     loaded = materialize(bnd.load_boundaries(inp.features))
-    processed = materialize(prep.prepare_panel(inp.panel, loaded, s))
+    processed = materialize(prep.prepare_panel(inp.panel, loaded, s, columns=prep.measured_columns(s)))
     tiers = materialize(tier_output(segment_regions(processed, s), s))
     return loaded, processed, tiers
 
@@ -518,7 +524,7 @@ def find_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regions of high or low poverty among neighbours of high or low poverty."""
     inp = _inputs(spark, tables_dir)
     loaded = bnd.load_boundaries(inp.features)
-    profiles = profile.entity_profile(prep.prepare_panel(inp.panel, loaded, IMPUTE))
+    profiles = profile.entity_profile(prep.prepare_panel(inp.panel, loaded, IMPUTE, columns=prep.measured_columns(IMPUTE)))
     return hotspots.find_hotspots(keys.feature_key(loaded), profiles)
 
 
@@ -552,7 +558,7 @@ def tier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = _inputs(spark, tables_dir)
     loaded = materialize(bnd.load_boundaries(inp.features))
     earlier = inp.panel.where(F.col("received_at") < F.lit(RECENT).cast("timestamp"))
-    before, after = (tier_output(segment_regions(prep.prepare_panel(panel, loaded, IMPUTE), IMPUTE), IMPUTE) for panel in (earlier, inp.panel))
+    before, after = (tier_output(segment_regions(prep.prepare_panel(panel, loaded, IMPUTE, columns=prep.measured_columns(IMPUTE)), IMPUTE), IMPUTE) for panel in (earlier, inp.panel))
     return segment.tier_changes(before, after, IMPUTE)
 
 

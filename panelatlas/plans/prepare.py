@@ -24,6 +24,12 @@ def processed_columns(s: Settings, passthrough=PASSTHROUGH) -> list[str]:
     return [c.row_id, c.key, "pos", c.label, c.name, c.label_clean, c.time, *c.metrics, *passthrough]
 
 
+def measured_columns(s: Settings) -> list[str]:
+    """The columns that profiles, series and statistics are computed from."""
+    c = s.cols
+    return [c.key, "pos", c.label, c.time, *c.metrics]
+
+
 def matched_rows(raw_panel: DataFrame, loaded: DataFrame, s: Settings = IMPUTE) -> DataFrame:
     """Parsed, name-cleaned panel rows that match a usable feature."""
     return keep_matched(normalize_names(ingest_panel(raw_panel, s.cols), s.cols), loaded, s.cols)
@@ -36,16 +42,18 @@ def interpolated_panel(raw_panel: DataFrame, loaded: DataFrame, s: Settings = IM
 
 
 def prepare_panel(raw_panel: DataFrame, loaded: DataFrame, s: Settings = IMPUTE,
-                  passthrough=PASSTHROUGH, medians: dict | None = None) -> DataFrame:
+                  passthrough=PASSTHROUGH, medians: dict | None = None, columns: list[str] | None = None) -> DataFrame:
     """The processed panel with numeric indicators.
 
     Keep variant (``s.missing == "keep"``): matched rows with ``pos`` and
     missing values left null. Impute variant: gaps interpolated within each
     region, then the remaining nulls filled with the global median of the
     interpolated rows (exact unless ``s.median == "approx"``). The impute
-    variant runs the median jobs eagerly on a persisted copy.
+    variant runs the median jobs eagerly on a persisted copy. ``columns``
+    limits the result, and with it what is shuffled and persisted, to those a
+    caller reads; see :func:`measured_columns`.
     """
-    cols = processed_columns(s, passthrough)
+    cols = columns or processed_columns(s, passthrough)
     if s.missing == "keep":
         ordered = order_and_fill(matched_rows(raw_panel, loaded, s), s.cols, (), s.block_rows)
         return ordered.select(*cols)

@@ -10,7 +10,7 @@ from panelatlas.operators.cluster import ClusteringError
 from panelatlas.operators.profile import entity_profile
 from panelatlas.operators.report import nest_series, summary_stats
 from panelatlas.plans.dashboard import count_written, refresh_dashboard
-from panelatlas.plans.prepare import prepare_panel
+from panelatlas.plans.prepare import measured_columns, prepare_panel
 from panelatlas.plans.segment import segment_regions
 from panelatlas.settings import IMPUTE, KEEP, KEEP_STRICT
 from panelatlas.sources.boundaries import load_boundaries
@@ -51,6 +51,12 @@ def test_imputation(inputs, loaded):
     assert imp[1].ipm == 84  # observed values never change
 
 
+def test_measures_need_no_other_columns(inputs, loaded):
+    narrow = prepare_panel(inputs.panel, loaded, IMPUTE, columns=measured_columns(IMPUTE))
+    assert narrow.columns == ["geo_name_clean", "pos", "wilayah", "tahun", "ipm", "kemiskinan"]
+    assert by_key(entity_profile(narrow)) == by_key(entity_profile(prepare_panel(inputs.panel, loaded, IMPUTE)))
+
+
 def test_kept_profiles(inputs, loaded):
     p = by_key(entity_profile(prepare_panel(inputs.panel, loaded, KEEP)))
     assert (p["ALFA"].ipm_mean, p["ALFA"].ipm_latest, p["ALFA"].ipm_trend) == (82, 84, 4)
