@@ -4,14 +4,13 @@ Later steps depend on the order of a region's rows: year ascending, null
 years last, then file order (``row_id``). The position ``pos`` numbers the
 rows 1..n in that order, and interpolation treats rows as equally spaced.
 
-A window partitioned by region would put every row of a region in one task,
-and one region may hold a large share of the panel. Instead the rows of a
-region are cut into segments (region, year, row_id block): segments are
-contiguous in series order and hold at most ``block_rows`` rows each. One
-shuffle by segment computes positions and nearest observations inside each
-segment; a per-segment summary, far smaller than the panel, carries offsets
-and the nearest observations across segment borders, and is joined back on
-the segment key, which the rows are already partitioned by.
+One shuffle by region and windows along it do for all regions of at most
+``block_rows`` rows. A region with more, which may hold a large share of the
+panel, would keep one task busy, so its rows are cut into segments (region, year,
+row_id block): segments are contiguous in series order and hold at most
+``block_rows`` rows each. A summary of these segments carries offsets and the
+nearest observations across their borders, and is joined back on the segment.
+There are few such regions, so the summary is small.
 
 Expressions are written as SQL text, so a plan costs a few calls to build
 whatever the number of metrics.
@@ -29,11 +28,19 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
+def crowded_keys(counts: DataFrame, block_rows: int) -> list[str]:
+    """The keys of more than ``block_rows`` rows, by a table of (key, n) that may
+    hold a key several times. They are fewer than the panel has blocks of rows."""
+    totals = counts.groupBy(F.coalesce("key", F.lit("")).alias("key")).agg(F.sum("n").alias("n"))
+    return [r.key for r in totals.where(F.col("n") > block_rows).select("key").collect()]
+
+
 def order_and_fill(
     matched: DataFrame,
     cols: Columns = Columns(),
     fill: tuple[str, ...] = (),
     block_rows: int = 1 << 20,
+    crowded: list[str] | None = None,
 ) -> DataFrame:
     """Add ``pos`` to every row and interpolate the ``fill`` metrics.
 
@@ -42,29 +49,34 @@ def order_and_fill(
     observed values v0 at p0 and v1 at p1 becomes
     v0 + (v1 - v0) / (p1 - p0) * (pos - p0); nulls before the first or after
     the last observation take the nearest observed value; a region without
-    observations keeps its nulls. Observed values never change.
+    observations keeps its nulls. Observed values never change. ``crowded`` may
+    name the regions of more than ``block_rows`` rows when they are known.
     """
+    if crowded is None:
+        crowded = crowded_keys(matched.groupBy(F.col(cols.key).alias("key")).agg(F.count("*").alias("n")), block_rows)
     rid, t = _q(cols.row_id), _q(cols.time)
     # Null keys form their own region: (_k, _kn) is a join-safe form of the key.
     key = "_k, _kn"
     seg_cols = ["_k", "_kn", "_tn", "_t", "_blk"]
     seg = ", ".join(seg_cols)
     original = matched.columns
-    df = matched.selectExpr(
+    df = matched.withColumn("_big", F.coalesce(cols.key, F.lit("")).isin(crowded) if crowded else F.lit(False))
+    df = df.selectExpr(
         "*", f"coalesce({_q(cols.key)}, '') AS _k", f"{_q(cols.key)} IS NULL AS _kn",
-        f"{t} IS NULL AS _tn", f"coalesce({t}, 0) AS _t", f"{rid} div {int(block_rows)} AS _blk"
+        f"_big AND {t} IS NULL AS _tn", f"if(_big, coalesce({t}, 0), 0) AS _t", f"if(_big, {rid} div {int(block_rows)}, 0) AS _blk"
     )
-    df = df.selectExpr("*", f"row_number() OVER (PARTITION BY {seg} ORDER BY {rid}) AS _lrn")
+    up = f"PARTITION BY {seg} ORDER BY {t} IS NULL, {t}, {rid}"
+    down = f"PARTITION BY {seg} ORDER BY {t} IS NULL DESC, {t} DESC, {rid} DESC"
+    df = df.selectExpr("*", f"row_number() OVER ({up}) AS _lrn")
     obs = {m: f"CASE WHEN {_q(m)} IS NOT NULL THEN named_struct('p', _lrn, 'v', {_q(m)}) END"
            for m in fill}
     if fill:
-        up = f"PARTITION BY {seg} ORDER BY {rid} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-        down = f"PARTITION BY {seg} ORDER BY {rid} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-        df = df.selectExpr("*", *[f"last({o}, true) OVER ({up}) AS _up_{m}" for m, o in obs.items()])
-        df = df.selectExpr("*", *[f"last({o}, true) OVER ({down}) AS _dn_{m}" for m, o in obs.items()])
+        so_far = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+        df = df.selectExpr("*", *[f"last({o}, true) OVER ({up} {so_far}) AS _up_{m}" for m, o in obs.items()])
+        df = df.selectExpr("*", *[f"last({o}, true) OVER ({down} {so_far}) AS _dn_{m}" for m, o in obs.items()])
 
-    # Per-segment summary: row count and first and last observation.
-    summary = df.groupBy(*seg_cols).agg(
+    # Summary of the crowded regions' segments: row count and first and last observation.
+    summary = df.where("_big").groupBy(*seg_cols).agg(
         F.expr("count(1) AS _n"),
         *[F.expr(f"min({o}) AS _first_{m}") for m, o in obs.items()],
         *[F.expr(f"max({o}) AS _last_{m}") for m, o in obs.items()],
@@ -87,7 +99,11 @@ def order_and_fill(
             *[f"last({glob(f'_first_{m}')}, true) OVER ({after}) AS _nx_{m}" for m in fill],
         )
         carry += [f"_pv_{m}" for m in fill] + [f"_nx_{m}" for m in fill]
-    out = df.join(summary.select(*seg_cols, *carry), seg_cols)
+    if crowded:
+        out = df.join(summary.select(*seg_cols, *carry), seg_cols, "left").withColumn("_off", F.coalesce("_off", F.lit(0)))
+    else:
+        nothing = "CAST(NULL AS struct<p: bigint, v: double>)"
+        out = df.selectExpr("*", "0L AS _off", *[f"{nothing} AS {c}" for c in carry[1:]])
 
     exprs = []
     for c in original:

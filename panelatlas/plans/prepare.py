@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelatlas.functions.names import clean_name
 from panelatlas.functions.numbers import decimal_text
 from panelatlas.operators.keys import normalize_names
 from panelatlas.operators.median import fill_with, global_medians
 from panelatlas.operators.reconcile import keep_matched
-from panelatlas.operators.series import order_and_fill
+from panelatlas.operators.series import crowded_keys, order_and_fill
 from panelatlas.session import hold
 from panelatlas.settings import IMPUTE, Settings
 from panelatlas.sources.panel import ingest_panel
@@ -35,10 +36,15 @@ def matched_rows(raw_panel: DataFrame, loaded: DataFrame, s: Settings = IMPUTE)
     return keep_matched(normalize_names(ingest_panel(raw_panel, s.cols), s.cols), loaded, s.cols)
 
 
+def _ordered(raw_panel: DataFrame, loaded: DataFrame, s: Settings, fill: tuple[str, ...]) -> DataFrame:
+    # Rows are counted by the names as delivered, so that each name is cleaned once.
+    names = raw_panel.groupBy(s.cols.name).agg(F.count("*").alias("n")).select(clean_name(s.cols.name).alias("key"), "n")
+    return order_and_fill(matched_rows(raw_panel, loaded, s), s.cols, fill, s.block_rows, crowded_keys(names, s.block_rows))
+
+
 def interpolated_panel(raw_panel: DataFrame, loaded: DataFrame, s: Settings = IMPUTE) -> DataFrame:
     """Matched rows with positions and gaps interpolated along each region."""
-    return order_and_fill(matched_rows(raw_panel, loaded, s), s.cols, tuple(s.cols.metrics),
-                          s.block_rows)
+    return _ordered(raw_panel, loaded, s, tuple(s.cols.metrics))
 
 
 def prepare_panel(raw_panel: DataFrame, loaded: DataFrame, s: Settings = IMPUTE,
@@ -55,8 +61,7 @@ def prepare_panel(raw_panel: DataFrame, loaded: DataFrame, s: Settings = IMPUTE,
     """
     cols = columns or processed_columns(s, passthrough)
     if s.missing == "keep":
-        ordered = order_and_fill(matched_rows(raw_panel, loaded, s), s.cols, (), s.block_rows)
-        return ordered.select(*cols)
+        return _ordered(raw_panel, loaded, s, ()).select(*cols)
     interp = interpolated_panel(raw_panel, loaded, s).select(*cols)
     if medians is None:
         # Persisted lazily: the first median job computes and caches it.

@@ -74,3 +74,9 @@ def test_segments_match_direct_computation(spark, seed, block):
         assert gp == pos
         for x, y in ((ga, a), (gb, b)):
             assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_regions_of_usual_size_are_shuffled_once(spark):
+    df = spark.createDataFrame(random_rows(5), "row_id bigint, geo_name_clean string, tahun int, ipm double, kemiskinan double")
+    plan = order_and_fill(df, COLS, ("ipm", "kemiskinan"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
