@@ -72,3 +72,10 @@ def test_text_beside_the_object_is_invalid(spark):
     rows = [(1, 1, good), (2, 1, good + " trailing"), (3, 1, f"{good} {good}"), (4, 1, f"{good}, {good}"), (5, 1, "")]
     got = parse_features(spark.createDataFrame(rows, "feature_id long, collection_id int, feature_json string")).collect()
     assert {r.feature_id: r.problem for r in got} == {1: None, 2: "invalid_json", 3: "invalid_json", 4: "invalid_json", 5: "invalid_json"}
+
+
+def test_conditions_on_features_do_not_parse_them_again(spark):
+    features = spark.createDataFrame([(1, 1, '{"properties": {"name": "A"}}')], "feature_id long, collection_id int, feature_json string")
+    named = load_boundaries(features).where("name IS NOT NULL").select("name")
+    assert named._jdf.queryExecution().executedPlan().toString().count("parseJson") == 1
+    assert [r.name for r in named.collect()] == ["A"]
