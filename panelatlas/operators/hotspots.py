@@ -2,7 +2,7 @@
 
 Points lie on the unit sphere, where the straight distance between two of them
 orders them as the great-circle distance does. Space is cut into cubes; a point's
-neighbours within one cube's width are all in the 27 cubes around it. Points that
+neighbours within half a cube's width are all in the 8 cubes nearest to it. Points that
 find enough of them there are done, the others try again with wider cubes, so
 crowded places never look far and lonely ones still find everybody.
 """
@@ -40,11 +40,15 @@ def nearest_features(points: DataFrame, k: int = 8) -> DataFrame:
     width = max(max((extent[c] or 0) for c in ("px", "py", "pz")) / math.sqrt(max(extent.n, 1)), 1e-6)
     open_, found = points, []
     while True:
-        def cube(prefix: str = "") -> list:
-            return [F.floor(F.col(f"{prefix}{c}") / width).alias(f"c{c}") for c in ("px", "py", "pz")]
-
-        near = "explode(flatten(transform(sequence(-1, 1), a -> flatten(transform(sequence(-1, 1), b -> transform(sequence(-1, 1), c -> struct(cpx + a AS cpx, cpy + b AS cpy, cpz + c AS cpz)))))))"
-        around = open_.select("*", *cube()).withColumn("_c", F.expr(near)).select("feature_id", "px", "py", "pz", "_c.*")
+        def cube() -> list:
+            return [F.floor(F.floor(F.col(c) / width) / 2).alias(f"c{c}") for c in ("px", "py", "pz")]
+
+        # In each direction the own cube and the one beyond its nearer side.
+        sides = {f"_{c}": F.array(at, at + F.when(F.pmod(F.floor(F.col(c) / width), F.lit(2)) == 0, -1).otherwise(1)) for c, at in zip(("px", "py", "pz"), cube())}
+        around = open_.withColumns(sides)
+        for c in ("px", "py", "pz"):
+            around = around.withColumn(f"c{c}", F.explode(f"_{c}")).drop(f"_{c}")
+        around = around.select("feature_id", "px", "py", "pz", "cpx", "cpy", "cpz")
         others = known.select(*cube(), F.col("feature_id").alias("other"), F.col("value").alias("other_value"), *[F.col(c).alias(f"o{c}") for c in ("px", "py", "pz")])
         pairs = around.join(others, ["cpx", "cpy", "cpz"]).where("feature_id <> other")
         pairs = pairs.withColumn("d2", F.expr("power(px - opx, 2) + power(py - opy, 2) + power(pz - opz, 2)"))
@@ -74,7 +78,9 @@ def find_hotspots(features: DataFrame, profiles: DataFrame, measure: str = "kemi
     as in ``high-high``. A lone feature has neither mean nor kind.
     """
     values = profiles.select(F.col(key).alias("name_clean"), F.col(measure).alias("value")).where("value IS NOT NULL")
-    points = materialize(feature_points(features.join(values, "name_clean")).select("feature_id", "value", "px", "py", "pz"), reliable=True)
+    # Geometries become points before the join, which then moves no shapes.
+    placed = feature_points(features.select("feature_id", "name_clean", "feature_json")).drop("feature_json")
+    points = materialize(placed.join(values, "name_clean").select("feature_id", "value", "px", "py", "pz"), reliable=True)
     mean = points.agg(F.avg("value")).first()[0] or 0.0
     near = nearest_features(points, k).groupBy("feature_id").agg(
         F.expr("transform(sort_array(collect_list(struct(rank, other))), n -> n.other)").alias("neighbours"), F.avg("other_value").alias("neighbour_mean"))
