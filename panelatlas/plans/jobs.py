@@ -419,9 +419,12 @@ def tier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Exports
 
 
-def _run(spark, tables_dir, s):
+def _run(spark, tables_dir, s, shapes=False):
+    """Features, processed panel and tiers; with ``shapes`` the features are kept
+    whole for the map, otherwise only their names are read."""
     inp = _inputs(spark, tables_dir)
-    loaded = materialize(bnd.load_boundaries(inp.features))
+    loaded = bnd.load_boundaries(inp.features)
+    loaded = materialize(loaded if shapes else loaded.select("name"))
     processed = materialize(prep.prepare_panel(inp.panel, loaded, s, columns=prep.measured_columns(s)))
     tiers = materialize(tier_output(segment_regions(processed, s), s))
     return loaded, processed, tiers
@@ -441,7 +444,7 @@ def export_cluster_summary_keep(spark: SparkSession, tables_dir: str) -> DataFra
 
 def export_enriched_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boundary features with tiers and rounded measures in their properties."""
-    loaded, _, tiers = _run(spark, tables_dir, IMPUTE)
+    loaded, _, tiers = _run(spark, tables_dir, IMPUTE, shapes=True)
     collections = _inputs(spark, tables_dir).collections
     return _written(spark, enrich_boundaries(loaded, tiers, IMPUTE), "clustered-geojson",
                     lambda df, path: sinks.write_feature_collections(df, collections, path))
@@ -449,7 +452,7 @@ def export_enriched_boundaries(spark: SparkSession, tables_dir: str) -> DataFram
 
 def export_enriched_boundaries_keep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boundary features enriched from the kept panel's tiers."""
-    loaded, _, tiers = _run(spark, tables_dir, KEEP)
+    loaded, _, tiers = _run(spark, tables_dir, KEEP, shapes=True)
     collections = _inputs(spark, tables_dir).collections
     return _written(spark, enrich_boundaries(loaded, tiers, KEEP), "clustered-geojson-keep",
                     lambda df, path: sinks.write_feature_collections(df, collections, path))
@@ -514,7 +517,7 @@ def compare_cluster_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tiered map cut into web map tiles, one FeatureCollection per tile."""
-    loaded, _, tiers = _run(spark, tables_dir, IMPUTE)
+    loaded, _, tiers = _run(spark, tables_dir, IMPUTE, shapes=True)
     tiled = _written(spark, map_tiles(enrich_boundaries(loaded, tiers, IMPUTE)), "map-tiles", sinks.write_map_tiles)
     properties = F.from_json("feature_json", "properties struct<cluster: string, cluster_color: string>").getField("properties")
     return tiled.select("x", "y", "feature_id", properties.getField("cluster").alias("cluster"), properties.getField("cluster_color").alias("cluster_color"))
