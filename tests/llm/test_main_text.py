@@ -39,6 +39,17 @@ def test_templates_go_whatever_the_partitions(spark):
         assert got == {i: "\n".join(a) for i, a in articles.items()}
 
 
+def test_pages_that_mark_an_article_are_compared(spark):
+    """Only a part of each article is marked, and all articles have one marked line in common."""
+    page = "<div>A site's name and slogan</div><div>{0}</div><article><p>In short</p><p>{1}</p></article><div>All rights reserved</div>"
+    rows = [(i, f"http://x.org/{i:02}", page.format(f"Report {i}", f"Its text {i * i}")) for i in range(9)]
+    rows += [(1, *rows[1][1:]), (50, "http://alone.org/", page.format("Title", "Text"))]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    want = [(i, f"Report {i}\nIn short\nIts text {i * i}") for i in (0, 1, 1, *range(2, 9))] + [(50, "In short\nText")]
+    for partitions in (1, 5):
+        assert sorted((r.page_id, r.text) for r in extract_main_text(df.repartition(partitions)).collect()) == want
+
+
 def test_stray_tags_take_little_time():
     start = time.process_time()
     assert [x.text for x in page_lines("<div>" * 40_000 + "a" + "</p>" * 40_000 + "b")] == ["a", "b"]
