@@ -53,3 +53,10 @@ def test_two_roundings(spark, x, trend, export):
 def test_decimal_text(spark, x, text):
     assert spark.range(1).select(decimal_text(F.lit(x)).alias("s")).first().s == text
     assert float(text) == x
+
+
+def test_white_space_of_all_kinds(spark):
+    """Control characters and spaces beyond ASCII, made up for the test, around plain texts."""
+    around = ["", " ", "  ", "\n", "\t ", "\u00a0", "\u0085", "\u2003", "\u001c"]
+    df = spark.createDataFrame([(f"{a}70.5{b}", f"{a}Kota{c}Palu{b}") for a in around for b in around for c in around[1:]], "n string, k string")
+    assert {tuple(r) for r in df.select(parse_decimal("n"), clean_name("k")).collect()} == {(70.5, "PALU")}
