@@ -5,12 +5,12 @@ years last, then file order (``row_id``). The position ``pos`` numbers the
 rows 1..n in that order, and interpolation treats rows as equally spaced.
 
 One shuffle by region and windows along it do for all regions of at most
-``block_rows`` rows. A region with more, which may hold a large share of the
+``block_rows`` rows; rows that a join has already brought together by region need none. A region with more, which may hold a large share of the
 panel, would keep one task busy, so its rows are cut into segments (region, year,
 row_id block): segments are contiguous in series order and hold at most
 ``block_rows`` rows each. A summary of these segments carries offsets and the
 nearest observations across their borders, and is joined back on the segment.
-There are few such regions, so the summary is small.
+There are few such regions, so the summary is small, and only their rows are joined.
 
 Expressions are written as SQL text, so a plan costs a few calls to build
 whatever the number of metrics.
@@ -54,17 +54,28 @@ def order_and_fill(
     """
     if crowded is None:
         crowded = crowded_keys(matched.groupBy(F.col(cols.key).alias("key")).agg(F.count("*").alias("n")), block_rows)
+    if not crowded:
+        return _follow(matched, cols, fill)
+    # Apart from the others, crowded regions cost these no second shuffle and no join.
+    large = F.coalesce(cols.key, F.lit("")).isin(crowded)
+    return _follow(matched.where(~large), cols, fill).unionAll(_follow(matched.where(large), cols, fill, block_rows))
+
+
+def _follow(matched: DataFrame, cols: Columns, fill: tuple[str, ...], block_rows: int | None = None) -> DataFrame:
+    """:func:`order_and_fill` with each region in one task or, with ``block_rows``, cut into segments."""
     rid, t = _q(cols.row_id), _q(cols.time)
-    # Null keys form their own region: (_k, _kn) is a join-safe form of the key.
-    key = "_k, _kn"
-    seg_cols = ["_k", "_kn", "_tn", "_t", "_blk"]
-    seg = ", ".join(seg_cols)
     original = matched.columns
-    df = matched.withColumn("_big", F.coalesce(cols.key, F.lit("")).isin(crowded) if crowded else F.lit(False))
-    df = df.selectExpr(
-        "*", f"coalesce({_q(cols.key)}, '') AS _k", f"{_q(cols.key)} IS NULL AS _kn",
-        f"_big AND {t} IS NULL AS _tn", f"if(_big, coalesce({t}, 0), 0) AS _t", f"if(_big, {rid} div {int(block_rows)}, 0) AS _blk"
-    )
+    df = matched
+    # Partitioned by the plain key, rows that were joined on it stay where they are.
+    seg = _q(cols.key)
+    if block_rows:
+        # Null keys form their own region: (_k, _kn) is a join-safe form of the key.
+        seg_cols = ["_k", "_kn", "_tn", "_t", "_blk"]
+        seg = ", ".join(seg_cols)
+        df = df.selectExpr(
+            "*", f"coalesce({_q(cols.key)}, '') AS _k", f"{_q(cols.key)} IS NULL AS _kn",
+            f"{t} IS NULL AS _tn", f"coalesce({t}, 0) AS _t", f"{rid} div {int(block_rows)} AS _blk"
+        )
     up = f"PARTITION BY {seg} ORDER BY {t} IS NULL, {t}, {rid}"
     down = f"PARTITION BY {seg} ORDER BY {t} IS NULL DESC, {t} DESC, {rid} DESC"
     df = df.selectExpr("*", f"row_number() OVER ({up}) AS _lrn")
@@ -75,35 +86,12 @@ def order_and_fill(
         df = df.selectExpr("*", *[f"last({o}, true) OVER ({up} {so_far}) AS _up_{m}" for m, o in obs.items()])
         df = df.selectExpr("*", *[f"last({o}, true) OVER ({down} {so_far}) AS _dn_{m}" for m, o in obs.items()])
 
-    # Summary of the crowded regions' segments: row count and first and last observation.
-    summary = df.where("_big").groupBy(*seg_cols).agg(
-        F.expr("count(1) AS _n"),
-        *[F.expr(f"min({o}) AS _first_{m}") for m, o in obs.items()],
-        *[F.expr(f"max({o}) AS _last_{m}") for m, o in obs.items()],
-    )
-    by_key = f"PARTITION BY {key} ORDER BY _tn, _t, _blk"
-    summary = summary.selectExpr(
-        "*", f"coalesce(sum(_n) OVER ({by_key} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS _off"
-    )
-    carry = ["_off"]
-    if fill:
-        def glob(s):
-            return (f"CASE WHEN {s} IS NOT NULL THEN named_struct('p', _off + {s}.p, 'v', {s}.v) END")
-
-        before = f"{by_key} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        after = (f"PARTITION BY {key} ORDER BY _tn DESC, _t DESC, _blk DESC "
-                 f"ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
-        summary = summary.selectExpr(
-            "*",
-            *[f"last({glob(f'_last_{m}')}, true) OVER ({before}) AS _pv_{m}" for m in fill],
-            *[f"last({glob(f'_first_{m}')}, true) OVER ({after}) AS _nx_{m}" for m in fill],
-        )
-        carry += [f"_pv_{m}" for m in fill] + [f"_nx_{m}" for m in fill]
-    if crowded:
-        out = df.join(summary.select(*seg_cols, *carry), seg_cols, "left").withColumn("_off", F.coalesce("_off", F.lit(0)))
+    if block_rows:
+        summary = _segment_summary(df, seg_cols, obs)
+        out = df.join(summary, seg_cols, "left")
     else:
         nothing = "CAST(NULL AS struct<p: bigint, v: double>)"
-        out = df.selectExpr("*", "0L AS _off", *[f"{nothing} AS {c}" for c in carry[1:]])
+        out = df.selectExpr("*", "0L AS _off", *[f"{nothing} AS _{side}_{m}" for side in ("pv", "nx") for m in fill])
 
     exprs = []
     for c in original:
@@ -132,6 +120,29 @@ def order_and_fill(
     return out.selectExpr(*keep, "pos", *filled).select(*original, "pos")
 
 
+def _segment_summary(df: DataFrame, seg_cols: list[str], obs: dict[str, str]) -> DataFrame:
+    """For each segment the rows of its region before it, and for each metric in
+    ``obs`` the nearest observations before and after it."""
+    summary = df.groupBy(*seg_cols).agg(
+        F.expr("count(1) AS _n"),
+        *[F.expr(f"min({o}) AS _first_{m}") for m, o in obs.items()],
+        *[F.expr(f"max({o}) AS _last_{m}") for m, o in obs.items()],
+    )
+    by_key = "PARTITION BY _k, _kn ORDER BY _tn, _t, _blk"
+    before = f"{by_key} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    after = "PARTITION BY _k, _kn ORDER BY _tn DESC, _t DESC, _blk DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    summary = summary.selectExpr("*", f"coalesce(sum(_n) OVER ({before}), 0) AS _off")
+
+    def glob(s):
+        return f"CASE WHEN {s} IS NOT NULL THEN named_struct('p', _off + {s}.p, 'v', {s}.v) END"
+
+    return summary.selectExpr(
+        *seg_cols, "_off",
+        *[f"last({glob(f'_last_{m}')}, true) OVER ({before}) AS _pv_{m}" for m in obs],
+        *[f"last({glob(f'_first_{m}')}, true) OVER ({after}) AS _nx_{m}" for m in obs],
+    )
+
+
 def order_panel(matched: DataFrame, cols: Columns = Columns(), block_rows: int = 1 << 20) -> DataFrame:
     """Matched rows with their 1-based position ``pos`` within the region."""
     return order_and_fill(matched, cols, (), block_rows)

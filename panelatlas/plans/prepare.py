@@ -39,7 +39,10 @@ def matched_rows(raw_panel: DataFrame, loaded: DataFrame, s: Settings = IMPUTE)
 def _ordered(raw_panel: DataFrame, loaded: DataFrame, s: Settings, fill: tuple[str, ...]) -> DataFrame:
     # Rows are counted by the names as delivered, so that each name is cleaned once.
     names = raw_panel.groupBy(s.cols.name).agg(F.count("*").alias("n")).select(clean_name(s.cols.name).alias("key"), "n")
-    return order_and_fill(matched_rows(raw_panel, loaded, s), s.cols, fill, s.block_rows, crowded_keys(names, s.block_rows))
+    crowded = crowded_keys(names, s.block_rows)
+    # Crowded regions are matched apart from the others; the features are parsed once for both.
+    loaded = hold(loaded.select("name")) if crowded else loaded
+    return order_and_fill(matched_rows(raw_panel, loaded, s), s.cols, fill, s.block_rows, crowded)
 
 
 def interpolated_panel(raw_panel: DataFrame, loaded: DataFrame, s: Settings = IMPUTE) -> DataFrame:

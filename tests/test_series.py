@@ -80,3 +80,11 @@ def test_regions_of_usual_size_are_shuffled_once(spark):
     df = spark.createDataFrame(random_rows(5), "row_id bigint, geo_name_clean string, tahun int, ipm double, kemiskinan double")
     plan = order_and_fill(df, COLS, ("ipm", "kemiskinan"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_rows_joined_on_their_region_are_not_shuffled_again(spark):
+    df = spark.createDataFrame(random_rows(6), "row_id bigint, geo_name_clean string, tahun int, ipm double, kemiskinan double")
+    names = spark.createDataFrame([("HOT",), ("A",)], "geo_name_clean string")
+    matched = df.join(names.hint("merge"), "geo_name_clean", "left_semi")
+    plan = order_and_fill(matched, COLS, ("ipm", "kemiskinan"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # One for each side of the join.
