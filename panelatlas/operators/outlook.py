@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelatlas.operators.cluster import FEATURES, _nearest_sql
 from panelatlas.operators.profile import series_order
+from panelatlas.operators.reconcile import keep_matched
 from panelatlas.settings import Columns, Settings
 
 #: Both indicators are shares or indexes between these.
@@ -37,17 +38,23 @@ def province_report(panel: DataFrame, cols: Columns = Columns(), province: str =
                             *[f"round({m} - first({m}) {before}, 6) AS {m}_change" for m in cols.metrics])
 
 
-def project_indicators(panel: DataFrame, horizon: int = 5, cols: Columns = Columns()) -> DataFrame:
+def project_indicators(panel: DataFrame, horizon: int = 5, cols: Columns = Columns(), features: DataFrame | None = None) -> DataFrame:
     """Continue each region's straight line through its values by ``horizon`` years.
 
     Repeated rows count; a region seen in one year only stays flat, one without
     values gets nulls. ``past_error`` is how far, as a root mean square, the last
-    ``horizon`` years lie from the line through the years before them.
+    ``horizon`` years lie from the line through the years before them. With boundary
+    ``features`` only regions that match one count; they are matched once their rows
+    are added up, so that no task sorts all rows of a large region.
     """
     key, t = cols.key, cols.time
     panel = panel.where(F.col(t).isNotNull())
-    last = panel.agg(F.max(t)).first()[0] or 0
-    stats = panel.groupBy(key, t).agg(*[F.expr(f"named_struct('n', count({m}), 'v', avg({m}), 'spread', var_pop({m})) AS {m}") for m in cols.metrics])
+
+    def matched(regions: DataFrame) -> DataFrame:
+        return regions if features is None else keep_matched(regions, features, cols)
+
+    last = matched(panel.groupBy(key).agg(F.max(t).alias(t))).agg(F.max(t)).first()[0] or 0
+    stats = matched(panel.groupBy(key, t).agg(*[F.expr(f"named_struct('n', count({m}), 'v', avg({m}), 'spread', var_pop({m})) AS {m}") for m in cols.metrics]))
     names = ", ".join(f"'{m}', {m}" for m in cols.metrics)
     years = stats.selectExpr(key, f"{t} - {last} AS t", f"stack({len(cols.metrics)}, {names}) AS (metric, s)").selectExpr(key, "t", "metric", "s.n", "coalesce(s.v, 0) AS v", "coalesce(s.spread, 0) AS spread")
 

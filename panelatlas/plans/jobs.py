@@ -573,7 +573,9 @@ def tier_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both indicators of every region continued by five years."""
-    return outlook.project_indicators(_kept_rows(spark, tables_dir))
+    inp = _inputs(spark, tables_dir)
+    names = materialize(bnd.load_boundaries(inp.features).select("name"))
+    return outlook.project_indicators(keys.normalize_names(_ingest(inp.panel)), features=names)
 
 
 def province_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,13 +7,17 @@ import json
 import pytest
 
 from panelatlas.operators.cluster import ClusteringError
+from panelatlas.operators.keys import normalize_names
+from panelatlas.operators.outlook import project_indicators
 from panelatlas.operators.profile import entity_profile
+from panelatlas.operators.reconcile import keep_matched
 from panelatlas.operators.report import nest_series, summary_stats
 from panelatlas.plans.dashboard import count_written, refresh_dashboard
 from panelatlas.plans.prepare import measured_columns, prepare_panel
 from panelatlas.plans.segment import segment_regions
 from panelatlas.settings import IMPUTE, KEEP, KEEP_STRICT
 from panelatlas.sources.boundaries import load_boundaries
+from panelatlas.sources.panel import ingest_panel
 from panelatlas.sources.tables import Inputs
 from panelatlas.sources.versions import current_versions
 
@@ -148,3 +152,16 @@ def test_missing_values_are_counted_in_the_files(spark, inputs, tmp_path):
     paths = refresh_dashboard(spark, inputs, str(tmp_path / "keep"), KEEP, series_shards=3)
     assert {tuple(r) for r in count_written(spark, paths, KEEP).collect()} == {
         ("dataset_processed", 15, 5), ("cluster_summary", 6, 2), ("all_kabkota_clustered", 8, 8), ("timeseries", 6, 5), ("stats", 1, 0)}
+
+
+def test_projections_add_up_rows_before_regions_are_matched(spark):
+    panel = normalize_names(ingest_panel(raw_panel(spark, SMALL_PANEL)))
+    loaded = load_boundaries(features(spark, SMALL_FEATURE_NAMES))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # As if there were many features.
+    try:
+        got = project_indicators(panel, features=loaded)
+        plan = got._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate" in plan[plan.index("LeftSemi"):]
+        assert sorted(got.collect(), key=str) == sorted(project_indicators(keep_matched(panel, loaded)).collect(), key=str)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
